@@ -16,10 +16,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from qavault.operators import staging as S
+from qavault.operators.quality import constraint_violations, link_load_report, staging_violations
 from qavault.plans import analytics as A
 from qavault.plans import reports as R
 from qavault.plans.model import build_vault
+from qavault.plans.refresh import (
+    HOT_SHARE,
+    full_refresh,
+    hub_with_satellite,
+    load_entity,
+    materialize_reports,
+    row_count_audit,
+    schema_verify,
+    write_checked,
+)
 from qavault.sources.raw import read_sources
+from qavault.sources.store import VaultStore, new_vault_store
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -150,3 +162,141 @@ def approx_tag_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 def hub_hash_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return R.hub_hash_overlap(lazy_vault(spark, folder))
+
+
+# ---- loads and links -------------------------------------------------------
+
+def _load(spark: SparkSession, folder: str, entity: str, links=(), load_date=LOAD_TIME,
+          store: VaultStore | None = None) -> dict[str, DataFrame]:
+    store = store or new_vault_store(spark)
+    return load_entity(store, read_sources(spark, folder), load_date, entity, links)
+
+
+def load_tags(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load the tag list into hub_tag and sat_tag; return the loaded rows."""
+    return hub_with_satellite(_load(spark, folder, "tag", (), load_date), "tag")
+
+
+def load_users(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load user accounts into hub_user and sat_user; return the loaded rows."""
+    return hub_with_satellite(_load(spark, folder, "user", (), load_date), "user")
+
+
+def load_posts(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load posts into hub_post and sat_post with the owner link; return the posts."""
+    return hub_with_satellite(_load(spark, folder, "post", ("link_post_user",), load_date), "post")
+
+
+def load_comments(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load comments (orphans kept) with the post-comment link; return the comments."""
+    return hub_with_satellite(_load(spark, folder, "comment", ("link_post_comment",), load_date), "comment")
+
+
+def load_badges(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load badge awards with the user-badge link; return the awards."""
+    return hub_with_satellite(_load(spark, folder, "badge", ("link_user_badge",), load_date), "badge")
+
+
+def load_votes(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load votes with the voter and post links; return the votes."""
+    tables = _load(spark, folder, "vote", ("link_post_vote", "link_user_vote"), load_date)
+    return hub_with_satellite(tables, "vote")
+
+
+def load_post_links(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Load directed links between existing posts into link_post_post."""
+    return _load(spark, folder, "", ("link_post_post",), load_date)["link_post_post"]
+
+
+def _link(spark: SparkSession, folder: str, name: str, load_date=LOAD_TIME, extended: bool = False) -> DataFrame:
+    store = new_vault_store(spark)
+    tables = build_vault(read_sources(spark, folder), load_date, extended=extended, hot_share=HOT_SHARE)
+    return write_checked(store, {name: tables[name]})[name]
+
+
+def link_post_user(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_post_user")
+
+
+def link_post_comment(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_post_comment")
+
+
+def link_user_badge(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_user_badge")
+
+
+def link_user_vote(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_user_vote")
+
+
+def link_post_vote(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_post_vote")
+
+
+def link_post_tag(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_post_tag", extended=True)
+
+
+def link_user_comment(spark: SparkSession, folder: str) -> DataFrame:
+    return _link(spark, folder, "link_user_comment", extended=True)
+
+
+# ---- whole vault -----------------------------------------------------------
+
+def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended: bool = False) -> VaultStore:
+    """A new store holding a freshly published vault of ``folder``'s exports."""
+    store = new_vault_store(spark)
+    full_refresh(store, read_sources(spark, folder), load_date, extended=extended)
+    return store
+
+
+def full_refresh_job(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Replace the vault from the seven exports; row count of each of the 19 tables."""
+    store = new_vault_store(spark)
+    return full_refresh(store, read_sources(spark, folder), load_date)
+
+
+def full_refresh_extended(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Full refresh with the post-tag link, the user-comment link and creation times."""
+    store = new_vault_store(spark)
+    return full_refresh(store, read_sources(spark, folder), load_date, extended=True)
+
+
+def row_count_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the 19 model tables of a freshly published vault."""
+    return row_count_audit(refreshed_store(spark, folder))
+
+
+def constraint_check(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
+    """Key, foreign-key and not-null violation counts of the vault built from ``folder``.
+
+    The tables are written to a fresh, unpublished version and checked there,
+    so the expensive build runs once.
+    """
+    store = new_vault_store(spark)
+    tables = build_vault(read_sources(spark, folder), load_date, hot_share=HOT_SHARE)
+    _, paths = store.write_version(tables)
+    return constraint_violations(store.read_paths(paths))
+
+
+def link_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, missing, orphan and repeated source rows for each loaded link."""
+    return link_load_report(read_sources(spark, folder))
+
+
+def staging_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated ids, malformed post dates and over-long text in the exports."""
+    return staging_violations(read_sources(spark, folder))
+
+
+def schema_verify_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which model tables exist after a full refresh (all of them)."""
+    return schema_verify(refreshed_store(spark, folder))
+
+
+def materialize_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the twelve analytics over a published vault and store them as reports."""
+    store = refreshed_store(spark, folder)
+    reports = VaultStore(spark, store.root + "-reports", store.database + "_reports")
+    return materialize_reports(store.read_all(), reports)

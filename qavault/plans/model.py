@@ -171,6 +171,7 @@ class TableRules:
 
     primary_key: tuple[str, ...] | None
     foreign_keys: tuple[tuple[str, str], ...]  # (column, hub table)
+    nullable: tuple[str, ...] = ()  # columns allowed to hold null
 
 
 def table_rules(name: str) -> TableRules:
@@ -179,7 +180,9 @@ def table_rules(name: str) -> TableRules:
         return TableRules((f"{name[4:]}_hk",), ())
     if name.startswith("sat_"):
         e = name[4:]
-        return TableRules((f"{e}_hk", "load_date"), ((f"{e}_hk", f"hub_{e}"),))
+        # a post's creation time is null when its export text is malformed
+        nullable = ("creationdate",) if e == "post" else ()
+        return TableRules((f"{e}_hk", "load_date"), ((f"{e}_hk", f"hub_{e}"),), nullable)
     link = all_links()[name[5:]][1]
     fks = tuple((end.column, f"hub_{end.hub}") for end in link.ends)
     return TableRules((link.key_column,) if link.own_key else None, fks)
