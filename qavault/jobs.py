@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qavault.operators import staging as S
 from qavault.operators.quality import constraint_violations, link_load_report, staging_violations
 from qavault.plans import analytics as A
+from qavault.plans import post_graph as G
 from qavault.plans import reports as R
 from qavault.plans.model import build_vault
 from qavault.plans.refresh import (
@@ -210,8 +211,9 @@ def load_post_links(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> Da
 
 def _link(spark: SparkSession, folder: str, name: str, load_date=LOAD_TIME, extended: bool = False) -> DataFrame:
     store = new_vault_store(spark)
-    tables = build_vault(read_sources(spark, folder), load_date, extended=extended, hot_share=HOT_SHARE)
-    return write_checked(store, {name: tables[name]})[name]
+    tables = build_vault(read_sources(spark, folder), load_date, extended=extended, hot_share=HOT_SHARE,
+                         only=[name])
+    return write_checked(store, tables)[name]
 
 
 def link_post_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,9 +246,10 @@ def link_user_comment(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole vault -----------------------------------------------------------
 
-def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended: bool = False) -> VaultStore:
+def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended: bool = False,
+                    catalog: bool = False) -> VaultStore:
     """A new store holding a freshly published vault of ``folder``'s exports."""
-    store = new_vault_store(spark)
+    store = new_vault_store(spark, catalog=catalog)
     full_refresh(store, read_sources(spark, folder), load_date, extended=extended)
     return store
 
@@ -292,11 +295,31 @@ def staging_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_verify_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which model tables exist after a full refresh (all of them)."""
-    return schema_verify(refreshed_store(spark, folder))
+    return schema_verify(refreshed_store(spark, folder, catalog=True))
 
 
 def materialize_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the twelve analytics over a published vault and store them as reports."""
     store = refreshed_store(spark, folder)
-    reports = VaultStore(spark, store.root + "-reports", store.database + "_reports")
+    reports = new_vault_store(spark, "reports", catalog=True)
     return materialize_reports(store.read_all(), reports)
+
+
+# ---- post-link graph -------------------------------------------------------
+
+def post_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of posts through the stored post links."""
+    src = read_sources(spark, folder, ("post_links", "posts"))
+    return G.post_link_components(src["post_links"], src["posts"])
+
+
+def duplicate_question_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitive clusters of posts marked as duplicates of one another."""
+    src = read_sources(spark, folder, ("post_links", "posts"))
+    return G.duplicate_question_clusters(src["post_links"], src["posts"])
+
+
+def post_link_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of posts over the stored post links."""
+    src = read_sources(spark, folder, ("post_links", "posts"))
+    return G.post_link_rank(src["post_links"], src["posts"])

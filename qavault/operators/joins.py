@@ -27,17 +27,22 @@ DEFAULT_HOT_SHARE = 0.01
 # Rows sampled per hot-key search; a hot key at the default share is expected
 # about 500 times in a sample of this size.
 DEFAULT_SAMPLE_ROWS = 50_000
+# Below this many child rows even a key holding every row fits one task, so
+# the search is skipped.
+DEFAULT_MIN_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
-             sample_rows: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
+             sample_rows: int = DEFAULT_SAMPLE_ROWS, total: int | None = None) -> DataFrame:
     """Keys of ``df[key]`` that hold at least ``hot_share`` of a row sample.
 
     Returns a one-column DataFrame named ``key`` with at most ``1 / hot_share``
-    rows. The sample fraction comes from a count of ``df``, which Spark answers
-    from Parquet metadata when ``df`` is a plain scan.
+    rows. ``total`` is the (approximate) row count of ``df``, used to pick the
+    sample fraction; pass the count of the source scan, which Spark answers
+    from Parquet metadata, to save a pass.
     """
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total == 0:
         return df.select(key).limit(0)
     fraction = min(1.0, sample_rows / total)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from qavault.functions.columns import composite_hash_key, hash_key
 from qavault.operators import staging as S
-from qavault.operators.joins import hot_keys, keep_existing
+from qavault.operators.joins import DEFAULT_MIN_ROWS, hot_keys, keep_existing
 
 LoadTime = dt.datetime | str | Callable[[DataFrame], Column]
 
@@ -173,13 +173,17 @@ def link_candidates(df: DataFrame, spec: LinkSpec, load_date: LoadTime | None =
 
 
 def build_link(df: DataFrame, spec: LinkSpec, parents: Mapping[str, DataFrame],
-               load_date: LoadTime, hot_share: float | None = None) -> DataFrame:
+               load_date: LoadTime, hot_share: float | None = None,
+               min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Link rows for every child row whose checked ends exist.
 
     ``parents`` maps a hub entity to its source DataFrame (with an ``Id``
-    column). With ``hot_share`` set, each checked end first finds its hot keys
-    and checks them by broadcast (see ``qavault.operators.joins``).
+    column). With ``hot_share`` set and at least ``min_rows`` child rows, each
+    checked end first finds its hot keys and checks them by broadcast (see
+    ``qavault.operators.joins``).
     """
+    total = df.count() if hot_share else 0
+    skewed = bool(hot_share) and total >= min_rows
     rows = link_candidates(df, spec, load_date)
     for name, end in zip(("_a", "_b"), spec.ends):
         if not end.check and not end.zero_is_missing:
@@ -188,7 +192,7 @@ def build_link(df: DataFrame, spec: LinkSpec, parents: Mapping[str, DataFrame],
         if end.check:
             parent = parents[end.hub]
             parent_ids = parent.select(S.integer_value(parent, "Id").alias("_id"))
-            hot = hot_keys(rows, name, hot_share) if hot_share else None
+            hot = hot_keys(rows, name, hot_share, total=total) if skewed else None
             rows = keep_existing(rows, name, parent_ids, "_id", hot)
     if spec.distinct_pairs:
         if callable(load_date):

@@ -10,7 +10,7 @@ Source names in the ``source`` column follow the export file names.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -259,18 +259,26 @@ def stage_sources(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_vault(sources: Mapping[str, DataFrame], load_date: LoadTime | Mapping[str, LoadTime],
-                extended: bool = False, hot_share: float | None = None) -> dict[str, DataFrame]:
-    """All vault tables as lazy DataFrames, keyed by table name.
+                extended: bool = False, hot_share: float | None = None,
+                only: Iterable[str] | None = None, min_rows: int | None = None) -> dict[str, DataFrame]:
+    """The vault tables as lazy DataFrames, keyed by table name.
 
     ``load_date`` is one time for every table, or a mapping from source name
     to its time (a fixed time or a per-row expression). With ``extended`` the
     post-tag link is filled, ``link_user_comment`` is added and the post and
     comment satellites gain ``creationdate``. ``hot_share`` turns on the
-    skew-aware existence check of ``qavault.operators.joins`` for links.
+    skew-aware existence check of ``qavault.operators.joins`` for links with
+    at least ``min_rows`` source rows. ``only`` restricts the build to the
+    named tables.
     """
     src = stage_sources(sources)
+    order = EXTENDED_TABLES if extended else MODEL_TABLES
+    wanted = set(order if only is None else only)
+    skew = {} if min_rows is None else {"min_rows": min_rows}
     out: dict[str, DataFrame] = {}
     for e in ENTITIES:
+        if f"hub_{e}" not in wanted and f"sat_{e}" not in wanted:
+            continue
         df = src[ENTITY_SOURCE[e]]
         lt = _load_time(load_date, ENTITY_SOURCE[e])
         out[f"hub_{e}"] = build_hub(df, HUBS[e], lt)
@@ -280,14 +288,16 @@ def build_vault(sources: Mapping[str, DataFrame], load_date: LoadTime | Mapping[
         out[f"sat_{e}"] = build_satellite(df, spec, lt)
     parents = {e: src[ENTITY_SOURCE[e]] for e in ENTITIES}
     for name, (source, spec) in LINKS.items():
+        if spec.table not in wanted:
+            continue
         lt = _load_time(load_date, source)
         if name == "post_tag":
             out[spec.table] = (build_post_tag_link(src["posts"], src["tags"], lt) if extended
                                else empty_link(src["posts"], spec))
         else:
-            out[spec.table] = build_link(src[source], spec, parents, lt, hot_share)
-    if extended:
+            out[spec.table] = build_link(src[source], spec, parents, lt, hot_share, **skew)
+    if extended and "link_user_comment" in wanted:
         source, spec = USER_COMMENT
-        out[spec.table] = build_link(src[source], spec, parents, _load_time(load_date, source), hot_share)
-    order = EXTENDED_TABLES if extended else MODEL_TABLES
-    return {t: out[t] for t in order}
+        out[spec.table] = build_link(src[source], spec, parents, _load_time(load_date, source),
+                                     hot_share, **skew)
+    return {t: out[t] for t in order if t in out}

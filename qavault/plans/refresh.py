@@ -90,9 +90,9 @@ def row_count_audit(store: VaultStore, names: Iterable[str] = MODEL_TABLES) -> D
 def load_entity(store: VaultStore, sources: Mapping[str, DataFrame], load_date, entity: str,
                 links: Iterable[str] = (), hot_share: float | None = HOT_SHARE) -> dict[str, DataFrame]:
     """Load one entity's hub and satellite, plus the named links, as one version."""
-    tables = build_vault(_with_missing(sources), load_date, hot_share=hot_share)
     wanted = [f"hub_{entity}", f"sat_{entity}", *links] if entity else list(links)
-    return write_checked(store, {t: tables[t] for t in wanted})
+    tables = build_vault(_with_missing(sources), load_date, hot_share=hot_share, only=wanted)
+    return write_checked(store, tables)
 
 
 def _with_missing(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

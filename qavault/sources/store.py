@@ -65,6 +65,35 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+class Scratch:
+    """Intermediate tables of one run, written under the shared work root.
+
+    ``write`` materializes a DataFrame as Parquet and returns it read back:
+    the computation runs once, the plan of the result is a plain scan (so
+    iterative jobs do not grow their lineage), and a lost executor re-reads
+    files instead of recomputing earlier steps. ``release`` removes a table
+    this run wrote and no longer needs.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+        self._n = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self._n += 1
+        path = f"{self.root}/step-{self._n:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        out = self.spark.read.parquet(path)
+        out._scratch_path = path
+        return out
+
+    def release(self, df: DataFrame) -> None:
+        path = getattr(df, "_scratch_path", None)
+        if path is not None and path.startswith(self.root + "/"):
+            remove_own_dir(self.spark, path)
+
+
 class VaultStore:
     """Tables of one vault under ``root``, with a catalog database mirroring them."""
 
@@ -72,6 +101,7 @@ class VaultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._state: dict[str, str] | None = None
 
     # ---- versions --------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -81,16 +111,23 @@ class VaultStore:
         return (self.spark.read.schema(COMMIT_SCHEMA)
                 .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
 
-    def current(self) -> dict[str, str]:
-        """Table name to directory, as the latest commit record states."""
+    def current(self, refresh: bool = False) -> dict[str, str]:
+        """Table name to directory, as the latest commit record states.
+
+        The state is read once and then kept up to date by this store's own
+        publishes; ``refresh=True`` re-reads it (another writer may publish).
+        """
+        if self._state is not None and not refresh:
+            return dict(self._state)
         commits = self._commits()
-        if commits is None:
-            return {}
-        latest = commits.agg(F.max("version")).first()[0]
-        if latest is None:
-            return {}
-        rows = commits.where(F.col("version") == latest).where(F.col("path").isNotNull()).collect()
-        return {r.table_name: r.path for r in rows}
+        state: dict[str, str] = {}
+        if commits is not None:
+            latest = commits.agg(F.max("version")).first()[0]
+            if latest is not None:
+                rows = commits.where(F.col("version") == latest).where(F.col("path").isNotNull()).collect()
+                state = {r.table_name: r.path for r in rows}
+        self._state = state
+        return dict(state)
 
     def write_version(self, tables: Mapping[str, DataFrame]) -> tuple[str, dict[str, str]]:
         """Write ``tables`` into a new, unpublished version directory."""
@@ -114,6 +151,7 @@ class VaultStore:
         rows = [(version, n, p) for n, p in sorted(state.items())] or [(version, None, None)]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
+        self._state = dict(state)
         self.register()
 
     def abandon(self, version: str) -> None:
@@ -159,8 +197,12 @@ class VaultStore:
         self.publish(version, {}, drop=names)
 
 
-def new_vault_store(spark: SparkSession, label: str = "vault") -> VaultStore:
-    """A store in a fresh folder of the work root, with its own catalog database."""
+def new_vault_store(spark: SparkSession, label: str = "vault", catalog: bool = False) -> VaultStore:
+    """A store in a fresh folder of the work root.
+
+    With ``catalog`` the store also mirrors its tables in a catalog database
+    of its own, named after the folder.
+    """
     root = new_run_dir(spark, label)
-    db = "vault_" + root.rsplit("-", 1)[-1]
+    db = "vault_" + root.rsplit("-", 1)[-1] if catalog else None
     return VaultStore(spark, root, db)
