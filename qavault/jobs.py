@@ -31,8 +31,9 @@ from qavault.plans.refresh import (
     schema_verify,
     write_checked,
 )
-from qavault.sources.raw import read_sources
-from qavault.sources.store import VaultStore, new_vault_store
+from qavault.sources.raw import read_sources, read_table
+from qavault.sources.store import VaultStore, new_run_dir, new_vault_store
+from qavault.streaming import loads as ST
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -323,3 +324,49 @@ def post_link_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of posts over the stored post links."""
     src = read_sources(spark, folder, ("post_links", "posts"))
     return G.post_link_rank(src["post_links"], src["posts"])
+
+
+# ---- streaming -------------------------------------------------------------
+
+def _stream_entity(spark: SparkSession, folder: str, entity: str, source: str, static: tuple[str, ...],
+                   links: tuple[str, ...], files_per_batch: int = 1) -> DataFrame:
+    run = new_run_dir(spark, f"stream-{source}")
+    src = read_sources(spark, folder, (source, *static))
+    stream = ST.read_stream(spark, ST.stream_path(folder, source), src[source].schema, files_per_batch)
+    query = ST.stream_entity_load(stream, entity, {t: src[t] for t in static}, links,
+                                  f"{run}/sink", f"{run}/checkpoint")
+    ST.run_until_done(query)
+    return ST.loaded_entity(spark, f"{run}/sink", entity)
+
+
+def stream_comment_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the comments export as a stream into hub, satellite and post link."""
+    return _stream_entity(spark, folder, "comment", "comments", ("posts",), ("link_post_comment",))
+
+
+def stream_vote_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the votes export as a stream into hub, satellite and both vote links."""
+    return _stream_entity(spark, folder, "vote", "votes", ("posts", "users"), ("link_post_vote", "link_user_vote"))
+
+
+def stream_post_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the posts export as a stream into hub, satellite and owner link."""
+    return _stream_entity(spark, folder, "post", "posts", ("users",), ("link_post_user",))
+
+
+def stream_tag_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Running tag usage counts over the posts export read as a stream."""
+    run = new_run_dir(spark, "stream-tags")
+    posts = read_table(spark, folder, "posts")
+    stream = ST.read_stream(spark, ST.stream_path(folder, "posts"), posts.schema, 1)
+    ST.run_until_done(ST.stream_tag_usage(stream, f"{run}/sink", f"{run}/checkpoint"))
+    return ST.latest_values(spark, f"{run}/sink", "tag_name")
+
+
+def stream_post_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-post comment count and first and last comment time over a comment stream."""
+    run = new_run_dir(spark, "stream-comment-counts")
+    src = read_sources(spark, folder, ("comments", "posts"))
+    stream = ST.read_stream(spark, ST.stream_path(folder, "comments"), src["comments"].schema, 1)
+    ST.run_until_done(ST.stream_post_comment_counts(stream, src["posts"], f"{run}/sink", f"{run}/checkpoint"))
+    return ST.latest_values(spark, f"{run}/sink", "post_id")
