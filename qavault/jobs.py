@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qavault.operators import staging as S
 from qavault.operators.quality import constraint_violations, link_load_report, staging_violations
@@ -31,7 +33,10 @@ from qavault.plans.refresh import (
     schema_verify,
     write_checked,
 )
-from qavault.sources.raw import read_sources, read_table
+from qavault.sources import jdbc as JD
+from qavault.sources.jdbc import DERBY_DRIVER, derby_memory_url, write_table
+from qavault.sources.raw import read_csv, read_sources, read_table, write_csv
+from qavault.sources.sql import register_sha256, run_sql
 from qavault.sources.store import VaultStore, new_run_dir, new_vault_store
 from qavault.streaming import loads as ST
 
@@ -370,3 +375,78 @@ def stream_post_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     stream = ST.read_stream(spark, ST.stream_path(folder, "comments"), src["comments"].schema, 1)
     ST.run_until_done(ST.stream_post_comment_counts(stream, src["posts"], f"{run}/sink", f"{run}/checkpoint"))
     return ST.latest_values(spark, f"{run}/sink", "post_id")
+
+
+# ---- sources and sinks -----------------------------------------------------
+
+COMMENT_CSV_COLUMNS = ("Text", "Id", "CreationDate", "PostId", "Score", "UserId", "UserDisplayName")
+COMMENT_TYPES = {"Id": T.LongType(), "PostId": T.LongType(), "Score": T.LongType(), "UserId": T.LongType(),
+                 "CreationDate": T.TimestampNTZType()}
+
+
+def csv_roundtrip(spark: SparkSession, folder: str, files: int = 4) -> DataFrame:
+    """Write the comments export as headered CSV files and read it back by header name."""
+    path = new_run_dir(spark, "csv") + "/comments"
+    write_csv(read_table(spark, folder, "comments"), path, COMMENT_CSV_COLUMNS, files)
+    back = read_csv(spark, path, COMMENT_TYPES)
+    return back.select("Id", "PostId", "Score", "Text", "CreationDate", "UserDisplayName", "UserId")
+
+
+# Column widths of the user satellite in the database: twice the caps in code
+# points, since the database counts UTF-16 units and a code point can take two.
+USER_TEXT_LENGTHS = {"source": 255, "displayname": 80, "websiteurl": 400, "location": 200, "aboutme": 1600,
+                     "profileimageurl": 400, "emailhash": 64}
+
+
+def jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None, partitions: int = 4,
+                   load_date=LOAD_TIME) -> DataFrame:
+    """Write hub_user and sat_user to a database and read them back in parallel ranges.
+
+    Without ``url`` the database is an embedded in-memory Derby database of
+    this JVM, so nothing outside the job's own process can reach it (on a
+    cluster, pass the URL of a real database).
+    """
+    from uuid import uuid4
+
+    url = url or derby_memory_url("vault_" + uuid4().hex[:12])
+    props = {"driver": DERBY_DRIVER} if url.startswith("jdbc:derby:") else {}
+    tables = build_vault(read_sources(spark, folder), load_date, only=["hub_user", "sat_user"])
+    write_table(tables["hub_user"], url, "hub_user", props, USER_TEXT_LENGTHS)
+    write_table(tables["sat_user"], url, "sat_user", props, USER_TEXT_LENGTHS)
+    hub = JD.read_ranges(spark, url, "hub_user", "user_business_key", partitions, props)
+    lo, hi = hub.agg(F.min("user_business_key"), F.max("user_business_key")).first()
+    predicates = [f"user_hk IN (SELECT user_hk FROM hub_user WHERE {p})"
+                  for p in JD.range_predicates(lo or 0, hi or 0, partitions, "user_business_key")]
+    sat = JD.read_predicates(spark, url, "sat_user", predicates, props)
+    return hub_with_satellite({"hub_user": hub, "sat_user": sat}, "user")
+
+
+# A caller's query over the vault: a CTE and two bound parameters.
+SQL_QUERY_EXAMPLE = """
+WITH owned AS (
+    SELECT user_hk, COUNT(*) AS posts FROM link_post_user GROUP BY user_hk
+)
+SELECT h.user_business_key, s.displayname, o.posts
+FROM owned o
+JOIN hub_user h ON h.user_hk = o.user_hk
+JOIN sat_user s ON s.user_hk = o.user_hk
+WHERE o.posts >= :min_posts
+ORDER BY o.posts DESC, h.user_business_key
+LIMIT :n
+"""
+
+
+def sql_query(spark: SparkSession, folder: str, query: str = SQL_QUERY_EXAMPLE,
+              args: dict | None = None) -> DataFrame:
+    """Run SQL with CTEs and bound parameters over the vault tables as named views."""
+    vault = lazy_vault(spark, folder)
+    return run_sql(spark, vault, query, args if args is not None else {"min_posts": 3, "n": 20})
+
+
+def sql_sha256_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the SQL ``sha256`` function and hash user ids and display names."""
+    register_sha256(spark)
+    users = read_table(spark, folder, "users")
+    return spark.sql(
+        "SELECT Id AS user_business_key, sha256(CAST(Id AS STRING)) AS id_hash, "
+        "sha256(DisplayName) AS name_hash FROM {users}", users=users)

@@ -56,10 +56,11 @@ def write_csv(df: DataFrame, path: str, columns: Iterable[str] | None = None,
      .option("quote", '"')
      .option("escape", '"')
      .option("escapeQuotes", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "")
      .option("emptyValue", '""')
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .option("lineSep", "\n")
      .csv(path))
 
 
@@ -78,9 +79,9 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None
            .option("quote", '"')
            .option("escape", '"')
            .option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST")
-           .option("nullValue", "\u0000\u0000")
-           .option("emptyValue", "")
            .csv(path))
     tokens = list(na_tokens)
     types = types or {}
