@@ -450,3 +450,30 @@ def sql_sha256_function(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(
         "SELECT Id AS user_business_key, sha256(CAST(Id AS STRING)) AS id_hash, "
         "sha256(DisplayName) AS name_hash FROM {users}", users=users)
+
+
+# ---- table operations ------------------------------------------------------
+
+def table_scan(spark: SparkSession, folder: str, name: str = "hub_user", load_date=LOAD_TIME) -> DataFrame:
+    """Every row of a published vault table (by default the user hub)."""
+    store = new_vault_store(spark, "scan")
+    load_entity(store, read_sources(spark, folder, ("users",)), load_date, "user")
+    return store.read(name)
+
+
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append badge satellite rows twice, in two column orders, to one table."""
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    sources = read_sources(spark, folder, ("badges",))
+    store = new_vault_store(spark, "append")
+    first = build_vault(load_sources_for(sources), t1, only=["sat_badge"])["sat_badge"]
+    write_checked(store, {"sat_badge": first.select("badge_hk", "load_date", "name")})
+    second = build_vault(load_sources_for(sources), t2, only=["sat_badge"])["sat_badge"]
+    return store.append("sat_badge", second.select("name", "load_date", "badge_hk"))
+
+
+def load_sources_for(sources):
+    """``sources`` completed with empty stand-ins for exports a build does not read."""
+    from qavault.plans.refresh import _with_missing
+
+    return _with_missing(sources)

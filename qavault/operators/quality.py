@@ -50,12 +50,14 @@ def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def any_null(df: DataFrame, allowed: Sequence[str] = ()) -> Column:
-    """True for rows with a null in any column outside ``allowed``."""
-    cond = F.lit(False)
-    for c in df.columns:
-        if c not in allowed:
-            cond = cond | F.col(c).isNull()
-    return cond
+    """True for rows with a null in any column outside ``allowed`` (one expression)."""
+    checked = [f"`{c}` IS NULL" for c in df.columns if c not in allowed]
+    return F.expr(" OR ".join(checked)) if checked else F.lit(False)
+
+
+def _null_sql(df: DataFrame, allowed: Sequence[str]) -> str:
+    checked = [f"`{c}` IS NULL" for c in df.columns if c not in allowed]
+    return " OR ".join(checked) if checked else "false"
 
 
 def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) -> DataFrame:
@@ -63,28 +65,37 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) ->
 
     ``primary_key`` counts rows sharing their key with another row (absent for
     a table without a key), ``foreign_key`` counts rows whose hub key has no
-    hub row, ``not_null`` counts rows with a null in any column.
+    hub row, ``not_null`` counts rows with a null in any column. The key and
+    null counts of a table come from one aggregation by key (partial, so a
+    hot key costs one row per task before the shuffle). All checks form one
+    SQL statement, analysed and run as a single job.
     """
+    spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
         r: TableRules = rules(name)
+        nulls = _null_sql(df, r.nullable)
         if r.primary_key:
-            parts.append(_labelled(duplicate_key_rows(df, r.primary_key), table_name=name, rule="primary_key"))
+            keys = ", ".join(f"`{k}`" for k in r.primary_key)
+            parts.append(
+                f"SELECT '{name}' AS table_name, stack(2, 'primary_key', pk, 'not_null', nn) AS (rule, violations) "
+                f"FROM (SELECT CAST(coalesce(sum(CASE WHEN _n > 1 THEN _n END), 0) AS BIGINT) AS pk, "
+                f"CAST(coalesce(sum(_nulls), 0) AS BIGINT) AS nn "
+                f"FROM (SELECT count(*) AS _n, count_if({nulls}) AS _nulls FROM {{{name}}} GROUP BY {keys}))")
+        else:
+            parts.append(f"SELECT '{name}' AS table_name, 'not_null' AS rule, "
+                         f"CAST(count_if({nulls}) AS BIGINT) AS violations FROM {{{name}}}")
         if r.foreign_keys:
-            orphan = F.lit(False)
-            joined = df
+            joins, orphan = [], []
             for i, (column, hub) in enumerate(r.foreign_keys):
-                hub_df = tables[hub]
-                hk = hub_df.columns[0]
-                marker = f"_fk{i}"
-                joined = joined.join(hub_df.select(F.col(hk).alias(column), F.lit(True).alias(marker)),
-                                     column, "left")
-                orphan = orphan | F.col(marker).isNull()
-            parts.append(_labelled(joined.agg(F.count_if(orphan).alias("violations")),
-                                   table_name=name, rule="foreign_key"))
-        parts.append(_labelled(df.agg(F.count_if(any_null(df, r.nullable)).alias("violations")),
-                               table_name=name, rule="not_null"))
-    return _union(parts)
+                hk = tables[hub].columns[0]
+                joins.append(f"LEFT JOIN (SELECT `{hk}` AS _k, true AS _ok FROM {{{hub}}}) h{i} "
+                             f"ON c.`{column}` = h{i}._k")
+                orphan.append(f"h{i}._ok IS NULL")
+            parts.append(f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, "
+                         f"CAST(count_if({' OR '.join(orphan)}) AS BIGINT) AS violations "
+                         f"FROM {{{name}}} c {' '.join(joins)}")
+    return spark.sql("\nUNION ALL\n".join(parts), **dict(tables))
 
 
 def require_no_violations(violations: DataFrame) -> DataFrame:

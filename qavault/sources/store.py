@@ -10,7 +10,9 @@ unreferenced directory behind, which the failing run removes itself.
 
 Commit records are small JSON files written through Spark's output committer,
 so they appear atomically on any Hadoop-compatible file system. Version ids
-sort by time.
+sort by time. A table may consist of several directories (parts): an append
+or an incremental load writes only its new rows as a new part and publishes
+a commit that lists the old parts plus the new one, so no data is rewritten.
 
 Published tables are also registered as external tables in a Spark catalog
 database, so SQL users can query them by name.
@@ -101,7 +103,8 @@ class VaultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._state: dict[str, str] | None = None
+        self._state: dict[str, list[str]] | None = None
+        self._registered: dict[str, list[str]] = {}
 
     # ---- versions --------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -111,44 +114,62 @@ class VaultStore:
         return (self.spark.read.schema(COMMIT_SCHEMA)
                 .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
 
-    def current(self, refresh: bool = False) -> dict[str, str]:
-        """Table name to directory, as the latest commit record states.
+    def current(self, refresh: bool = False) -> dict[str, list[str]]:
+        """Table name to its part directories, as the latest commit record states.
 
         The state is read once and then kept up to date by this store's own
         publishes; ``refresh=True`` re-reads it (another writer may publish).
         """
         if self._state is not None and not refresh:
-            return dict(self._state)
+            return {k: list(v) for k, v in self._state.items()}
         commits = self._commits()
-        state: dict[str, str] = {}
+        state: dict[str, list[str]] = {}
         if commits is not None:
             latest = commits.agg(F.max("version")).first()[0]
             if latest is not None:
-                rows = commits.where(F.col("version") == latest).where(F.col("path").isNotNull()).collect()
-                state = {r.table_name: r.path for r in rows}
+                rows = (commits.where(F.col("version") == latest).where(F.col("path").isNotNull())
+                        .orderBy("table_name", "path").collect())
+                for r in rows:
+                    state.setdefault(r.table_name, []).append(r.path)
         self._state = state
-        return dict(state)
+        return {k: list(v) for k, v in state.items()}
+
+    def write_version(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> tuple[str, dict[str, str]]:
+        """Write ``tables`` into a new, unpublished version directory.
+
+        Up to ``parallel`` tables are written at once as concurrent Spark jobs,
+        so small tables do not leave the cluster idle while large ones run.
+        """
+        from concurrent.futures import ThreadPoolExecutor
 
-    def write_version(self, tables: Mapping[str, DataFrame]) -> tuple[str, dict[str, str]]:
-        """Write ``tables`` into a new, unpublished version directory."""
         version = new_id()
-        paths = {}
-        for name, df in tables.items():
-            path = f"{self.root}/versions/{version}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
+        paths = {name: f"{self.root}/versions/{version}/{name}" for name in tables}
+
+        def write(name: str) -> None:
+            tables[name].write.mode("errorifexists").parquet(paths[name])
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for f in [pool.submit(write, n) for n in tables]:
+                f.result()
         return version, paths
 
     def read_paths(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
         return {n: self.spark.read.parquet(p) for n, p in paths.items()}
 
-    def publish(self, version: str, paths: Mapping[str, str], drop: Iterable[str] = ()) -> None:
-        """Make ``paths`` current, keeping the other current tables as they are."""
+    def publish(self, version: str, paths: Mapping[str, str], drop: Iterable[str] = (),
+                append: bool = False) -> None:
+        """Make ``paths`` current, keeping the other current tables as they are.
+
+        With ``append`` each path becomes a further part of its table instead
+        of replacing it.
+        """
         state = self.current()
-        state.update(paths)
+        for name, path in paths.items():
+            state[name] = (state.get(name, []) + [path]) if append else [path]
         for name in drop:
             state.pop(name, None)
-        rows = [(version, n, p) for n, p in sorted(state.items())] or [(version, None, None)]
+        rows = ([(version, n, p) for n, ps in sorted(state.items()) for p in ps]
+                or [(version, None, None)])
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
         self._state = dict(state)
@@ -160,18 +181,34 @@ class VaultStore:
 
     # ---- catalog ---------------------------------------------------------
     def register(self) -> None:
-        """Mirror the current tables as external tables of the catalog database."""
+        """Mirror the current tables in the catalog database; only changed tables are touched."""
         if not self.database:
             return
         db = self.database
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog'")
+        if not self._registered:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog'")
+            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db)}
         current = self.current()
-        for t in self.spark.catalog.listTables(db):
-            if t.name not in current and t.tableType == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE IF EXISTS {db}.{t.name}")
-        for name, path in current.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-            self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
+        for name in [n for n in self._registered if n not in current]:
+            self._unregister(name)
+        for name, parts in current.items():
+            if self._registered.get(name) == parts:
+                continue
+            if name in self._registered:
+                self._unregister(name)
+            if len(parts) == 1:
+                self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{parts[0]}'")
+            else:
+                union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in parts)
+                self.spark.sql(f"CREATE VIEW {db}.{name} AS {union}")
+            self._registered[name] = list(parts)
+
+    def _unregister(self, name: str) -> None:
+        full = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(full):
+            kind = self.spark.catalog.getTable(full).tableType
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full}")
+        self._registered.pop(name, None)
 
     def table_names(self) -> list[str]:
         """Tables present in the catalog database (or the latest commit without one)."""
@@ -186,10 +223,24 @@ class VaultStore:
         current = self.current()
         if name not in current:
             raise KeyError(f"no published table named {name!r}")
-        return self.spark.read.parquet(current[name])
+        return self.spark.read.parquet(*current[name])
 
     def read_all(self) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(p) for n, p in self.current().items()}
+        return {n: self.spark.read.parquet(*ps) for n, ps in self.current().items()}
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Append ``df`` to a published table, matching columns by name.
+
+        The new rows are written as a new part and published in one commit;
+        the table's earlier parts are untouched. Returns the whole table.
+        """
+        existing = self.read(name)
+        missing = [c for c in existing.columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"rows for {name} lack columns: {', '.join(missing)}")
+        version, paths = self.write_version({name: df.select(*existing.columns)})
+        self.publish(version, paths, append=True)
+        return self.read(name)
 
     def drop_from_catalog(self, names: Iterable[str]) -> None:
         """Unpublish tables: they leave the current commit and the catalog."""
