@@ -214,3 +214,12 @@ def _staging() -> str:
 
 
 STAGING_VALIDATION = _staging()
+
+
+TABLE_SCAN = f"SELECT {H('Id')} AS user_hk, Id AS user_business_key, {T} AS load_date, 'users.csv' AS source FROM users"
+
+TABLE_APPEND = f"""
+SELECT {H('Id')} AS badge_hk, TIMESTAMP '2024-01-01 00:00:00' AS load_date, {_clean('Name', 50, '')} AS name FROM badges
+UNION ALL
+SELECT {H('Id')} AS badge_hk, TIMESTAMP '2024-06-01 00:00:00' AS load_date, {_clean('Name', 50, '')} AS name FROM badges
+"""

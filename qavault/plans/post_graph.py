@@ -66,3 +66,24 @@ def post_link_rank(post_links: DataFrame, posts: DataFrame, **kw) -> DataFrame:
     edges = kept.where(F.col("src") != F.col("dst")).distinct()
     ranks = pagerank(_ends(kept), edges, **kw)
     return ranks.select(F.col("vertex").alias("post_id"), "rank")
+
+
+def _components_sql(link_filter: str, min_size: int, key: str, size: str) -> str:
+    return f"""
+WITH RECURSIVE kept AS (
+    SELECT PostId AS a, RelatedPostId AS b FROM post_links
+    WHERE {link_filter} PostId IN (SELECT Id FROM posts) AND RelatedPostId IN (SELECT Id FROM posts)),
+edges AS (SELECT a AS src, b AS dst FROM kept WHERE a <> b UNION SELECT b, a FROM kept WHERE a <> b),
+vertices AS (SELECT a AS v FROM kept UNION SELECT b FROM kept),
+reach(v, r) AS (SELECT v, v FROM vertices UNION SELECT e.dst, reach.r FROM reach JOIN edges e ON e.src = reach.v),
+comp AS (SELECT v, min(r) AS c FROM reach GROUP BY v),
+sizes AS (SELECT c, count(*) AS n FROM comp GROUP BY c)
+SELECT comp.v AS post_id, comp.c AS {key}, CAST(sizes.n AS BIGINT) AS {size}
+FROM comp JOIN sizes ON sizes.c = comp.c WHERE sizes.n >= {min_size}
+"""
+
+
+# Reference SQL (DuckDB, recursive) over the raw tables.
+POST_LINK_COMPONENTS_SQL = _components_sql("", 1, "component_id", "component_size")
+DUPLICATE_QUESTION_CLUSTERS_SQL = _components_sql("LinkTypeId = 3 AND PostId <> RelatedPostId AND", 2,
+                                                  "cluster_id", "cluster_size")

@@ -171,3 +171,27 @@ def materialize_reports(vault: Mapping[str, DataFrame], reports: VaultStore) ->
     version, paths = reports.write_version(tables)
     reports.publish(version, paths)
     return row_counts({n: reports.read(n) for n in REPORTS}).withColumnRenamed("table_name", "report")
+
+
+def _report_counts_sql() -> str:
+    from qavault.plans import analytics_sql as Q
+
+    queries = {
+        "most_popular_tags": Q.MOST_POPULAR_TAGS, "most_edited_posts": Q.MOST_EDITED_POSTS,
+        "users_with_longest_comments": Q.USERS_WITH_LONGEST_COMMENTS,
+        # one load time for posts and comments: no delay is positive, no row qualifies
+        "fastest_commenters": "SELECT 1 WHERE false",
+        "active_vs_non_active_users": Q.ACTIVE_VS_NON_ACTIVE_USERS,
+        "ratio_comments_upvotes": Q.RATIO_COMMENTS_UPVOTES, "ratio_upvotes_edits": Q.RATIO_UPVOTES_EDITS,
+        "views_per_question_ratio": Q.VIEWS_PER_QUESTION_RATIO, "inactive_tag_ratio": Q.INACTIVE_TAG_RATIO,
+        "avg_view_to_answer_ratio": Q.AVG_VIEW_TO_ANSWER_RATIO,
+        "check_data_relationships": Q.CHECK_DATA_RELATIONSHIPS,
+        "tag_engagement_analysis": Q.TAG_ENGAGEMENT_ANALYSIS,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS report, CAST((SELECT count(*) FROM ({q})) AS BIGINT) AS row_count"
+                                 for n, q in queries.items())
+
+
+# Reference SQL (DuckDB): rows written per report over a vault loaded at one
+# time, where every load-time delay is zero and no commenter is fast.
+MATERIALIZE_REPORTS_SQL = _report_counts_sql()
