@@ -22,7 +22,7 @@ from qavault.operators.quality import constraint_violations, link_load_report, s
 from qavault.plans import analytics as A
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
-from qavault.plans.model import build_vault
+from qavault.plans.model import build_vault, lazy_vault_tables
 from qavault.plans.refresh import (
     HOT_SHARE,
     full_refresh,
@@ -49,7 +49,7 @@ def lazy_vault(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended:
     Nothing is read until a result is computed, and then only the columns
     and tables that result needs.
     """
-    return build_vault(read_sources(spark, folder), load_date, extended=extended)
+    return lazy_vault_tables(read_sources(spark, folder), load_date, extended=extended)
 
 
 def creation_times() -> dict:

@@ -244,18 +244,112 @@ def build_post_tag_link(posts: DataFrame, tags: DataFrame, load_date: LoadTime)
         lt.alias("load_date"), F.lit(spec.source_name).alias("source"))
 
 
+class LazyTables(Mapping):
+    """A mapping whose tables are built on first access and then kept.
+
+    Queries over the vault usually read two or three of its tables; building
+    only those keeps planning time independent of the model's size.
+    """
+
+    def __init__(self, names: Iterable[str], build):
+        self._names = tuple(names)
+        self._build = build
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def lazy_vault_tables(sources: Mapping[str, DataFrame], load_date: LoadTime | Mapping[str, LoadTime],
+                      extended: bool = False, hot_share: float | None = None) -> LazyTables:
+    """The vault as a ``LazyTables`` mapping: each table is planned when first used."""
+    names = EXTENDED_TABLES if extended else MODEL_TABLES
+    return LazyTables(names, lambda n: build_vault(sources, load_date, extended=extended,
+                                                   hot_share=hot_share, only=[n])[n])
+
+
 def _load_time(load_date: LoadTime | Mapping[str, LoadTime], source: str) -> LoadTime:
     if isinstance(load_date, Mapping):
         return load_date[source]
     return load_date
 
 
-def stage_sources(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+class WithEmptyDefaults(Mapping):
+    """Sources where an absent export reads as an empty table with just ``Id``.
+
+    Lets a build of a few tables run when only the exports they read exist.
+    """
+
+    def __init__(self, sources: Mapping[str, DataFrame], spark):
+        self._sources = sources
+        self._spark = spark
+        self._empty: DataFrame | None = None
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._sources:
+            return self._sources[name]
+        if name not in SOURCE_NAMES:
+            raise KeyError(name)
+        if self._empty is None:
+            self._empty = self._spark.createDataFrame([], "Id bigint")
+        return self._empty
+
+    def __iter__(self):
+        return iter(SOURCE_NAMES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_NAMES)
+
+
+class _Staged(Mapping):
+    """Sources with the posts headers repaired, each staged when first used."""
+
+    def __init__(self, sources: Mapping[str, DataFrame]):
+        self._sources = sources
+        self._done: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._done:
+            df = self._sources[name]
+            self._done[name] = S.repair_headers(df) if name == "posts" else df
+        return self._done[name]
+
+    def __iter__(self):
+        return iter(self._sources)
+
+    def __len__(self) -> int:
+        return len(self._sources)
+
+
+def stage_sources(sources: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     """Repair the posts headers; other sources pass through unchanged."""
-    staged = dict(sources)
-    if "posts" in staged:
-        staged["posts"] = S.repair_headers(staged["posts"])
-    return staged
+    return _Staged(sources)
+
+
+class _Parents(Mapping):
+    """Hub entity to its staged source, looked up when a link checks it."""
+
+    def __init__(self, src: Mapping[str, DataFrame]):
+        self._src = src
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        return self._src[ENTITY_SOURCE[entity]]
+
+    def __iter__(self):
+        return iter(ENTITIES)
+
+    def __len__(self) -> int:
+        return len(ENTITIES)
 
 
 def build_vault(sources: Mapping[str, DataFrame], load_date: LoadTime | Mapping[str, LoadTime],
@@ -286,7 +380,7 @@ def build_vault(sources: Mapping[str, DataFrame], load_date: LoadTime | Mapping[
         if extended and e in EVENT_TIME:
             spec = SatelliteSpec(spec.entity, spec.attributes + (EVENT_TIME[e],), spec.key)
         out[f"sat_{e}"] = build_satellite(df, spec, lt)
-    parents = {e: src[ENTITY_SOURCE[e]] for e in ENTITIES}
+    parents = _Parents(src)
     for name, (source, spec) in LINKS.items():
         if spec.table not in wanted:
             continue

@@ -27,7 +27,14 @@ from qavault.operators.quality import (
     row_counts,
 )
 from qavault.plans import analytics as A
-from qavault.plans.model import EXTENDED_TABLES, MODEL_TABLES, build_vault, dependants, table_rules
+from qavault.plans.model import (
+    EXTENDED_TABLES,
+    MODEL_TABLES,
+    WithEmptyDefaults,
+    build_vault,
+    dependants,
+    table_rules,
+)
 from qavault.sources.store import VaultStore
 
 # Skew-aware existence checks for links: a key holding 1% of sampled child
@@ -95,14 +102,11 @@ def load_entity(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
     return write_checked(store, tables)
 
 
-def _with_missing(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _with_missing(sources: Mapping[str, DataFrame], spark=None) -> Mapping[str, DataFrame]:
     """Sources for ``build_vault``; an absent export stands in as an empty one."""
-    out = dict(sources)
-    any_df = next(iter(sources.values()))
-    for name in ("tags", "users", "posts", "comments", "badges", "votes", "post_links"):
-        if name not in out:
-            out[name] = any_df.sparkSession.createDataFrame([], "Id bigint")
-    return out
+    if spark is None:
+        spark = sources[next(iter(sources))].sparkSession
+    return WithEmptyDefaults(sources, spark)
 
 
 def hub_with_satellite(tables: Mapping[str, DataFrame], entity: str) -> DataFrame:

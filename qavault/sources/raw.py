@@ -34,10 +34,46 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+class _Sources(dict):
+    """Raw tables read on first access (a read costs a footer scan)."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str]):
+        super().__init__()
+        self._spark, self._folder, self._names = spark, folder, tuple(names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if not dict.__contains__(self, name):
+            if name not in self._names:
+                raise KeyError(name)
+            dict.__setitem__(self, name, read_table(self._spark, self._folder, name))
+        return dict.__getitem__(self, name)
+
+    def __contains__(self, name) -> bool:
+        return name in self._names
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def keys(self):
+        return list(self._names)
+
+    def items(self):
+        return [(n, self[n]) for n in self._names]
+
+    def values(self):
+        return [self[n] for n in self._names]
+
+    def get(self, name, default=None):
+        return self[name] if name in self._names else default
+
+
 def read_sources(spark: SparkSession, folder: str,
                  names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """The named raw tables of ``folder`` as lazy DataFrames."""
-    return {n: read_table(spark, folder, n) for n in names}
+    """The named raw tables of ``folder``, each read when first used."""
+    return _Sources(spark, folder, names)
 
 
 def write_csv(df: DataFrame, path: str, columns: Iterable[str] | None = None,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qavault.plans.analytics import tag_pieces
-from qavault.plans.model import ENTITY_SOURCE, build_vault
+from qavault.plans.model import ENTITY_SOURCE, WithEmptyDefaults, build_vault
 from qavault.plans.refresh import HOT_SHARE, hub_with_satellite
 
 BATCH_COLUMN = "batch"
@@ -100,13 +100,8 @@ def stream_entity_load(stream: DataFrame, entity: str, static: Mapping[str, Data
             .start())
 
 
-def _complete(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    out = dict(sources)
-    any_df = next(iter(sources.values()))
-    for name in ("tags", "users", "posts", "comments", "badges", "votes", "post_links"):
-        if name not in out:
-            out[name] = any_df.sparkSession.createDataFrame([], "Id bigint")
-    return out
+def _complete(sources: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    return WithEmptyDefaults(sources, sources[next(iter(sources))].sparkSession)
 
 
 def loaded_entity(spark: SparkSession, sink: str, entity: str) -> DataFrame:
