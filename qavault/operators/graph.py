@@ -8,7 +8,7 @@ executors without recomputing earlier rounds.
 
 Post links are skewed: a popular post is the end of many links. Propagating
 labels or ranks joins every edge with its source vertex, so hot vertices
-(those holding at least ``hot_share`` of sampled edges; there can be at most
+(those holding at least ``hot_share`` of all edges; there can be at most
 ``1 / hot_share`` of them) are joined by broadcast, and only the remaining
 edges are shuffled. Aggregations per vertex are partial (map-side), so hot
 targets cost one row per task.

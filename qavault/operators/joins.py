@@ -8,13 +8,12 @@ before the join.
 Foreign keys are skewed: a popular post gathers a tenth or more of all votes
 and the built-in community account owns every wiki post. A shuffled semi join
 sends every row of such a key to one task. ``keep_existing`` therefore splits
-the work: keys holding at least ``hot_share`` of a sample of the child rows are
-found first (there can be at most ``1 / hot_share`` of them, so that set is
-small by construction and safe to broadcast); rows with a hot key are checked
-against that broadcast set without any shuffle, and the remaining rows take the
-ordinary shuffled semi join, whose partitions no longer hold a hot key.
-Every row goes down exactly one of the two paths, so the result is exact
-whatever the sample finds.
+the work: keys holding at least ``hot_share`` of the child rows are counted
+first (there can be at most ``1 / hot_share`` of them, so that set is small
+by construction and safe to broadcast); rows with a hot key are checked
+against that broadcast set without any shuffle, and the remaining rows take
+the ordinary shuffled semi join, whose partitions no longer hold a hot key.
+Every row goes down exactly one of the two paths, so the result is exact.
 """
 
 from __future__ import annotations
@@ -22,37 +21,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of sampled child rows.
+# A key is hot when it holds at least this share of the child rows.
 DEFAULT_HOT_SHARE = 0.01
-# Rows sampled per hot-key search; a hot key at the default share is expected
-# about 500 times in a sample of this size.
-DEFAULT_SAMPLE_ROWS = 50_000
 # Below this many child rows even a key holding every row fits one task, so
 # the search is skipped.
 DEFAULT_MIN_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
-             sample_rows: int = DEFAULT_SAMPLE_ROWS, total: int | None = None) -> DataFrame:
-    """Keys of ``df[key]`` that hold at least ``hot_share`` of a row sample.
+             total: int | None = None) -> DataFrame:
+    """Keys of ``df[key]`` that hold at least ``hot_share`` of its rows.
 
-    Returns a one-column DataFrame named ``key`` with at most ``1 / hot_share``
-    rows. ``total`` is the (approximate) row count of ``df``, used to pick the
-    sample fraction; pass the count of the source scan, which Spark answers
-    from Parquet metadata, to save a pass.
+    An exact count per key, aggregated map-side first, so its shuffle carries
+    one row per distinct key and task. The result has at most
+    ``1 / hot_share`` rows whatever the data. ``total`` is the row count of
+    ``df`` if known (a Parquet scan answers it from file metadata).
     """
     if total is None:
         total = df.count()
-    if total == 0:
-        return df.select(key).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=17)
-    sampled = max(1, int(total * fraction))
-    threshold = max(2, int(hot_share * sampled))
-    return (sample.groupBy(key).count()
-            .where(F.col("count") >= threshold)
+    threshold = max(2, int(hot_share * total))
+    return (df.select(key).where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= threshold)
             .select(key))
 
 

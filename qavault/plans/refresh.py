@@ -37,7 +37,7 @@ from qavault.plans.model import (
 )
 from qavault.sources.store import VaultStore
 
-# Skew-aware existence checks for links: a key holding 1% of sampled child
+# Skew-aware existence checks for links: a key holding 1% of the child
 # rows is checked by broadcast instead of by shuffle.
 HOT_SHARE = 0.01
 
@@ -85,6 +85,15 @@ def full_refresh(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
     return row_count_audit(store, names)
 
 
+def create_schema(store: VaultStore, extended: bool = False, load_date="1970-01-01 00:00:00") -> DataFrame:
+    """Publish every model table empty, with its schema; returns the row counts (all 0)."""
+    spark = store.spark
+    tables = build_vault(WithEmptyDefaults({}, spark), load_date, extended=extended)
+    version, paths = store.write_version({n: df.where(F.lit(False)) for n, df in tables.items()})
+    store.publish(version, paths)
+    return row_count_audit(store, EXTENDED_TABLES if extended else MODEL_TABLES)
+
+
 def row_count_audit(store: VaultStore, names: Iterable[str] = MODEL_TABLES) -> DataFrame:
     """``(table_name, row_count)`` of every named table; a missing one fails."""
     current = store.read_all()

@@ -66,3 +66,23 @@ def test_empty_exports(spark, sf0001):
     assert A.avg_view_to_answer_ratio(vault).first()[0] is None
     assert A.inactive_tag_ratio(vault).first().ratio is None
     assert A.most_popular_tags(vault).count() == 0
+
+
+def test_hot_key_path_gives_the_same_links(spark, sf001):
+    from qavault.plans.model import LINK_TABLES, build_vault
+
+    src = read_sources(spark, sf001)
+    plain = build_vault(src, T, only=LINK_TABLES)
+    # every key holding 0.5% of a link's rows takes the broadcast path
+    split = build_vault(src, T, only=LINK_TABLES, hot_share=0.005, min_rows=0)
+    for name in LINK_TABLES:
+        assert sorted(map(tuple, plain[name].collect())) == sorted(map(tuple, split[name].collect())), name
+
+
+def test_create_schema_publishes_empty_tables(spark):
+    from qavault.plans.refresh import create_schema
+
+    store = new_vault_store(spark)
+    counts = {r.table_name: r.row_count for r in create_schema(store).collect()}
+    assert list(counts) == list(MODEL_TABLES) and set(counts.values()) == {0}
+    assert "user_hk" in store.read("sat_user").columns
