@@ -60,7 +60,8 @@ def _null_sql(df: DataFrame, allowed: Sequence[str]) -> str:
     return " OR ".join(checked) if checked else "false"
 
 
-def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) -> DataFrame:
+def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
+                          with_counts: bool = False) -> DataFrame:
     """``(table_name, rule, violations)`` for primary keys, foreign keys and NOT NULL.
 
     ``primary_key`` counts rows sharing their key with another row (absent for
@@ -68,7 +69,8 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) ->
     hub row, ``not_null`` counts rows with a null in any column. The key and
     null counts of a table come from one aggregation by key (partial, so a
     hot key costs one row per task before the shuffle). All checks form one
-    SQL statement, analysed and run as a single job.
+    SQL statement, analysed and run as a single job. ``with_counts`` adds a
+    ``row_count`` row per table from the same aggregation.
     """
     spark = next(iter(tables.values())).sparkSession
     parts = []
@@ -77,14 +79,17 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) ->
         nulls = _null_sql(df, r.nullable)
         if r.primary_key:
             keys = ", ".join(f"`{k}`" for k in r.primary_key)
+            rows = ", 'row_count', nr" if with_counts else ""
             parts.append(
-                f"SELECT '{name}' AS table_name, stack(2, 'primary_key', pk, 'not_null', nn) AS (rule, violations) "
+                f"SELECT '{name}' AS table_name, stack({3 if with_counts else 2}, 'primary_key', pk, "
+                f"'not_null', nn{rows}) AS (rule, violations) "
                 f"FROM (SELECT CAST(coalesce(sum(CASE WHEN _n > 1 THEN _n END), 0) AS BIGINT) AS pk, "
-                f"CAST(coalesce(sum(_nulls), 0) AS BIGINT) AS nn "
+                f"CAST(coalesce(sum(_nulls), 0) AS BIGINT) AS nn, CAST(coalesce(sum(_n), 0) AS BIGINT) AS nr "
                 f"FROM (SELECT count(*) AS _n, count_if({nulls}) AS _nulls FROM {{{name}}} GROUP BY {keys}))")
         else:
-            parts.append(f"SELECT '{name}' AS table_name, 'not_null' AS rule, "
-                         f"CAST(count_if({nulls}) AS BIGINT) AS violations FROM {{{name}}}")
+            rows = ", 'row_count', CAST(count(*) AS BIGINT)" if with_counts else ""
+            parts.append(f"SELECT '{name}' AS table_name, stack({2 if with_counts else 1}, 'not_null', "
+                         f"CAST(count_if({nulls}) AS BIGINT){rows}) AS (rule, violations) FROM {{{name}}}")
         if r.foreign_keys:
             joins, orphan = [], []
             for i, (column, hub) in enumerate(r.foreign_keys):
@@ -101,7 +106,7 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) ->
 def require_no_violations(violations: DataFrame) -> DataFrame:
     """Raise ``IntegrityError`` when any count is non-zero; return the rows otherwise."""
     rows = violations.collect()
-    bad = [r for r in rows if r.violations]
+    bad = [r for r in rows if r.violations and r.rule != "row_count"]
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in bad)
         raise IntegrityError(f"integrity violations: {detail}")

@@ -42,11 +42,14 @@ from qavault.sources.store import VaultStore
 HOT_SHARE = 0.01
 
 
-def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], drop: Iterable[str] = ()) -> dict[str, DataFrame]:
+def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], drop: Iterable[str] = (),
+                  counts: dict | None = None) -> dict[str, DataFrame]:
     """Write ``tables`` as a new version, check them, publish; return them as read back.
 
     Foreign keys are checked against the written hubs of this version or,
     for hubs it does not contain, against the currently published ones.
+    When ``counts`` is given it receives the row count of every written
+    table, taken from the same job as the checks.
     """
     version, paths = store.write_version(tables)
     try:
@@ -62,8 +65,11 @@ def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], drop: Iter
         for n in written:
             for _, hub in rules(n).foreign_keys:
                 checked.setdefault(hub, everything[hub])
-        violations = constraint_violations(checked, rules).where(F.col("table_name").isin(list(written)))
-        require_no_violations(violations)
+        violations = (constraint_violations(checked, rules, with_counts=True)
+                      .where(F.col("table_name").isin(list(written))))
+        rows = require_no_violations(violations).collect()
+        if counts is not None:
+            counts.update({r.table_name: r.violations for r in rows if r.rule == "row_count"})
     except Exception:
         store.abandon(version)
         raise
@@ -80,9 +86,10 @@ def full_refresh(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
     rows are counted from the published tables.
     """
     tables = build_vault(sources, load_date, extended=extended, hot_share=hot_share)
-    write_checked(store, tables)
+    counts: dict[str, int] = {}
+    write_checked(store, tables, counts=counts)
     names = EXTENDED_TABLES if extended else MODEL_TABLES
-    return row_count_audit(store, names)
+    return store.spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
 
 
 def create_schema(store: VaultStore, extended: bool = False, load_date="1970-01-01 00:00:00") -> DataFrame:
