@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.operators.joins import DEFAULT_HOT_SHARE, DEFAULT_MIN_ROWS, hot_keys
+from qavault.operators.joins import DEFAULT_HOT_SHARE, DEFAULT_MIN_ROWS, hot_keys, row_count_if_large
 from qavault.sources.store import Scratch
 
 
@@ -40,8 +40,8 @@ def _hot_sources(edges: DataFrame, hot_share: float | None, min_rows: int,
                  scratch: Scratch) -> DataFrame | None:
     if not hot_share:
         return None
-    total = edges.count()
-    if total < min_rows:
+    total = row_count_if_large(edges, min_rows)
+    if total == 0 or total < min_rows:
         return None
     return scratch.write(hot_keys(edges, "src", hot_share, total=total))
 

@@ -26,6 +26,30 @@ DEFAULT_HOT_SHARE = 0.01
 # Below this many child rows even a key holding every row fits one task, so
 # the search is skipped.
 DEFAULT_MIN_ROWS = 1_000_000
+# Rows per byte of a scan are not known before it runs; inputs the planner
+# estimates below this size are treated as small without counting them.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def row_count_if_large(df: DataFrame, min_rows: int) -> int:
+    """``df``'s row count when it may hold ``min_rows`` rows or more, else 0.
+
+    Inputs whose estimated size is below ``SMALL_INPUT_BYTES`` are not
+    counted (and only matter when ``min_rows`` is above 0).
+    """
+    if min_rows > 0:
+        size = estimated_bytes(df)
+        if size is not None and size < SMALL_INPUT_BYTES:
+            return 0
+    return df.count()
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from qavault.functions.columns import composite_hash_key, hash_key
 from qavault.operators import staging as S
-from qavault.operators.joins import DEFAULT_MIN_ROWS, hot_keys, keep_existing
+from qavault.operators.joins import DEFAULT_MIN_ROWS, hot_keys, keep_existing, row_count_if_large
 
 LoadTime = dt.datetime | str | Callable[[DataFrame], Column]
 
@@ -182,8 +182,8 @@ def build_link(df: DataFrame, spec: LinkSpec, parents: Mapping[str, DataFrame],
     checked end first finds its hot keys and checks them by broadcast (see
     ``qavault.operators.joins``).
     """
-    total = df.count() if hot_share else 0
-    skewed = bool(hot_share) and total >= min_rows
+    total = row_count_if_large(df, min_rows) if hot_share else 0
+    skewed = bool(hot_share) and total >= min_rows and total > 0
     rows = link_candidates(df, spec, load_date)
     for name, end in zip(("_a", "_b"), spec.ends):
         if not end.check and not end.zero_is_missing:

@@ -105,6 +105,7 @@ class VaultStore:
         self.database = database
         self._state: dict[str, list[str]] | None = None
         self._registered: dict[str, list[str]] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     # ---- versions --------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -151,10 +152,17 @@ class VaultStore:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             for f in [pool.submit(write, n) for n in tables]:
                 f.result()
+        self._schemas.update({paths[n]: tables[n].schema for n in tables})
         return version, paths
 
+    def _read(self, path: str) -> DataFrame:
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
     def read_paths(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(p) for n, p in paths.items()}
+        """The tables written at ``paths`` (their schemas are known, so no footer is read)."""
+        return {n: self._read(p) for n, p in paths.items()}
 
     def publish(self, version: str, paths: Mapping[str, str], drop: Iterable[str] = (),
                 append: bool = False) -> None:
@@ -223,10 +231,15 @@ class VaultStore:
         current = self.current()
         if name not in current:
             raise KeyError(f"no published table named {name!r}")
-        return self.spark.read.parquet(*current[name])
+        return self._read_parts(current[name])
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        schema = self._schemas.get(parts[0])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*parts)
 
     def read_all(self) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(*ps) for n, ps in self.current().items()}
+        return {n: self._read_parts(ps) for n, ps in self.current().items()}
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to a published table, matching columns by name.
