@@ -31,6 +31,7 @@ from qavault.plans.refresh import (
     materialize_reports,
     row_count_audit,
     schema_verify,
+    with_missing,
     write_checked,
 )
 from qavault.sources import jdbc as JD
@@ -466,14 +467,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
     sources = read_sources(spark, folder, ("badges",))
     store = new_vault_store(spark, "append")
-    first = build_vault(load_sources_for(sources), t1, only=["sat_badge"])["sat_badge"]
+    first = build_vault(with_missing(sources), t1, only=["sat_badge"])["sat_badge"]
     write_checked(store, {"sat_badge": first.select("badge_hk", "load_date", "name")})
-    second = build_vault(load_sources_for(sources), t2, only=["sat_badge"])["sat_badge"]
+    second = build_vault(with_missing(sources), t2, only=["sat_badge"])["sat_badge"]
     return store.append("sat_badge", second.select("name", "load_date", "badge_hk"))
-
-
-def load_sources_for(sources):
-    """``sources`` completed with empty stand-ins for exports a build does not read."""
-    from qavault.plans.refresh import _with_missing
-
-    return _with_missing(sources)

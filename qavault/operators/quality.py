@@ -60,6 +60,35 @@ def _null_sql(df: DataFrame, allowed: Sequence[str]) -> str:
     return " OR ".join(checked) if checked else "false"
 
 
+def _orphan_keys_sql(table: str, column: str, hub: str, hk: str) -> str:
+    """Distinct values of ``column`` with no hub row, and how many rows hold each.
+
+    Rows are counted per value first (map-side), so a hot parent key is one
+    row per task and the join with the hub sees each value once.
+    """
+    return (f"SELECT p._k, p._n FROM (SELECT `{column}` AS _k, count(*) AS _n FROM {{{table}}} "
+            f"GROUP BY `{column}`) p LEFT ANTI JOIN (SELECT `{hk}` AS _h FROM {{{hub}}}) h ON p._k = h._h")
+
+
+def _foreign_key_sql(name: str, foreign_keys, tables: Mapping[str, DataFrame]) -> str:
+    """Rows of ``name`` with at least one end missing from its hub, without a skewed join.
+
+    One key: the rows holding orphan values. Two keys: rows orphaned at either
+    end, ``Na + Nb - Nab``, where ``Nab`` semi-joins the rows with the two
+    orphan-value sets, which are empty in a sound vault and broadcast when small.
+    """
+    orphans = [_orphan_keys_sql(name, c, hub, tables[hub].columns[0]) for c, hub in foreign_keys]
+    sums = " + ".join(f"(SELECT coalesce(sum(_n), 0) FROM ({o}))" for o in orphans)
+    if len(foreign_keys) == 1:
+        total = sums
+    else:
+        # a null end is an orphan end; other values are orphans when in the orphan set
+        both = " AND ".join(f"(`{c}` IS NULL OR `{c}` IN (SELECT _k FROM ({o}) WHERE _k IS NOT NULL))"
+                            for (c, _), o in zip(foreign_keys, orphans))
+        total = f"{sums} - (SELECT count(*) FROM {{{name}}} WHERE {both})"
+    return f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, CAST({total} AS BIGINT) AS violations"
+
+
 def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
                           with_counts: bool = False) -> DataFrame:
     """``(table_name, rule, violations)`` for primary keys, foreign keys and NOT NULL.
@@ -91,15 +120,7 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
             parts.append(f"SELECT '{name}' AS table_name, stack({2 if with_counts else 1}, 'not_null', "
                          f"CAST(count_if({nulls}) AS BIGINT){rows}) AS (rule, violations) FROM {{{name}}}")
         if r.foreign_keys:
-            joins, orphan = [], []
-            for i, (column, hub) in enumerate(r.foreign_keys):
-                hk = tables[hub].columns[0]
-                joins.append(f"LEFT JOIN (SELECT `{hk}` AS _k, true AS _ok FROM {{{hub}}}) h{i} "
-                             f"ON c.`{column}` = h{i}._k")
-                orphan.append(f"h{i}._ok IS NULL")
-            parts.append(f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, "
-                         f"CAST(count_if({' OR '.join(orphan)}) AS BIGINT) AS violations "
-                         f"FROM {{{name}}} c {' '.join(joins)}")
+            parts.append(_foreign_key_sql(name, r.foreign_keys, tables))
     return spark.sql("\nUNION ALL\n".join(parts), **dict(tables))
 
 
@@ -128,42 +149,64 @@ def link_load_report(sources: Mapping[str, DataFrame]) -> DataFrame:
     for name in ("post_user", "post_comment", "user_badge", "user_vote", "post_vote", "post_post"):
         source, spec = LINKS[name]
         rows = link_candidates(src[source], spec)
-        missing = F.lit(False)
-        orphan = F.lit(False)
-        for i, (col, end) in enumerate(zip(("_a", "_b"), spec.ends)):
-            if not end.check:
-                continue
-            miss = F.col(col).isNull()
-            if end.zero_is_missing:
-                miss = miss | (F.col(col) == 0)
-            missing = missing | miss
-            parent = src[entity_source[end.hub]]
-            ids = parent.select(S.integer_value(parent, "Id").alias(col), F.lit(True).alias(f"_e{i}"))
-            rows = rows.join(ids, col, "left")
-            orphan = orphan | F.col(f"_e{i}").isNull()
-        classified = rows.select("_a", "_b",
-                                 F.when(missing, "missing").when(orphan, "orphan").otherwise("kept").alias("_k"))
-        if spec.distinct_pairs:
-            kept_pairs = (classified.where(F.col("_k") == "kept").select("_a", "_b").distinct()
-                          .agg(F.count(F.lit(1)).alias("_pairs")))
-        else:
-            kept_pairs = None
-        counts = classified.agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.col("_k") == "kept").alias("_kept_rows"),
-            F.count_if(F.col("_k") == "missing").alias("missing"),
-            F.count_if(F.col("_k") == "orphan").alias("orphan"))
-        if kept_pairs is not None:
-            counts = counts.crossJoin(kept_pairs).select(
-                "input_rows", F.col("_pairs").alias("kept"), "missing", "orphan",
-                (F.col("_kept_rows") - F.col("_pairs")).alias("repeated"))
+        checked = [(col, end) for col, end in zip(("_a", "_b"), spec.ends) if end.check]
+        if len(checked) == 1:
+            counts = _single_key_report(rows, *checked[0], src[entity_source[checked[0][1].hub]])
         else:
-            counts = counts.select("input_rows", F.col("_kept_rows").alias("kept"), "missing", "orphan",
-                                   F.lit(0).cast("bigint").alias("repeated"))
+            counts = _pair_report(rows, checked, src, entity_source)
         parts.append(_labelled(counts, link_name=f"link_{name}"))
     return _union(parts)
 
 
+def _single_key_report(rows: DataFrame, col: str, end, parent: DataFrame) -> DataFrame:
+    """Report counts for a link with one checked key.
+
+    Rows are counted per key value first (map-side, so a hot key is one row
+    per task), then each distinct value is classified against the parent.
+    """
+    per_key = rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ids = parent.select(S.integer_value(parent, "Id").alias(col), F.lit(True).alias("_e"))
+    miss = F.col(col).isNull()
+    if end.zero_is_missing:
+        miss = miss | (F.col(col) == 0)
+    kind = F.when(miss, "missing").when(F.col("_e").isNull(), "orphan").otherwise("kept")
+    classified = per_key.join(ids, col, "left").select(kind.alias("_k"), "_n")
+    return classified.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "kept", F.col("_n"))), F.lit(0)).cast("bigint").alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "missing", F.col("_n"))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "orphan", F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan"),
+        F.lit(0).cast("bigint").alias("repeated"))
+
+
+def _pair_report(rows: DataFrame, checked, src, entity_source) -> DataFrame:
+    """Report counts for a de-duplicated link with two checked ends.
+
+    Rows are counted per ordered pair first, so repeated rows and repeated
+    pairs cost one row per task before any join.
+    """
+    per_pair = rows.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    missing = F.lit(False)
+    orphan = F.lit(False)
+    for i, (col, end) in enumerate(checked):
+        miss = F.col(col).isNull()
+        if end.zero_is_missing:
+            miss = miss | (F.col(col) == 0)
+        missing = missing | miss
+        parent = src[entity_source[end.hub]]
+        ids = parent.select(S.integer_value(parent, "Id").alias(col), F.lit(True).alias(f"_e{i}"))
+        per_pair = per_pair.join(ids, col, "left")
+        orphan = orphan | F.col(f"_e{i}").isNull()
+    kind = F.when(missing, "missing").when(orphan, "orphan").otherwise("kept")
+    classified = per_pair.select(kind.alias("_k"), "_n")
+    return classified.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.count_if(F.col("_k") == "kept").cast("bigint").alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "missing", F.col("_n"))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "orphan", F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan"),
+        F.coalesce(F.sum(F.when(F.col("_k") == "kept", F.col("_n") - 1)), F.lit(0)).cast("bigint").alias("repeated"))
+
+
 # Columns whose text the satellites cut, with the caps in code points.
 TEXT_CAPS = {
     "users": {"DisplayName": 40, "WebsiteUrl": 200, "Location": 100, "AboutMe": 800,

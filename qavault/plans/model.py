@@ -197,20 +197,16 @@ def dependants(table: str, tables: tuple[str, ...] = EXTENDED_TABLES) -> set[str
     return {t for t in tables if any(hub == table for _, hub in table_rules(t).foreign_keys)}
 
 
-def post_tag_names(posts: DataFrame, tags_column: str | None = None) -> DataFrame:
-    """One row per tag piece of every post: ``post_id`` and ``tag_name``.
+def post_tag_names(posts: DataFrame) -> DataFrame:
+    """One row per tag piece of every post of a raw export: ``post_id`` and ``tag_name``.
 
     The stored tags (stripped, cut to 250 code points) are split at every
     ``><``; empty pieces are dropped before each piece loses its leading and
     trailing ``<`` and ``>``, so ``<>`` yields the name ''. A tag repeated in
     a post gives two rows.
     """
-    if tags_column is None:
-        stored = F.coalesce(strip_and_cap(S.text_value(posts, "Tags"), 250), F.lit(""))
-        key = S.integer_value(posts, "Id")
-    else:
-        stored = F.col(tags_column)
-        key = F.col("post_id")
+    stored = F.coalesce(strip_and_cap(S.text_value(posts, "Tags"), 250), F.lit(""))
+    key = S.integer_value(posts, "Id")
     pieces = posts.select(key.alias("post_id"), stored.alias("_tags")).where(F.col("_tags") != "")
     return (pieces.select("post_id", F.explode(F.split("_tags", "><")).alias("_piece"))
             .where(F.col("_piece") != "")

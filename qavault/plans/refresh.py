@@ -114,11 +114,11 @@ def load_entity(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
                 links: Iterable[str] = (), hot_share: float | None = HOT_SHARE) -> dict[str, DataFrame]:
     """Load one entity's hub and satellite, plus the named links, as one version."""
     wanted = [f"hub_{entity}", f"sat_{entity}", *links] if entity else list(links)
-    tables = build_vault(_with_missing(sources), load_date, hot_share=hot_share, only=wanted)
+    tables = build_vault(with_missing(sources), load_date, hot_share=hot_share, only=wanted)
     return write_checked(store, tables)
 
 
-def _with_missing(sources: Mapping[str, DataFrame], spark=None) -> Mapping[str, DataFrame]:
+def with_missing(sources: Mapping[str, DataFrame], spark=None) -> Mapping[str, DataFrame]:
     """Sources for ``build_vault``; an absent export stands in as an empty one."""
     if spark is None:
         spark = sources[next(iter(sources))].sparkSession

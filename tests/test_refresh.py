@@ -86,3 +86,22 @@ def test_create_schema_publishes_empty_tables(spark):
     counts = {r.table_name: r.row_count for r in create_schema(store).collect()}
     assert list(counts) == list(MODEL_TABLES) and set(counts.values()) == {0}
     assert "user_hk" in store.read("sat_user").columns
+
+
+def test_constraint_check_counts_orphans_exactly(spark):
+    from qavault.operators.quality import constraint_violations
+    from qavault.plans.model import table_rules
+
+    # made-up keys: two hubs and a link whose rows are orphaned at one end,
+    # the other end, or both, with one parent key holding most rows
+    hub_a = spark.createDataFrame([(b"a1",), (b"a2",)], "post_hk binary")
+    hub_b = spark.createDataFrame([(b"b%d" % i,) for i in range(10)], "vote_hk binary")
+    rows = ([(b"a1", b"b%d" % i) for i in range(8)] + [(b"zz", b"b8"), (b"a2", b"yy"), (b"zz", b"xx")]
+            + [(None, None), (None, b"b9")])
+    link = spark.createDataFrame([(p, v, dt.datetime(2025, 1, 1), "votes.csv") for p, v in rows],
+                                 "post_vote_hk binary, vote_hk binary, load_date timestamp_ntz, source string")
+    tables = {"hub_post": hub_a, "hub_vote": hub_b, "link_post_vote": link}
+    got = {(r.table_name, r.rule): r.violations for r in constraint_violations(tables, table_rules).collect()}
+    assert got[("link_post_vote", "foreign_key")] == 5
+    assert got[("link_post_vote", "not_null")] == 2
+    assert got[("hub_post", "primary_key")] == 0
