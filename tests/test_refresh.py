@@ -105,3 +105,26 @@ def test_constraint_check_counts_orphans_exactly(spark):
     assert got[("link_post_vote", "foreign_key")] == 5
     assert got[("link_post_vote", "not_null")] == 2
     assert got[("hub_post", "primary_key")] == 0
+
+
+def test_refresh_from_csv_exports(spark, sf0001, tmp_path):
+    from qavault.sources.raw import RAW_TABLES, read_csv, write_csv
+
+    src = read_sources(spark, sf0001)
+    csv = {}
+    for name in RAW_TABLES:
+        path = str(tmp_path / name)
+        df = src[name]
+        # a different column order than the Parquet export: columns bind by header name
+        write_csv(df, path, list(reversed(df.columns)), files=2)
+        csv[name] = read_csv(spark, path)
+    a, b = new_vault_store(spark), new_vault_store(spark)
+    from_parquet = {r.table_name: r.row_count for r in full_refresh(a, src, T).collect()}
+    from_csv = {r.table_name: r.row_count for r in full_refresh(b, csv, T).collect()}
+    assert from_csv == from_parquet
+    for hub in ("hub_user", "hub_post", "hub_comment"):
+        assert sorted(map(tuple, a.read(hub).collect())) == sorted(map(tuple, b.read(hub).collect()))
+    # numbers survive the text round trip
+    left = a.read("sat_post").select("post_hk", "score", "viewcount", "owneruserid")
+    right = b.read("sat_post").select("post_hk", "score", "viewcount", "owneruserid")
+    assert left.exceptAll(right).count() == 0
