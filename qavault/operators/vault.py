@@ -26,11 +26,15 @@ from qavault.functions.columns import composite_hash_key, hash_key
 from qavault.operators import staging as S
 from qavault.operators.joins import DEFAULT_MIN_ROWS, hot_keys, keep_existing, row_count_if_large
 
-LoadTime = dt.datetime | str | Callable[[DataFrame], Column]
+LoadTime = dt.datetime | str | Callable[[DataFrame], Column] | None
 
 
 def load_time_column(load_date: LoadTime, df: DataFrame) -> Column:
-    """The ``load_date`` column: a fixed time, or a per-row expression of ``df``."""
+    """The ``load_date`` column: a fixed time, a per-row expression of ``df``,
+    or, for ``None``, the local time at which the query starts (one value for
+    every row of the query)."""
+    if load_date is None:
+        return F.localtimestamp().cast("timestamp_ntz")
     if callable(load_date):
         return load_date(df).cast("timestamp_ntz")
     if isinstance(load_date, dt.datetime):

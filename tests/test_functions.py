@@ -52,3 +52,11 @@ def test_lenient_timestamps(spark):
     got = [r[0] for r in df.select(parse_timestamp_lenient("s")).collect()]
     assert [g is not None for g in got] == [True, True, False, False, False, False, False]
     assert got[0].microsecond == 678000
+
+
+def test_load_time_defaults_to_query_start(spark):
+    from qavault.operators.vault import load_time_column
+
+    df = spark.range(5)
+    rows = df.select(load_time_column(None, df).alias("t")).distinct().collect()
+    assert len(rows) == 1 and rows[0].t is not None
