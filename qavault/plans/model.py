@@ -165,6 +165,24 @@ MODEL_TABLES = HUB_TABLES + SAT_TABLES + LINK_TABLES
 EXTENDED_TABLES = MODEL_TABLES + ("link_user_comment",)
 
 
+# The column each table is bucketed on when a store keeps tables bucketed:
+# hubs and satellites on their hash key, links on the end that is the child
+# row's own id (unique per row, so no bucket can be skewed), so that a child's
+# satellite, hub and link join bucket to bucket without a shuffle.
+BUCKET_COLUMNS = {
+    **{f"hub_{e}": f"{e}_hk" for e in ENTITIES},
+    **{f"sat_{e}": f"{e}_hk" for e in ENTITIES},
+    "link_post_user": "post_hk",
+    "link_post_comment": "comment_hk",
+    "link_user_badge": "badge_hk",
+    "link_user_vote": "vote_hk",
+    "link_post_vote": "vote_hk",
+    "link_post_post": "post_post_hk",
+    "link_post_tag": "post_tag_hk",
+    "link_user_comment": "comment_hk",
+}
+
+
 @dataclass(frozen=True)
 class TableRules:
     """Integrity rules of one vault table."""

@@ -97,12 +97,24 @@ class Scratch:
 
 
 class VaultStore:
-    """Tables of one vault under ``root``, with a catalog database mirroring them."""
+    """Tables of one vault under ``root``, with a catalog database mirroring them.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    With ``buckets`` (which needs ``database``) tables named in
+    ``bucket_by`` are written bucketed and sorted on that column, as catalog
+    tables of the database; joins and aggregations on the column between
+    tables with the same bucket count then need no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 buckets: int | None = None, bucket_by: Mapping[str, str] | None = None):
+        if buckets and not database:
+            raise ValueError("bucketed tables need a catalog database")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = buckets
+        self.bucket_by = dict(bucket_by or {})
+        self._bucketed: dict[str, str] = {}
         self._state: dict[str, list[str]] | None = None
         self._registered: dict[str, list[str]] = {}
         self._schemas: dict[str, T.StructType] = {}
@@ -146,8 +158,19 @@ class VaultStore:
         version = new_id()
         paths = {name: f"{self.root}/versions/{version}/{name}" for name in tables}
 
+        if self.buckets:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+
         def write(name: str) -> None:
-            tables[name].write.mode("errorifexists").parquet(paths[name])
+            column = self.bucket_by.get(name) if self.buckets else None
+            if column is None:
+                tables[name].write.mode("errorifexists").parquet(paths[name])
+                return
+            table = f"{self.database}.{name}__v{version.replace('-', '_')}"
+            (tables[name].write.mode("errorifexists").format("parquet")
+             .bucketBy(self.buckets, column).sortBy(column)
+             .option("path", paths[name]).saveAsTable(table))
+            self._bucketed[paths[name]] = table
 
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             for f in [pool.submit(write, n) for n in tables]:
@@ -156,6 +179,8 @@ class VaultStore:
         return version, paths
 
     def _read(self, path: str) -> DataFrame:
+        if path in self._bucketed:
+            return self.spark.table(self._bucketed[path])
         schema = self._schemas.get(path)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
@@ -185,6 +210,9 @@ class VaultStore:
 
     def abandon(self, version: str) -> None:
         """Remove a version this run wrote but did not publish."""
+        prefix = f"{self.root}/versions/{version}/"
+        for path in [p for p in self._bucketed if p.startswith(prefix)]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._bucketed.pop(path)}")
         remove_own_dir(self.spark, f"{self.root}/versions/{version}")
 
     # ---- catalog ---------------------------------------------------------
@@ -195,7 +223,8 @@ class VaultStore:
         db = self.database
         if not self._registered:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog'")
-            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db)}
+            # versioned bucketed tables (``name__v...``) belong to versions, not to the mirror
+            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db) if "__v" not in t.name}
         current = self.current()
         for name in [n for n in self._registered if n not in current]:
             self._unregister(name)
@@ -204,7 +233,9 @@ class VaultStore:
                 continue
             if name in self._registered:
                 self._unregister(name)
-            if len(parts) == 1:
+            if len(parts) == 1 and parts[0] in self._bucketed:
+                self.spark.sql(f"CREATE VIEW {db}.{name} AS SELECT * FROM {self._bucketed[parts[0]]}")
+            elif len(parts) == 1:
                 self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{parts[0]}'")
             else:
                 union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in parts)
@@ -234,6 +265,8 @@ class VaultStore:
         return self._read_parts(current[name])
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
+        if len(parts) == 1:
+            return self._read(parts[0])
         schema = self._schemas.get(parts[0])
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*parts)
@@ -261,12 +294,13 @@ class VaultStore:
         self.publish(version, {}, drop=names)
 
 
-def new_vault_store(spark: SparkSession, label: str = "vault", catalog: bool = False) -> VaultStore:
+def new_vault_store(spark: SparkSession, label: str = "vault", catalog: bool = False,
+                    buckets: int | None = None, bucket_by: Mapping[str, str] | None = None) -> VaultStore:
     """A store in a fresh folder of the work root.
 
-    With ``catalog`` the store also mirrors its tables in a catalog database
-    of its own, named after the folder.
+    With ``catalog`` (implied by ``buckets``) the store also mirrors its
+    tables in a catalog database of its own, named after the folder.
     """
     root = new_run_dir(spark, label)
-    db = "vault_" + root.rsplit("-", 1)[-1] if catalog else None
-    return VaultStore(spark, root, db)
+    db = "vault_" + root.rsplit("-", 1)[-1] if (catalog or buckets) else None
+    return VaultStore(spark, root, db, buckets, bucket_by)

@@ -128,3 +128,33 @@ def test_refresh_from_csv_exports(spark, sf0001, tmp_path):
     left = a.read("sat_post").select("post_hk", "score", "viewcount", "owneruserid")
     right = b.read("sat_post").select("post_hk", "score", "viewcount", "owneruserid")
     assert left.exceptAll(right).count() == 0
+
+
+def test_bucketed_store_gives_the_same_vault_and_local_joins(spark, sf0001):
+    from qavault.plans import analytics as A
+    from qavault.plans.model import BUCKET_COLUMNS
+
+    src = read_sources(spark, sf0001)
+    plain, bucketed = new_vault_store(spark), new_vault_store(spark, buckets=4, bucket_by=BUCKET_COLUMNS)
+    full_refresh(plain, src, T)
+    counts = {r.table_name: r.row_count for r in full_refresh(bucketed, src, T).collect()}
+    assert counts == {r.table_name: r.row_count for r in row_count_audit(plain).collect()}
+    assert _snapshot(plain) == _snapshot(bucketed)
+    vault = bucketed.read_all()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for left, right, key in (("hub_user", "sat_user", "user_hk"),
+                                 ("sat_comment", "link_post_comment", "comment_hk")):
+            plan = vault[left].join(vault[right], key)._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    want = sorted(map(tuple, A.users_with_longest_comments(plain.read_all()).collect()))
+    assert sorted(map(tuple, A.users_with_longest_comments(vault).collect())) == want
+    # a failed load on a bucketed store also leaves the published vault as it was
+    bad = dict(src)
+    bad["tags"] = src["tags"].unionByName(src["tags"].limit(1))
+    with pytest.raises(IntegrityError):
+        full_refresh(bucketed, bad, T)
+    assert _snapshot(bucketed) == _snapshot(plain)
