@@ -26,6 +26,7 @@ def test_repeated_id_keeps_previous_vault(spark, sf0001):
     full_refresh(store, src, T)
     before = _snapshot(store)
     bad = dict(src)
+    # made up for the test: one user row exported twice
     bad["users"] = src["users"].unionByName(src["users"].limit(1))
     with pytest.raises(IntegrityError):
         full_refresh(store, bad, dt.datetime(2025, 2, 1))
@@ -35,6 +36,7 @@ def test_repeated_id_keeps_previous_vault(spark, sf0001):
 
 def test_null_id_fails_before_publishing(spark, sf0001):
     src = dict(read_sources(spark, sf0001))
+    # made up for the test: one vote loses its id
     src["votes"] = src["votes"].withColumn("Id", F.when(F.col("Id") == 1, None).otherwise(F.col("Id")))
     store = new_vault_store(spark)
     with pytest.raises(IntegrityError):
@@ -154,6 +156,7 @@ def test_bucketed_store_gives_the_same_vault_and_local_joins(spark, sf0001):
     assert sorted(map(tuple, A.users_with_longest_comments(vault).collect())) == want
     # a failed load on a bucketed store also leaves the published vault as it was
     bad = dict(src)
+    # made up for the test: one tag row exported twice
     bad["tags"] = src["tags"].unionByName(src["tags"].limit(1))
     with pytest.raises(IntegrityError):
         full_refresh(bucketed, bad, T)
