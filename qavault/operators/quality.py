@@ -78,15 +78,16 @@ def _foreign_key_sql(name: str, foreign_keys, tables: Mapping[str, DataFrame]) -
     orphan-value sets, which are empty in a sound vault and broadcast when small.
     """
     orphans = [_orphan_keys_sql(name, c, hub, tables[hub].columns[0]) for c, hub in foreign_keys]
-    sums = " + ".join(f"(SELECT coalesce(sum(_n), 0) FROM ({o}))" for o in orphans)
+    # one-row aggregates joined side by side, so all of it stays one query plan
+    sums = [f"(SELECT coalesce(sum(_n), 0) AS _s{i} FROM ({o}))" for i, o in enumerate(orphans)]
     if len(foreign_keys) == 1:
-        total = sums
-    else:
-        # a null end is an orphan end; other values are orphans when in the orphan set
-        both = " AND ".join(f"(`{c}` IS NULL OR `{c}` IN (SELECT _k FROM ({o}) WHERE _k IS NOT NULL))"
-                            for (c, _), o in zip(foreign_keys, orphans))
-        total = f"{sums} - (SELECT count(*) FROM {{{name}}} WHERE {both})"
-    return f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, CAST({total} AS BIGINT) AS violations"
+        return f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, CAST(_s0 AS BIGINT) AS violations FROM {sums[0]}"
+    # a null end is an orphan end; other values are orphans when in the orphan set
+    both = " AND ".join(f"(`{c}` IS NULL OR `{c}` IN (SELECT _k FROM ({o}) WHERE _k IS NOT NULL))"
+                        for (c, _), o in zip(foreign_keys, orphans))
+    overlap = f"(SELECT count(*) AS _both FROM {{{name}}} WHERE {both})"
+    return (f"SELECT '{name}' AS table_name, 'foreign_key' AS rule, CAST(_s0 + _s1 - _both AS BIGINT) AS violations "
+            f"FROM {sums[0]} CROSS JOIN {sums[1]} CROSS JOIN {overlap}")
 
 
 def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
