@@ -22,7 +22,7 @@ from qavault.operators.quality import constraint_violations, link_load_report, s
 from qavault.plans import analytics as A
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
-from qavault.plans.model import build_vault, lazy_vault_tables
+from qavault.plans.model import BUCKET_COLUMNS, build_vault, lazy_vault_tables
 from qavault.plans.refresh import (
     HOT_SHARE,
     full_refresh,
@@ -261,9 +261,14 @@ def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, exten
     return store
 
 
-def full_refresh_job(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
-    """Replace the vault from the seven exports; row count of each of the 19 tables."""
-    store = new_vault_store(spark)
+def full_refresh_job(spark: SparkSession, folder: str, load_date=LOAD_TIME, buckets: int | None = None) -> DataFrame:
+    """Replace the vault from the seven exports; row count of each of the 19 tables.
+
+    With ``buckets`` the tables are written bucketed by hash key (see
+    ``qavault.plans.model.BUCKET_COLUMNS``), so later joins on the keys need no
+    shuffle.
+    """
+    store = new_vault_store(spark, buckets=buckets, bucket_by=BUCKET_COLUMNS if buckets else None)
     return full_refresh(store, read_sources(spark, folder), load_date)
 
 

@@ -161,3 +161,11 @@ def test_bucketed_store_gives_the_same_vault_and_local_joins(spark, sf0001):
     with pytest.raises(IntegrityError):
         full_refresh(bucketed, bad, T)
     assert _snapshot(bucketed) == _snapshot(plain)
+
+
+def test_refresh_job_with_buckets(spark, sf0001):
+    from qavault import jobs
+
+    plain = {r.table_name: r.row_count for r in jobs.full_refresh_job(spark, sf0001).collect()}
+    bucketed = {r.table_name: r.row_count for r in jobs.full_refresh_job(spark, sf0001, buckets=2).collect()}
+    assert plain == bucketed
