@@ -16,10 +16,11 @@ targets cost one row per task.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qavault.operators.joins import DEFAULT_HOT_SHARE, DEFAULT_MIN_ROWS, hot_keys, row_count_if_large
+from qavault.operators.joins import DEFAULT_HOT_SHARE, DEFAULT_MIN_ROWS, hot_keys, join_counted, row_count_if_large
 from qavault.sources.store import Scratch
 
 
@@ -46,42 +47,81 @@ def _hot_sources(edges: DataFrame, hot_share: float | None, min_rows: int,
     return scratch.write(hot_keys(edges, "src", hot_share, total=total))
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every non-loop edge, each ordered pair once."""
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         hot_share: float | None = DEFAULT_HOT_SHARE,
-                         min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+def _forest(batches):
+    """Replace the edges of one partition by a star per component found within it."""
+    parent: dict[int, int] = {}
+
+    def root(v: int) -> int:
+        top = v
+        while (up := parent.get(top, top)) != top:
+            top = up
+        while v != top:
+            parent[v], v = top, parent.get(v, v)
+        return top
+
+    for batch in batches:
+        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    rows = [(v, root(v)) for v in parent]
+    for i in range(0, len(rows), 1 << 16):
+        part = rows[i:i + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in part], pa.int64()),
+                                          pa.array([r[1] for r in part], pa.int64())], names=["src", "dst"])
+
+
+def _stars(edges: DataFrame, total: int, smaller: bool, hot_share: float) -> DataFrame:
+    """One star step: every vertex hands its smallest neighbour to its other neighbours.
+
+    With ``smaller`` a vertex passes it on to its smaller neighbours and to
+    itself, otherwise to its larger ones. ``edges`` point from the larger to
+    the smaller vertex, and so does the result.
+    """
+    around = edges if smaller else edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = around.groupBy("src").agg(F.min("dst").alias("_least"), F.count(F.lit(1)).alias("_n"))
+    known = join_counted(around, least, "src", total, hot_share)
+    root = F.least("src", "_least")
+    if smaller:
+        # (src, least) follows from the pair whose dst is the least: it becomes that edge
+        end = F.when(F.col("dst") == F.col("_least"), F.col("src")).otherwise(F.col("dst"))
+        return known.select(end.alias("src"), root.alias("dst")).where("src <> dst").distinct()
+    return known.where("dst > src").select(F.col("dst").alias("src"), root.alias("dst")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """``(vertex, component)``: the smallest vertex id reachable from each vertex.
 
-    ``vertices`` has a column ``vertex``; ``edges`` has ``src`` and ``dst``
-    (direction and repetition are ignored). Each round takes the minimum
-    label over a vertex's neighbours, then jumps every label to its label's
-    label, which halves path lengths; rounds stop when no label changes.
+    ``vertices`` has a bigint column ``vertex``; ``edges`` has ``src`` and
+    ``dst`` (direction, repetition, self-links and null ends add nothing).
+
+    Each partition first reduces its own edges to one star per component.
+    Then star steps alternate: every vertex links its larger neighbours, then
+    its smaller ones, to the smallest vertex it knows. Both keep components
+    as they are and flatten any graph, long chains included, in a number of
+    rounds that grows with the square of the logarithm of its size, so no
+    limit on rounds is needed; they end when a round changes nothing.
+    Vertices holding ``hot_share`` of the edge ends are looked up by broadcast.
     """
     scratch = Scratch(vertices.sparkSession, "components")
-    e = scratch.write(undirected(edges))
-    hot = _hot_sources(e, hot_share, min_rows, scratch)
-    labels = scratch.write(vertices.select("vertex").distinct().select("vertex", F.col("vertex").alias("label")))
-    for _ in range(max_rounds):
-        neighbour = (_split_lookup(e, "src", labels.select(F.col("vertex").alias("src"), "label"), hot)
-                     .groupBy(F.col("dst").alias("vertex")).agg(F.min("label").alias("_m")))
-        step = (labels.join(neighbour, "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("_m", "label")).alias("label"),
-                        F.col("label").alias("_old")))
-        jumped = (step.join(step.select(F.col("vertex").alias("label"), F.col("label").alias("_ll")), "label", "left")
-                  .select("vertex", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old"))
-        nxt = scratch.write(jumped.select("vertex", "label", (F.col("label") != F.col("_old")).alias("_changed")))
-        changed = nxt.where("_changed").limit(1).count()
-        scratch.release(labels)
-        labels = nxt.drop("_changed")
-        labels._scratch_path = nxt._scratch_path
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pairs = edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")).where("src <> dst")
+
+    def settle(df: DataFrame):
+        out = scratch.write(df)
+        return out, tuple(out.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+    stars, state = settle(pairs.mapInArrow(_forest, "src bigint, dst bigint").distinct())
+    while state[0]:
+        larger = _stars(stars, state[0], smaller=False, hot_share=hot_share)
+        flatter, now = settle(_stars(larger, state[0], smaller=True, hot_share=hot_share))
+        scratch.release(stars)
+        stars = flatter
+        if now == state:
+            break
+        state = now
+    ends = vertices.select("vertex").distinct()
+    return (ends.join(stars.withColumnRenamed("src", "vertex"), "vertex", "left")
+            .select("vertex", F.coalesce("dst", "vertex").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,

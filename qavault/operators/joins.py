@@ -89,3 +89,21 @@ def keep_existing(df: DataFrame, key: str, parent: DataFrame, parent_key: str,
     cold_rows = (marked.where(F.col("_hot").isNull()).drop("_hot")
                  .join(keys.join(F.broadcast(hot), key, "left_anti"), key, "left_semi"))
     return hot_rows.unionByName(cold_rows).select(*df.columns)
+
+
+def join_counted(df: DataFrame, lookup: DataFrame, key: str, total: int,
+                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Inner join of ``df`` with ``lookup``, which has one row per ``key``, without skew.
+
+    The column ``_n`` of ``lookup`` counts the rows of ``df`` per key and
+    ``total`` all of them. Keys with over ``hot_share`` of the rows, at most
+    ``1 / hot_share``, are joined by broadcast and the rest by shuffle. Both
+    sides are read twice, so they should be tables or cheap to compute.
+    """
+    hot_at = max(1.0, hot_share * total)
+    values = [c for c in lookup.columns if c not in (key, "_n")]
+    hot = lookup.where(F.col("_n") > hot_at).select(key, F.struct(*values).alias("_hot"))
+    marked = df.join(F.broadcast(hot), key, "left")
+    found = marked.where(F.col("_hot").isNotNull()).select(*df.columns, "_hot.*")
+    rest = marked.where(F.col("_hot").isNull()).drop("_hot").join(lookup.where(F.col("_n") <= hot_at).drop("_n"), key)
+    return found.unionByName(rest.select(*df.columns, *values))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from qavault.operators import staging as S
 from qavault.operators.graph import connected_components, pagerank
+from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch
 
 
@@ -32,8 +33,9 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 
 def _with_sizes(components: DataFrame, key: str, size: str) -> DataFrame:
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias(size))
-    return (components.join(sizes, "component")
+    components = Scratch(components.sparkSession, "component-sizes").write(components)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("_n")).withColumn(size, F.col("_n"))
+    return (join_counted(components, sizes, "component", components.count())
             .select(F.col("vertex").alias("post_id"), F.col("component").alias(key), size))
 
 

@@ -21,6 +21,8 @@ database, so SQL users can query them by name.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -36,10 +38,17 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder this cluster uses for job output: ``spark.checkpoint.dir``."""
+    """The shared folder this cluster uses for job output: ``spark.checkpoint.dir``.
+
+    A session that runs on one machine alone and names none gets a fresh
+    temporary folder.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not d and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="qavault-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from qavault import jobs
+from qavault.operators.graph import connected_components
 from qavault.plans import post_graph as G
 
 
@@ -104,7 +105,7 @@ def test_small_graph_with_odd_rows(spark):
             (6, 7, 99, 1), (7, None, 8, 1), (8, 9, 10, 3), (9, 10, 1, 1), (10, 11, 1, 1), (11, 3, 1, 1)]
     links = spark.createDataFrame(rows, "Id bigint, PostId bigint, RelatedPostId bigint, LinkTypeId bigint")
     # force the hot-vertex path: every source is checked for heat
-    comps = {tuple(r) for r in G.post_link_components(links, posts, hot_share=0.05, min_rows=0).collect()}
+    comps = {tuple(r) for r in G.post_link_components(links, posts, hot_share=0.05).collect()}
     assert comps == {(1, 1, 6), (2, 1, 6), (3, 1, 6), (9, 1, 6), (10, 1, 6), (11, 1, 6),
                      (4, 4, 1), (5, 5, 2), (6, 5, 2)}
     dups = {tuple(r) for r in G.duplicate_question_clusters(links, posts).collect()}
@@ -115,3 +116,16 @@ def test_small_graph_with_odd_rows(spark):
     assert set(ranks) == set(want)
     for v, r in want.items():
         assert abs(ranks[v] - r) <= 1e-4 * r
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_long_chain_and_giant_star_converge(spark, partitions):
+    # a chain visited in the order 1, n, n-1, ..., 2 and a star of as many vertices
+    n = 2000
+    order = [1, *range(n, 1, -1)]
+    chain = list(zip(order, order[1:]))
+    star = [(n + 1, v) for v in range(n + 2, 2 * n + 1)]
+    edges = spark.createDataFrame(chain + star, "src bigint, dst bigint").repartition(partitions)
+    vertices = spark.range(1, 2 * n + 2).withColumnRenamed("id", "vertex")
+    got = dict(connected_components(vertices, edges).collect())
+    assert got == {v: 1 if v <= n else n + 1 if v <= 2 * n else v for v in range(1, 2 * n + 2)}
