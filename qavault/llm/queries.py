@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, simhash, warc
+from qavault.llm import bpe, neardup_vectors, simhash, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -55,3 +55,29 @@ def converted_pages(archives: DataFrame) -> DataFrame:
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return (join_counted(revisits, counted, "refers_to_id", revisits.count()).select(*columns)
             .unionByName(found.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("bigint")).select(*columns)))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, over components times 256."""
+    v = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(
+        x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(x * 256)))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", v.alias("v"))
+    return vafile.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings grouped with those at a cosine of 0.95 or more, with link counts."""
+    return neardup_vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_fold(folds: int) -> Column:
+    """A number below ``folds`` for each ``doc_id``, the same in every run; documents of fold 1 are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from labels outside the held-out third."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(document_fold(3) != 1))
+    return toxicity.score(docs, model).select(
+        "doc_id", (document_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
