@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, neardup_vectors, simhash, toxicity, vafile, warc
+from qavault.llm import bpe, neardup_vectors, packing, simhash, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -81,3 +81,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, folder, "labels").where(document_fold(3) != 1))
     return toxicity.score(docs, model).select(
         "doc_id", (document_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of all documents in sequences of 2048 tokens, with a checksum in place of their ids."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, folder, "documents"), path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
