@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, neardup_vectors, packing, simhash, toxicity, vafile, warc
+from qavault.llm import bpe, linededup, neardup_vectors, packing, simhash, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -87,3 +87,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | Non
     """The pieces of all documents in sequences of 2048 tokens, with a checksum in place of their ids."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(_table(spark, folder, "documents"), path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that earlier documents already hold, and the numbers of those lines."""
+    return linededup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped")
