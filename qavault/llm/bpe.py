@@ -26,7 +26,7 @@ from qavault.llm.columns import map_slices
 # How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces a task remembers, about 200 bytes each; older ones are merged anew.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, linededup, neardup_vectors, packing, simhash, toxicity, vafile, warc
+from qavault.llm import bpe, linededup, lm, neardup_vectors, packing, simhash, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -92,3 +92,9 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | Non
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that earlier documents already hold, and the numbers of those lines."""
     return linededup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, from a model of four fifths of them."""
+    found = lm.score(_table(spark, folder, "documents"), document_fold(5) != 1)
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

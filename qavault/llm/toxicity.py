@@ -35,7 +35,7 @@ EDGES = ".,;:!?\"'()[]{}<>*_~|/\\-#%&"
 # beside as many different neighbours, and this many times as often as clean ones.
 MIN_PLACES, MIN_SHARE, MIN_RATIO = 4, 0.03, 15.0
 PASSES, STEP, SHRINK = 3, 0.5, 1e-3
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 SCHEMA = "doc_id bigint, score double, spans array<struct<start:int,end:int,chance:double>>"
 
 
