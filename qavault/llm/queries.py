@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, linededup, lm, neardup_vectors, packing, simhash, toxicity, vafile, warc
+from qavault.llm import bpe, idfile, linededup, lm, neardup_vectors, packing, simhash, tokens, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -98,3 +98,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document, from a model of four fifths of them."""
     found = lm.score(_table(spark, folder, "documents"), document_fold(5) != 1)
     return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files, read these back and describe each document's ids."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    target = new_run_dir(spark, "token-ids")
+    idfile.write(tokens.with_ids(_table(spark, folder, "documents"), path, end_id=0), target, vocabulary=1 << 16)
+    found = Scratch(spark, "token-ids").write(idfile.read(spark, target).select(
+        "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+    files = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))  # one row per file
+    before = files.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
+    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")
+    return (found.withColumn("within", within).join(before, "file")
+            .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))
