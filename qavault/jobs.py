@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qavault.operators import staging as S
-from qavault.operators.quality import constraint_violations, link_load_report, staging_violations
+from qavault.operators.quality import (
+    constraint_violations,
+    link_load_report,
+    require_no_violations,
+    require_values,
+    staging_violations,
+)
 from qavault.plans import analytics as A
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
@@ -38,7 +44,7 @@ from qavault.sources import jdbc as JD
 from qavault.sources.jdbc import DERBY_DRIVER, derby_memory_url, write_table
 from qavault.sources.raw import read_csv, read_sources, read_table, write_csv
 from qavault.sources.sql import register_sha256, run_sql
-from qavault.sources.store import VaultStore, new_run_dir, new_vault_store
+from qavault.sources.store import Scratch, VaultStore, new_run_dir, new_vault_store
 from qavault.streaming import loads as ST
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -196,7 +202,11 @@ def load_posts(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFra
 
 
 def load_comments(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
-    """Load comments (orphans kept) with the post-comment link; return the comments."""
+    """Load comments (orphans kept) with the post-comment link; return the comments.
+
+    A comment without a creation date fails the job before anything is written.
+    """
+    require_values(read_table(spark, folder, "comments"), "CreationDate")
     return hub_with_satellite(_load(spark, folder, "comment", ("link_post_comment",), load_date), "comment")
 
 
@@ -301,8 +311,13 @@ def link_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated ids, malformed post dates and over-long text in the exports."""
-    return staging_violations(read_sources(spark, folder))
+    """Null and repeated ids, malformed post dates and over-long text in the exports.
+
+    Fails when an id is null or repeated, so that no load starts from such exports.
+    """
+    found = Scratch(spark, "staging").write(staging_violations(read_sources(spark, folder)))
+    require_no_violations(found.where(F.col("rule").isin("null_id", "repeated_id")))
+    return found
 
 
 def schema_verify_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,10 +326,13 @@ def schema_verify_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the twelve analytics over a published vault and store them as reports."""
-    store = refreshed_store(spark, folder)
+    """Compute the twelve analytics and store them as reports.
+
+    Posts and comments count as loaded when they were created: with one load
+    time for all rows no comment would have a delay to report.
+    """
     reports = new_vault_store(spark, "reports", catalog=True)
-    return materialize_reports(store.read_all(), reports)
+    return materialize_reports(lazy_vault(spark, folder, creation_times()), reports)
 
 
 # ---- post-link graph -------------------------------------------------------

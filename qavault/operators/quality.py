@@ -270,6 +270,12 @@ def require_valid_sources(sources: Mapping[str, DataFrame]) -> None:
     require_no_violations(_union(parts))
 
 
+def require_values(df: DataFrame, column: str) -> None:
+    """Fail when ``column`` is null in any row."""
+    if not df.where(F.col(column).isNull()).isEmpty():
+        raise IntegrityError(f"{column} must not be null")
+
+
 def present_tables(names: Sequence[str], expected: Sequence[str] = MODEL_TABLES) -> list[tuple[str, bool]]:
     """``(table_name, present)`` for every expected table."""
     have = set(names)

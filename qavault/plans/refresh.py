@@ -199,8 +199,7 @@ def _report_counts_sql() -> str:
     queries = {
         "most_popular_tags": Q.MOST_POPULAR_TAGS, "most_edited_posts": Q.MOST_EDITED_POSTS,
         "users_with_longest_comments": Q.USERS_WITH_LONGEST_COMMENTS,
-        # one load time for posts and comments: no delay is positive, no row qualifies
-        "fastest_commenters": "SELECT 1 WHERE false",
+        "fastest_commenters": Q.FASTEST_COMMENTERS,
         "active_vs_non_active_users": Q.ACTIVE_VS_NON_ACTIVE_USERS,
         "ratio_comments_upvotes": Q.RATIO_COMMENTS_UPVOTES, "ratio_upvotes_edits": Q.RATIO_UPVOTES_EDITS,
         "views_per_question_ratio": Q.VIEWS_PER_QUESTION_RATIO, "inactive_tag_ratio": Q.INACTIVE_TAG_RATIO,
@@ -212,6 +211,5 @@ def _report_counts_sql() -> str:
                                  for n, q in queries.items())
 
 
-# Reference SQL (DuckDB): rows written per report over a vault loaded at one
-# time, where every load-time delay is zero and no commenter is fast.
+# Reference SQL (DuckDB): rows written per report.
 MATERIALIZE_REPORTS_SQL = _report_counts_sql()

@@ -233,7 +233,8 @@ class VaultStore:
         if not self._registered:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog'")
             # versioned bucketed tables (``name__v...``) belong to versions, not to the mirror
-            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db) if "__v" not in t.name}
+            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db)
+                                if "__v" not in t.name and not t.isTemporary}
         current = self.current()
         for name in [n for n in self._registered if n not in current]:
             self._unregister(name)
@@ -264,7 +265,7 @@ class VaultStore:
             return sorted(self.current())
         if not self.spark.catalog.databaseExists(self.database):
             return []
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
 
     def read(self, name: str) -> DataFrame:
         """Every row of a published table; an unknown name fails."""
