@@ -5,15 +5,17 @@ into tokens by its merge rules: a priority queue holds the rank of every
 adjacent pair, the lowest rank is merged first, and a doubly linked list of
 symbols keeps the neighbours at hand. Entries whose symbols have changed since
 they were queued are stale and skipped. Decoding joins the byte strings of the
-vocabulary. Pieces repeat, so each task remembers those it has merged.
+vocabulary. Words and pieces repeat, so each task remembers those it has merged.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ from qavault.llm.columns import map_slices
 
 # How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Pieces a task remembers, about 200 bytes each; older ones are merged anew.
-REMEMBERED = 200_000
+# A space before a word always starts a piece, so texts can be cut there; one before white space need not.
+CUT, UNCUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+# Words and pieces a task remembers, about 200 bytes each; older ones are merged anew.
+REMEMBERED = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -54,6 +58,53 @@ class Remembered(dict):
         return value
 
 
+class WordIds(dict):
+    """The ids of texts, put together from those of their words.
+
+    ``make`` gives the ids of each of a list of strings, as 32-bit integers. A key is a word
+    without the space before it, or two spaces and the start of a text; its
+    value is the word's number in ``starts`` and ``sizes``, which say where in
+    ``ids`` its ids lie.
+    """
+
+    def __init__(self, make: Callable[[list[str]], list[bytes]]):
+        super().__init__()
+        self.make, self.new = make, []
+        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+    def _learn(self) -> None:
+        found = self.make([k[2:] if k.startswith("  ") else " " + k for k in self.new])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        self.new = []
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.ids, self.starts, self.sizes = self.ids[:0], self.starts[:0], self.sizes[:0]
+        numbers = []
+        for text in texts:
+            words = CUT.split(text) if UNCUT.search(text) else text.split(" ")
+            words[0] = "  " + words[0]
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        if self.new:
+            self._learn()
+        out = []
+        for n in numbers:
+            sizes = self.sizes[n]
+            ends = np.cumsum(sizes)
+            out.append(self.ids[np.repeat(self.starts[n] - ends + sizes, sizes) + np.arange(ends[-1])])
+        return out
+
+
 class ByteBpe:
     """A byte-level BPE tokenizer, from the text of its JSON file."""
 
@@ -69,9 +120,10 @@ class ByteBpe:
         self.bytes = {i: bytes(of[c] for c in t) for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known = Remembered(self.merge, REMEMBERED)
+        self.words = WordIds(lambda found: [b"".join(map(self.known.__getitem__, SPLIT.findall(w))) for w in found])
 
-    def merge(self, piece: str) -> tuple[int, ...]:
-        """The tokens of one piece."""
+    def merge(self, piece: str) -> bytes:
+        """The tokens of one piece, as 32-bit integers."""
         symbols = [self.symbol[b] for b in piece.encode()]
         end, rank, merges = len(symbols), self.rank, self.merges
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -91,15 +143,13 @@ class ByteBpe:
                     heappush(queue, (r, i))
             if (h := before[i]) >= 0 and (r := rank.get((symbols[h], merged))) is not None:
                 heappush(queue, (r, h))
-        return tuple(s for s in symbols if s >= 0)
+        return array("I", [s for s in symbols if s >= 0]).tobytes()
 
-    def encode(self, text: str | None) -> list[int]:
-        """The token ids of a text; the strings of special tokens in it become those tokens."""
-        if self.parts is None or not any(s in (text or "") for s in self.special):
-            return list(chain.from_iterable(map(self.known.__getitem__, SPLIT.findall(text or ""))))
-        return [i for part in self.parts.split(text)
-                for i in ([self.special[part]] if part in self.special
-                          else chain.from_iterable(map(self.known.__getitem__, SPLIT.findall(part))))]
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The token ids of every text; the strings of special tokens in it become those tokens."""
+        parts = [self.parts.split(t) if self.parts and t and any(s in t for s in self.special) else [t or ""] for t in texts]
+        plain = iter(self.words.encode([p for of in parts for p in of if p not in self.special]))
+        return [np.concatenate([[self.special[p]] if p in self.special else next(plain) for p in of]).astype(np.int32) for of in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for; bytes that are not UTF-8 become U+FFFD."""
@@ -127,7 +177,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe = tokenizer(definition.value)
-        found = [np.array(bpe.encode(t), np.int32) for t in batch.column("text").to_pylist()]
+        found = bpe.encode(batch.column("text").to_pylist())
         ends = np.cumsum([0, *map(len, found)])
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])

@@ -9,6 +9,7 @@ rare characters or by a special token's string in it, goes to the library whole.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from functools import lru_cache
 from itertools import chain
@@ -20,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from qavault.llm.bpe import REMEMBERED, SPLIT, Remembered
+from qavault.llm.bpe import REMEMBERED, SPLIT, WordIds
 from qavault.llm.columns import map_slices
 
+# Spark runs a task per core; the library's own threads would compete with them.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 LOWER_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Scripts in which lower case and word boundaries are the same for all tools.
 PLAIN = regex.compile(r"[\t\n\r -~\xa0-įĲ-ɏ‐-‧]*")
 
 
 class Encoder:
-    """``encode(text)`` gives the ids that the library gives without adding special tokens."""
+    """``encode(texts)`` gives the ids that the library gives each text without adding special tokens."""
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
@@ -41,18 +44,44 @@ class Encoder:
         cut = [p.get("pattern") for p in data["pre_tokenizer"].get("pretokenizers", [])]
         self.lower = kinds == ["NFC", "Replace", "Lowercase"] and len(cut) == 2
         self.split = LOWER_SPLIT if self.lower else SPLIT if data["pre_tokenizer"].get("use_regex") and not kinds else None
-        self.known = Remembered(self._ids, REMEMBERED)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        text = text or ""
-        if (self.split is None or PLAIN.fullmatch(text) is None or any(s[0] in text and s in text.lower() for s in self.special)
-                or self.lower and not unicodedata.is_normalized("NFC", text)):
-            return np.array(self._ids(text), np.uint32)
-        words = self.split.findall(text.lower() if self.lower else text)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+        # a call costs more than a piece, so new pieces go to the library in one text, with this between them
+        self.mark = " ~ " if self.lower else "\n"
+        [self.mark_id] = self._ids([self.mark])[0]
+        self.known: dict[str, bytes] = {}
+        self.words = WordIds(self._by_pieces)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_pieces(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        cut = [self.split.findall(w.lower() if self.lower else w) for w in words]
+        new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.known]
+        joined, alone = [], []
+        for p in new:
+            (alone if p.isspace() or "~" in p else joined).append(p)
+        for i in range(0, len(joined), 20_000):
+            part = joined[i:i + 20_000]
+            ids = np.array(self._ids([self.mark.join(part)])[0], np.uint32)
+            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
+            if len(ends) == len(part):
+                held = ids.tobytes()
+                self.known.update((p, held[4 * a:4 * b]) for p, a, b in zip(part, [0, *(e + 1 for e in ends)], ends))
+            else:  # a piece holds the mark's token
+                alone += part
+        self.known.update((p, np.array(ids, np.uint32).tobytes()) for p, ids in zip(alone, self._ids(alone)))
+        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+
+    def _whole(self, text: str) -> bool:
+        return (self.split is None or PLAIN.fullmatch(text) is None or any(s[0] in text and s in text.lower() for s in self.special)
+                or self.lower and not unicodedata.is_normalized("NFC", text))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        texts = [t or "" for t in texts]
+        whole = [self._whole(t) for t in texts]
+        by_words = iter(self.words.encode([t for t, w in zip(texts, whole) if not w]))
+        return [np.array(self._ids([t])[0], np.uint32) if w else next(by_words) for t, w in zip(texts, whole)]
 
 
 @lru_cache(maxsize=2)
@@ -67,7 +96,7 @@ def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         tool = encoder(definition.value)
-        ids = [np.append(tool.encode(t), np.uint32(end_id)).astype("<u4").tobytes() for t in batch.column("text").to_pylist()]
+        ids = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in tool.encode(batch.column("text").to_pylist())]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "doc_id bigint, ids binary")
