@@ -1,19 +1,20 @@
 """Files of token ids, compressed by an adaptive context-mixing range coder.
 
-An id is coded bit by bit. Three predictions, from the id alone, the id before
-and the two ids before, are mixed by weights that adapt to how well each has
-done, and the mix drives a binary range coder. Blocks hold a bounded number of
-ids, start with a fresh model and carry a checksum, so that each is read on its
-own. Blocks don't depend on each other, and a task codes many side by side.
+Three predictions are mixed for the next id: the id that last followed the two
+ids before it, the one that last followed the id before it, and the counts of
+the ids so far. Each gets a share of the coder's range by how often it has been
+right of late; the rest of the range serves ids not seen yet. Blocks hold a
+bounded number of ids, start with a fresh model and carry a checksum, so that
+each is read on its own. A task codes many blocks side by side, one id of each
+at a time.
 
 A record is a header line of JSON (documents, their sizes, ids, bytes, checksum)
-and the coded bytes; files sort by name in the order of ``doc_id``.
+and the coded bytes; files sort by name in the order of their rows.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import zlib
 from collections.abc import Iterator
 
@@ -22,138 +23,209 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qavault.llm.columns import map_slices
+
 BLOCK_IDS = 4096
-SIDE_BY_SIDE = 256
-SLOT_BITS = 15
-# Log-odds times 256 for probabilities of 12 bits, and back.
-STRETCH = np.array([round(256 * math.log((p + 0.5) / (4095.5 - p))) for p in range(4096)], np.int64)
-SQUASH = np.array([min(4095, max(1, round(4096 / (1 + math.exp(-x / 256))))) for x in range(-2047, 2048)], np.int64)
+# Ids that a record holds, about: its blocks are coded side by side.
+RECORD_IDS = 4 << 20
+# Ids are below this.
+MOST_IDS = 1 << 16
+SLOT_BITS = 12
+# The range is dealt out in this many parts.
+PARTS_BITS = 28
+# Shares are of 65,536; none leaves this for less, so that every id keeps a part of the range.
+LEAST, MOST = 4096, 61440
+# The counts of a block are brought up to date when it has this many ids.
+COUNTED_AT = (32, 128, 512, 2048)
+TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+WORD = np.uint64(16)
 
 
 class _Model:
-    """The predictions of many blocks side by side; ``n`` is how many of them still run."""
+    """The predictions for the next id of many blocks side by side; ``n`` is how many of them still run."""
 
     def __init__(self, blocks: int):
-        self.slots = np.full(3 * blocks << SLOT_BITS, 32768, np.int32)
-        self.base = (np.arange(3 * blocks, dtype=np.int64) << SLOT_BITS).reshape(3, blocks)
-        self.weights = np.full((3, blocks), 22000, np.int64)
-        self.before = np.zeros((2, blocks), np.int64)
-
-    def start(self, n: int) -> None:
-        one, two = self.before[0, :n], self.before[1, :n]
-        self.context = np.stack([np.zeros(n, np.int64), one * 40503 + 1, (one * 31321 + two) * 48271 + 2])
-
-    def predict(self, node: np.ndarray) -> np.ndarray:
-        n = len(node)
-        mixed = (self.context + node) * 0x2545F491
-        self.at = self.base[:, :n] + ((mixed ^ (mixed >> 15)) & ((1 << SLOT_BITS) - 1))
-        self.chance = self.slots[self.at]
-        self.lean = STRETCH[self.chance >> 4]
-        self.mix = SQUASH[np.clip((self.lean * self.weights[:, :n]).sum(axis=0) >> 16, -2047, 2047) + 2047]
-        return self.mix
-
-    def learn(self, bit: np.ndarray) -> None:
-        self.slots[self.at] = self.chance + (((bit << 16) - bit - self.chance) >> 4)
-        self.weights[:, :len(bit)] += (self.lean * ((bit << 12) - self.mix) * 6) >> 10
-
-    def end(self, ids: np.ndarray) -> None:
+        self.base = np.arange(blocks) << SLOT_BITS
+        self.state_base = np.arange(blocks) * 32
+        # the id that last followed, and above its 16 bits how often it did so in a row, up to 3 times
+        self.one, self.two = np.zeros(blocks << SLOT_BITS, np.int32), np.zeros(blocks << SLOT_BITS, np.int32)
+        self.right_one, self.right_two = np.full(blocks * 32, 16384), np.full(blocks * 32, 16384)
+        self.new = np.full(blocks, 32768)
+        self.before = self.before_that = np.zeros(blocks, np.int64)
+        self.count(np.zeros((1, blocks), np.uint16))
+
+    def count(self, ids: np.ndarray) -> None:
+        """Count the ids so far, ``ids[time, block]``; a new block counts as having seen id 0."""
+        self.sorted = np.sort(np.ascontiguousarray(ids.T, np.uint16), axis=1, kind="stable")
+        blocks, self.total = self.sorted.shape
+        fresh = np.ones((blocks, self.total + 1), bool)
+        fresh[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
+        places = np.arange(self.total + 1)
+        first = np.maximum.accumulate(np.where(fresh[:, :-1], places[:-1], 0), axis=1)
+        following = np.minimum.accumulate(np.where(fresh[:, 1:], places[1:], self.total)[:, ::-1], axis=1)[:, ::-1]
+        # at every place of the sorted ids: the id, the place of its first copy and its count, 16 bits each
+        self.counted = (self.sorted.astype(np.int64) << 32 | first << 16 | following - first).ravel()
+        self.row = np.arange(blocks) * self.total
+
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """What is counted at the first place of an id not below each of ``ids[time, block]``."""
+        at = np.stack([np.searchsorted(s, x) for s, x in zip(self.sorted, np.ascontiguousarray(ids.T, np.uint16))], axis=1)
+        return self.counted[np.minimum(at, self.total - 1) + self.row]
+
+    def predict(self, n: int) -> None:
+        """Deal out the range: two ids before, one id before, counts, new ids."""
+        one, two = self.before[:n], self.before_that[:n]
+        self.at_one = self.base[:n] + ((one * 40503 & 0xFFFF) >> (16 - SLOT_BITS))
+        self.at_two = self.base[:n] + (((one * 40503 + two) * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - SLOT_BITS))
+        self.slot_one, self.slot_two = self.one[self.at_one], self.two[self.at_two]
+        self.id_one, self.id_two = self.slot_one & 0xFFFF, self.slot_two & 0xFFFF
+        self.state = self.state_base[:n] + (self.slot_one >> 16) + (self.slot_two >> 16) * 4 + (self.id_one == self.id_two) * 16
+        self.share_one, self.share_two = self.right_one[self.state], self.right_two[self.state]
+        self.end_two = self.share_two << (PARTS_BITS - 16)
+        left = (1 << PARTS_BITS) - self.end_two
+        self.size_one = (left >> 16) * self.share_one
+        self.end_one = self.end_two + self.size_one
+        left -= self.size_one
+        self.unit_new = (left * self.new[:n]) >> 32
+        left -= self.unit_new << 16
+        self.unit = left // self.total
+        self.end_counted = self.end_one + left
+
+    def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray, counted: np.ndarray) -> None:
+        """``by_two``, ``by_one``, ``counted``: which prediction gave the id; the first that holds counts."""
         n = len(ids)
-        self.before[1, :n] = self.before[0, :n]
-        self.before[0, :n] = ids
+        self.right_two[self.state] = self.share_two + ((np.where(by_two, MOST, LEAST) - self.share_two) >> 5)
+        self.right_one[self.state] = self.share_one + np.where(by_two, 0, (np.where(by_one, MOST, LEAST) - self.share_one) >> 5)
+        self.new[:n] += np.where(by_two | by_one, 0, (np.where(counted, LEAST, MOST) - self.new[:n]) >> 5)
+        self.one[self.at_one] = np.where(self.id_one == ids, np.minimum(self.slot_one + 65536, self.id_one + 196608), ids)
+        self.two[self.at_two] = np.where(self.id_two == ids, np.minimum(self.slot_two + 65536, self.id_two + 196608), ids)
+        self.before_that, self.before = self.before, ids
 
 
-def _split(low, high, chance):
-    return low + ((high - low) >> 12) * chance
+def _shift(low: np.ndarray, size: np.ndarray, move) -> None:
+    """Move settled words of 16 bits out of the ranges; ``move(blocks, words)`` gets each."""
+    at = np.flatnonzero(((low ^ (low + size)) < TOP) | (size < BOTTOM))
+    while len(at):
+        l, s = low[at], size[at]
+        s = np.where((l ^ (l + s)) < TOP, s, (~l + np.uint64(1)) & (BOTTOM - np.uint64(1)))  # too small to go on: give up what lies over the next word
+        move(at, l >> np.uint64(48))
+        low[at], size[at] = l, s = l << WORD, s << WORD
+        at = at[((l ^ (l + s)) < TOP) | (s < BOTTOM)]
 
 
-def encode_blocks(blocks: list[np.ndarray], bits: int) -> list[bytes]:
+def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """The coded ids of each block; blocks must be ordered from long to short."""
-    model, out = _Model(len(blocks)), [bytearray() for _ in blocks]
-    low, high = np.zeros(len(blocks), np.int64), np.full(len(blocks), 0xFFFFFFFF, np.int64)
+    if not blocks:
+        return []
     sizes = np.array([len(b) for b in blocks])
     ids = np.zeros((int(sizes.max(initial=0)), len(blocks)), np.int64)
     for i, b in enumerate(blocks):
         ids[:len(b), i] = b
-    for t in range(len(ids)):
-        n = int((sizes > t).sum())
-        now, node = ids[t, :n], np.ones(n, np.int64)
-        lo, hi = low[:n], high[:n]
-        model.start(n)
-        for shift in range(bits - 1, -1, -1):
-            bit = (now >> shift) & 1
-            middle = _split(lo, hi, model.predict(node))
-            hi[:] = np.where(bit == 1, middle, hi)
-            lo[:] = np.where(bit == 1, lo, middle + 1)
-            model.learn(bit)
-            node = node * 2 + bit
-            while len(done := np.flatnonzero((lo ^ hi) < 1 << 24)):
-                for i, byte in zip(done.tolist(), (hi[done] >> 24).tolist()):
-                    out[i].append(byte)
-                lo[done] = (lo[done] << 8) & 0xFFFFFFFF
-                hi[done] = ((hi[done] << 8) & 0xFFFFFFFF) | 255
-        model.end(now)
-    return [bytes(o) + int(x).to_bytes(4, "big") for o, x in zip(out, high)]
-
-
-def decode_blocks(coded: list[bytes], sizes: list[int], bits: int) -> list[np.ndarray]:
+    model, low, size = _Model(len(blocks)), np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
+    out, filled = np.zeros((len(blocks), 2 * len(ids) + 8), ">u2"), np.zeros(len(blocks), np.int64)
+
+    def move(at, words):
+        out[at, filled[at]] = words
+        filled[at] += 1
+
+    starts = [0, *(c for c in COUNTED_AT if c < len(ids)), len(ids)]
+    for start, end in zip(starts, starts[1:]):
+        running = int((sizes > start).sum()) if start else len(blocks)
+        if start:
+            model.count(ids[:start, :running])
+        found = model.find(ids[start:end, :running])
+        for t in range(start, end):
+            n = int(np.searchsorted(-sizes, -t))
+            now, counted = ids[t, :n], found[t - start, :n]
+            known = counted >> 32 == now
+            model.predict(n)
+            by_two, by_one = now == model.id_two, now == model.id_one
+            begin = np.where(known, model.end_one + model.unit * (counted >> 16 & 0xFFFF), model.end_counted + model.unit_new * now)
+            width = np.where(known, model.unit * (counted & 0xFFFF), model.unit_new)
+            begin = np.where(by_two, 0, np.where(by_one, model.end_two, begin))
+            width = np.where(by_two, model.end_two, np.where(by_one, model.size_one, width))
+            part = size[:n] >> np.uint64(PARTS_BITS)
+            low[:n] += part * begin.astype(np.uint64)
+            size[:n] = part * width.astype(np.uint64)
+            _shift(low[:n], size[:n], move)
+            model.learn(now, by_two, by_one, known)
+    for shift in (48, 32, 16, 0):
+        move(np.arange(len(blocks)), (low >> np.uint64(shift)) & np.uint64(0xFFFF))
+    return [o[:f].tobytes() for o, f in zip(out, filled)]
+
+
+def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     """The ids that ``encode_blocks`` coded; ``sizes`` must be ordered from large to small."""
+    if not coded:
+        return []
     count, model = np.array(sizes, np.int64), _Model(len(coded))
-    width = max(map(len, coded), default=0) + 8
-    data = np.zeros((len(coded), width), np.int64)
+    data = np.zeros((len(coded), max(map(len, coded), default=0) // 2 + 4), np.uint64)
     for i, c in enumerate(coded):
-        data[i, :len(c)] = np.frombuffer(c, np.uint8)
-    low, high = np.zeros(len(coded), np.int64), np.full(len(coded), 0xFFFFFFFF, np.int64)
-    value, at = data[:, :4] @ (1 << np.array([24, 16, 8, 0])), np.full(len(coded), 4)
+        data[i, :len(c) // 2] = np.frombuffer(c, ">u2")
+    low, size = np.zeros(len(coded), np.uint64), np.full(len(coded), 2**64 - 1, np.uint64)
+    value, read = np.zeros(len(coded), np.uint64), np.zeros(len(coded), np.int64)
+
+    def move(at, _):
+        value[at] = (value[at] << WORD) | data[at, read[at]]
+        read[at] += 1
+
+    for _ in range(4):
+        move(np.arange(len(coded)), None)
     ids = np.zeros((int(count.max(initial=0)), len(coded)), np.int64)
     for t in range(len(ids)):
-        n = int((count > t).sum())
-        node, lo, hi = np.ones(n, np.int64), low[:n], high[:n]
-        model.start(n)
-        for _ in range(bits):
-            middle = _split(lo, hi, model.predict(node))
-            bit = (value[:n] <= middle).astype(np.int64)
-            hi[:] = np.where(bit == 1, middle, hi)
-            lo[:] = np.where(bit == 1, lo, middle + 1)
-            model.learn(bit)
-            node = node * 2 + bit
-            while len(done := np.flatnonzero((lo ^ hi) < 1 << 24)):
-                lo[done] = (lo[done] << 8) & 0xFFFFFFFF
-                hi[done] = ((hi[done] << 8) & 0xFFFFFFFF) | 255
-                value[done] = ((value[done] << 8) & 0xFFFFFFFF) | data[done, at[done]]
-                at[done] += 1
-        ids[t, :n] = node - (1 << bits)
-        model.end(ids[t, :n])
+        n = int(np.searchsorted(-count, -t))
+        if t in COUNTED_AT:
+            model.count(ids[:t, :n])
+        model.predict(n)
+        part = size[:n] >> np.uint64(PARTS_BITS)
+        at = np.minimum((value[:n] - low[:n]) // part, np.uint64((1 << PARTS_BITS) - 1)).astype(np.int64)
+        by_two, by_one, known = at < model.end_two, at < model.end_one, at < model.end_counted
+        # quotients of such numbers are exact in floating point; those of shares that don't apply are not used
+        place = np.minimum(np.maximum((at - model.end_one) / model.unit, 0).astype(np.int64), model.total - 1)
+        new = np.minimum(np.maximum((at - model.end_counted) / model.unit_new, 0).astype(np.int64), MOST_IDS - 1)
+        counted = model.counted[model.row[:n] + place]
+        now = np.where(known, counted >> 32, new)
+        begin = np.where(known, model.end_one + model.unit * (counted >> 16 & 0xFFFF), model.end_counted + model.unit_new * new)
+        width = np.where(known, model.unit * (counted & 0xFFFF), model.unit_new)
+        now = np.where(by_two, model.id_two, np.where(by_one, model.id_one, now))
+        begin = np.where(by_two, 0, np.where(by_one, model.end_two, begin))
+        width = np.where(by_two, model.end_two, np.where(by_one, model.size_one, width))
+        low[:n] += part * begin.astype(np.uint64)
+        size[:n] = part * width.astype(np.uint64)
+        _shift(low[:n], size[:n], move)
+        ids[t, :n] = now
+        # the coder takes the first prediction that holds, and learns from all that do
+        model.learn(now, by_two, now == model.id_one, known)
     return [ids[:s, i].astype("<u4") for i, s in enumerate(sizes)]
 
 
-def _side_by_side(blocks: list, size, code) -> list:
-    """Apply ``code`` to groups of blocks ordered from long to short; results in the given order."""
+def _long_first(blocks: list, size, code) -> list:
+    """Apply ``code`` to ``blocks`` ordered from long to short; results in the given order."""
     order, out = sorted(range(len(blocks)), key=lambda i: -size(blocks[i])), [None] * len(blocks)
-    for i in range(0, len(order), SIDE_BY_SIDE):
-        part = order[i:i + SIDE_BY_SIDE]
-        for j, result in zip(part, code([blocks[j] for j in part])):
-            out[j] = result
+    for j, result in zip(order, code([blocks[j] for j in order])):
+        out[j] = result
     return out
 
 
-def write(tokens: DataFrame, target: str, vocabulary: int) -> None:
-    """Write ``tokens`` (``doc_id``, ``ids`` as little-endian unsigned 32-bit integers below ``vocabulary``) to the new folder ``target``."""
-    bits = max(1, (vocabulary - 1).bit_length())
+def write(tokens: DataFrame, target: str) -> None:
+    """Write ``tokens`` to the new folder ``target``, in the order of its rows.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 2048):
-                part = batch.slice(i, 2048)
-                docs = [np.frombuffer(x, "<u4") for x in part.column("ids").to_pylist()]
-                ids = np.concatenate(docs)
-                blocks = [ids[a:a + BLOCK_IDS] for a in range(0, len(ids), BLOCK_IDS)]
-                coded = _side_by_side(blocks, len, lambda group: encode_blocks(group, bits))
-                head = {"bits": bits, "docs": part.column("doc_id").to_pylist(), "sizes": [len(d) for d in docs],
-                        "blocks": [[len(b), len(c), zlib.crc32(b.tobytes())] for b, c in zip(blocks, coded)]}
-                yield pa.RecordBatch.from_pydict({"value": pa.array([json.dumps(head).encode() + b"\n" + b"".join(coded)], pa.binary())})
+    It has ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers below
+    65,536; a larger one fails. Documents without ids are kept.
+    """
+    def record(part: pa.RecordBatch) -> pa.RecordBatch:
+        docs = [np.frombuffer(x, "<u4") for x in part.column("ids").to_pylist()]
+        ids = np.concatenate(docs)
+        if ids.max(initial=0) >= MOST_IDS:
+            raise ValueError(f"token ids must be below {MOST_IDS}")
+        blocks = [ids[a:a + BLOCK_IDS] for a in range(0, len(ids), BLOCK_IDS)]
+        coded = _long_first(blocks, len, encode_blocks)
+        head = {"docs": part.column("doc_id").to_pylist(), "sizes": [len(d) for d in docs],
+                "blocks": [[len(b), len(c), zlib.crc32(b.tobytes())] for b, c in zip(blocks, coded)]}
+        return pa.RecordBatch.from_pydict({"value": pa.array([json.dumps(head).encode() + b"\n" + b"".join(coded)], pa.binary())})
 
-    (tokens.select("doc_id", "ids").orderBy("doc_id", "ids").mapInArrow(run, "value binary")
-     .select(F.col("value").cast("string").alias("value")).write.text(target))
+    coded = map_slices(tokens.select("doc_id", "ids"), record, "value binary", text="ids", slice_bytes=4 * RECORD_IDS)
+    coded.select(F.col("value").cast("string").alias("value")).write.text(target)
 
 
 def _records(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,11 +238,11 @@ def _records(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
             at += length
         at += 1  # the writer ends every record with a line feed
         blocks = [(c, n) for c, (n, _, _) in zip(coded, head["blocks"])]
-        found = _side_by_side(blocks, lambda b: b[1], lambda group: decode_blocks([c for c, _ in group], [n for _, n in group], head["bits"]))
+        found = _long_first(blocks, lambda b: b[1], lambda group: decode_blocks([c for c, _ in group], [n for _, n in group]))
         for ids, (_, _, crc) in zip(found, head["blocks"]):
             if zlib.crc32(ids.tobytes()) != crc:
                 raise ValueError("a block of token ids differs from its checksum")
-        yield from zip(head["docs"], np.split(np.concatenate(found), np.cumsum(head["sizes"])[:-1]))
+        yield from zip(head["docs"], np.split(np.concatenate([*found, np.empty(0, "<u4")]), np.cumsum(head["sizes"])[:-1]))
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

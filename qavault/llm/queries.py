@@ -104,7 +104,8 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None
     """Write the token ids of all documents to compressed files, read these back and describe each document's ids."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     target = new_run_dir(spark, "token-ids")
-    idfile.write(tokens.with_ids(_table(spark, folder, "documents"), path, end_id=0), target, vocabulary=1 << 16)
+    docs = _table(spark, folder, "documents").orderBy("doc_id", "text")  # before the texts become ids: a sort reads its input twice
+    idfile.write(tokens.with_ids(docs, path, end_id=0), target)
     found = Scratch(spark, "token-ids").write(idfile.read(spark, target).select(
         "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))  # one row per file

@@ -45,14 +45,24 @@ def test_remembered_words_give_the_library_ids(tokenizers_dir, name):
     with open(path, encoding="utf-8") as f:
         tool = tokens.Encoder(f.read())
     library, rng = Tokenizer.from_file(path), random.Random(5)
-    for _ in range(2000):
-        text = "".join(rng.choice("aB 's'T're\n\téÜß½ⅧΣİ日 .,!?-_0x<|endoftext|>́") for _ in range(rng.randint(0, 40)))
-        assert tool.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice("aB 's'T're\n\téÜß½ⅧΣİ日 .,!?-_0x<|endoftext|>́~") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in tool.encode(texts)] == want
+    if name.startswith("byte"):
+        assert [x.tolist() for x in bpe.tokenizer(tool.library.to_str()).encode(texts)] == want
+
+
+def test_coded_blocks_round_trip():
+    rng = np.random.default_rng(4)
+    blocks = [rng.integers(0, 65536, 4096), rng.integers(0, 9, 2100), np.zeros(600, int), np.full(513, 65535), np.arange(40) % 3, np.array([65535])]
+    coded = idfile.encode_blocks(blocks)
+    assert all(np.array_equal(a, b) for a, b in zip(blocks, idfile.decode_blocks(coded, [len(b) for b in blocks])))
+    assert len(coded[1]) < 2100 * 2 / 3 and idfile.encode_blocks([]) == idfile.decode_blocks([], []) == []
 
 
 def test_id_files_round_trip(spark, docs, tokenizers_dir, tmp_path):
-    ids = tokens.with_ids(docs.limit(40), os.path.join(tokenizers_dir, "byte_bpe_50k.json"), 0)
-    idfile.write(ids, str(tmp_path / "ids"), 1 << 16)
+    ids = tokens.with_ids(docs.limit(40).orderBy("doc_id", "text"), os.path.join(tokenizers_dir, "byte_bpe_50k.json"), 0)
+    idfile.write(ids, str(tmp_path / "ids"))
     found = idfile.read(spark, str(tmp_path / "ids")).orderBy("file", "place").collect()
     assert [(r.doc_id, bytes(r.ids)) for r in found] == sorted((r.doc_id, bytes(r.ids)) for r in ids.collect())
 
