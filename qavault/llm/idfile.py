@@ -27,7 +27,7 @@ from qavault.llm.columns import map_slices
 
 BLOCK_IDS = 4096
 # Ids that a record holds, about: its blocks are coded side by side.
-RECORD_IDS = 4 << 20
+RECORD_IDS = 2 << 20
 # Ids are below this.
 MOST_IDS = 1 << 16
 SLOT_BITS = 12
