@@ -26,6 +26,7 @@ from qavault.operators.quality import (
     staging_violations,
 )
 from qavault.plans import analytics as A
+from qavault.plans import community
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
 from qavault.plans.model import BUCKET_COLUMNS, build_vault, lazy_vault_tables
@@ -178,6 +179,16 @@ def hub_hash_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return R.hub_hash_overlap(lazy_vault(spark, folder))
 
 
+def vote_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Up, down, favourite and bounty votes per type of post."""
+    return community.vote_type_summary(read_table(spark, folder, "posts"), read_table(spark, folder, "votes"))
+
+
+def badge_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every badge holder with a rank and counts by class."""
+    return community.badge_leaderboard(read_table(spark, folder, "badges"), read_table(spark, folder, "users"))
+
+
 # ---- loads and links -------------------------------------------------------
 
 def _load(spark: SparkSession, folder: str, entity: str, links=(), load_date=LOAD_TIME,
@@ -296,13 +307,20 @@ def row_count_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_check(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
     """Key, foreign-key and not-null violation counts of the vault built from ``folder``.
 
-    The tables are written to a fresh, unpublished version and checked there,
-    so the expensive build runs once.
+    The tables are written to a fresh version and checked there, so the
+    expensive build runs once. Any violation fails the job and removes the
+    version; without one it is published.
     """
     store = new_vault_store(spark)
     tables = build_vault(read_sources(spark, folder), load_date, hot_share=HOT_SHARE)
-    _, paths = store.write_version(tables)
-    return constraint_violations(store.read_paths(paths))
+    version, paths = store.write_version(tables)
+    try:
+        found = require_no_violations(constraint_violations(store.read_paths(paths)))
+    except Exception:
+        store.abandon(version)
+        raise
+    store.publish(version, paths)
+    return found
 
 
 def link_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,8 +426,11 @@ COMMENT_TYPES = {"Id": T.LongType(), "PostId": T.LongType(), "Score": T.LongType
                  "CreationDate": T.TimestampNTZType()}
 
 
-def csv_roundtrip(spark: SparkSession, folder: str, files: int = 4) -> DataFrame:
-    """Write the comments export as headered CSV files and read it back by header name."""
+def csv_roundtrip(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
+    """Write the comments export as headered CSV files and read it back by header name.
+
+    A task reads a whole file, so by default there are as many files as the export has partitions.
+    """
     path = new_run_dir(spark, "csv") + "/comments"
     write_csv(read_table(spark, folder, "comments"), path, COMMENT_CSV_COLUMNS, files)
     back = read_csv(spark, path, COMMENT_TYPES)

@@ -107,7 +107,9 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None
     Every field is read as text first; a whole field equal to one of
     ``na_tokens`` becomes null, then the columns named in ``types`` are cast
     (by header name, whatever the column order). ``multiLine`` makes each file
-    one split, so parallelism comes from the number of files.
+    one split, so parallelism comes from the number of files. All files of
+    ``path`` need the same header; one with other columns or another order
+    fails the read.
     """
     raw = (spark.read
            .option("header", True)
@@ -115,6 +117,7 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None
            .option("quote", '"')
            .option("escape", '"')
            .option("inferSchema", False)
+           .option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST")

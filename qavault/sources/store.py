@@ -161,6 +161,7 @@ class VaultStore:
 
         Up to ``parallel`` tables are written at once as concurrent Spark jobs,
         so small tables do not leave the cluster idle while large ones run.
+        If one fails, nothing of the version is left.
         """
         from concurrent.futures import ThreadPoolExecutor
 
@@ -181,9 +182,13 @@ class VaultStore:
              .option("path", paths[name]).saveAsTable(table))
             self._bucketed[paths[name]] = table
 
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            for f in [pool.submit(write, n) for n in tables]:
-                f.result()
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                for f in [pool.submit(write, n) for n in tables]:
+                    f.result()
+        except Exception:
+            self.abandon(version)
+            raise
         self._schemas.update({paths[n]: tables[n].schema for n in tables})
         return version, paths
 
@@ -203,17 +208,19 @@ class VaultStore:
         """Make ``paths`` current, keeping the other current tables as they are.
 
         With ``append`` each path becomes a further part of its table instead
-        of replacing it.
+        of replacing it. What other stores on the same root have published
+        meanwhile stays; two publishes must not run at the same moment.
         """
-        state = self.current()
+        state = self.current(refresh=True)
+        commit = new_id()  # later than any commit made since the version was begun
         for name, path in paths.items():
             state[name] = (state.get(name, []) + [path]) if append else [path]
         for name in drop:
             state.pop(name, None)
-        rows = ([(version, n, p) for n, ps in sorted(state.items()) for p in ps]
-                or [(version, None, None)])
+        rows = ([(commit, n, p) for n, ps in sorted(state.items()) for p in ps]
+                or [(commit, None, None)])
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
+         .write.mode("errorifexists").json(f"{self.root}/_commits/{commit}"))
         self._state = dict(state)
         self.register()
 
