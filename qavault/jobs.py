@@ -29,6 +29,7 @@ from qavault.plans import analytics as A
 from qavault.plans import community
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
+from qavault.plans import trends
 from qavault.plans.model import BUCKET_COLUMNS, build_vault, lazy_vault_tables
 from qavault.plans.refresh import (
     HOT_SHARE,
@@ -189,6 +190,26 @@ def badge_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return community.badge_leaderboard(read_table(spark, folder, "badges"), read_table(spark, folder, "users"))
 
 
+def post_activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly posts, comments and votes per tag with running totals."""
+    return trends.post_activity_timeline(*[read_table(spark, folder, t) for t in ("posts", "comments", "votes")])
+
+
+def tag_answer_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered and accepted questions per tag and the median time to a first answer."""
+    return trends.tag_answer_times(read_table(spark, folder, "posts"))
+
+
+def tag_experts(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The users per tag whose answers earned the highest total score."""
+    return trends.tag_experts(read_table(spark, folder, "posts"), read_table(spark, folder, "users"), limit)
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the users who joined in a month that post or comment in each month after."""
+    return trends.user_retention_cohorts(*[read_table(spark, folder, t) for t in ("users", "posts", "comments")])
+
+
 # ---- loads and links -------------------------------------------------------
 
 def _load(spark: SparkSession, folder: str, entity: str, links=(), load_date=LOAD_TIME,

@@ -7,6 +7,7 @@ import pytest
 from conftest import duck, rows_equal
 from qavault import jobs
 from qavault.plans import analytics_sql as Q
+from qavault.plans import trends_sql as TR
 
 CASES = {
     "most_popular_tags": Q.MOST_POPULAR_TAGS,
@@ -30,6 +31,10 @@ CASES = {
     "activity_distribution": Q.ACTIVITY_DISTRIBUTION,
     "post_count_box_stats": Q.POST_COUNT_BOX_STATS,
     "hub_hash_overlap_audit": Q.HUB_HASH_OVERLAP_AUDIT,
+    "post_activity_timeline": TR.POST_ACTIVITY_TIMELINE,
+    "tag_answer_times": TR.TAG_ANSWER_TIMES,
+    "tag_experts": TR.TAG_EXPERTS,
+    "user_retention_cohorts": TR.USER_RETENTION_COHORTS,
 }
 
 
