@@ -94,7 +94,7 @@ class Scratch:
     def write(self, df: DataFrame) -> DataFrame:
         self._n += 1
         path = f"{self.root}/step-{self._n:05d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         out = self.spark.read.parquet(path)
         out._scratch_path = path
         return out
