@@ -25,15 +25,24 @@ from pyspark.sql import functions as F
 from qavault.llm.columns import map_slices, words
 from qavault.sources.store import Scratch
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 # Keys that a task adds up at once, about.
-PART_KEYS = 4_000_000
+PART_KEYS = 2_000_000
 # Shares of the failure arc to choose from, for states by the size of their count.
 SHARES = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.999])
 SIZES = 48
 END = 0  # the local number of the token that ends a text
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones and so on: small numbers then compress to little."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def _gather(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a run of documents: their tokens as local numbers, and the hash of each word."""
     number, texts = {b"": END}, []
@@ -46,7 +55,7 @@ def _gather(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "chunk": [int.from_bytes(os.urandom(7))], "ids": [batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()],
         "learn": [np.array(batch.column("learn").to_pylist(), bool).tobytes()], "sizes": [sizes.tobytes()],
-        "tokens": [np.concatenate(texts).tobytes()], "words": [hashes.tobytes()]})
+        "tokens": [pack(np.concatenate(texts))], "words": [hashes.tobytes()]})
 
 
 class Chunk:
@@ -55,7 +64,7 @@ class Chunk:
     def __init__(self, row: dict):
         self.row = row
         self.ids, self.sizes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
-        tokens, hashes = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64)
+        tokens, hashes = unpack(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64)
         self.learn = np.repeat(np.frombuffer(row["learn"], bool), self.sizes)
         before = np.concatenate([[END], tokens[:-1]])  # every text starts where the last one ended
         with np.errstate(over="ignore"):
@@ -69,27 +78,28 @@ class Chunk:
         self.keys = (hashes[order], pair_keys)
 
     def questions(self, parts: int):
-        """``(size, part, keys, counts)``: what each part is asked, with the counts of this chunk."""
+        """``(size, part, keys, counts)``: what each part is asked, with the counts of this chunk; keys as steps from one to the next."""
         for size, keys, at in ((1, self.keys[0], self.word), (2, self.keys[1], self.pair)):
             counts = np.bincount(at[self.learn], minlength=len(keys)).astype(np.uint32)
             cuts = np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
             for part, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
-                yield size, part, k.tobytes(), c.tobytes()
+                if len(k):
+                    yield size, part, pack(np.diff(k, prepend=np.uint64(0))), pack(c)
 
     def answered(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token the corpus counts of the state it is read in, of itself and of the pair."""
         answers = sorted(self.row["answers"], key=lambda a: (a["size"], a["part"]))
-        of = [np.concatenate([np.frombuffer(a["counts"], np.int64) for a in answers if a["size"] == s]) for s in (1, 2)]
+        of = [np.concatenate([unpack(a["counts"], np.int64) for a in answers if a["size"] == s]) for s in (1, 2)]
         return of[0][self.before], of[0][self.word], of[1][self.pair]
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Add up one part's counts over all chunks and answer each chunk in the order it asked."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+    keys = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
     every = np.concatenate(keys)
     distinct, at = np.unique(every, return_inverse=True)
-    totals = np.bincount(at, np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")]), len(distinct)).astype(np.int64)
-    answers = [a.tobytes() for a in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])]
+    totals = np.bincount(at, np.concatenate([unpack(c.as_py(), np.uint32) for c in table.column("counts")]), len(distinct)).astype(np.int64)
+    answers = [pack(a) for a in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])]
     n = len(table)
     return pa.table({"chunk": table.column("chunk"), "size": table.column("size"), "part": table.column("part"),
                      "counts": pa.array(answers, pa.binary()), "total": pa.array([int(totals.sum())] * n), "known": pa.array([int((totals > 0).sum())] * n)})
@@ -134,6 +144,8 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     total, known = answers.where("size = 1").groupBy("part").agg(F.max("total").alias("t"), F.max("known").alias("k")).agg(
         F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("k"), F.lit(0))).first()
     ready = scratch.write(chunks.join(answers.groupBy("chunk").agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers")), "chunk"))
+    scratch.release(chunks)
+    scratch.release(answers)
     everything = total + 0.5 * (known + 1)
 
     def weigh(chunk: Chunk) -> pa.RecordBatch:
