@@ -30,9 +30,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near-copies, once."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near-copies: that with the smallest ``doc_id``, or one without an id if none has any.
+
+    Texts that are no near-copies all stay, also where they share a ``doc_id``.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
+    kept = simhash.near_duplicates(docs).groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc").alias("_doc"))
+    return (docs.withColumn("_doc", simhash.row_key()).join(kept, "_doc", "left_semi")
+            .dropDuplicates(["_doc"]).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.llm.columns import map_slices, words
@@ -56,13 +56,18 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
+def row_key() -> Column:
+    """A number for a row's ``doc_id`` and ``text`` that is never null, so that it tells rows without an id apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``, which has ``doc_id`` and ``text``."""
+    """``(doc_id, doc, fp)`` for every row of ``docs``, which has ``doc_id`` and ``text``; ``doc`` is its ``row_key``."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         fps = [fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps, pa.int64())], names=["doc_id", "fp"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc"), pa.array(fps, pa.int64())], names=["doc_id", "doc", "fp"])
 
-    return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "doc_id bigint, fp bigint")
+    return map_slices(docs.select(F.col("doc_id").cast("bigint"), row_key().alias("doc"), "text"), run, "doc_id bigint, doc bigint, fp bigint")
 
 
 def close_pairs(fps: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -83,11 +88,13 @@ def close_pairs(fps: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``(doc_id, fp, component_id)``: the group of near-copies that each document belongs to.
+    """``(doc_id, doc, fp, component, component_id)``: the group of near-copies that each document belongs to.
 
     Fingerprints at ``max_bits`` or fewer differing bits are linked, and a
     group is everything reachable by links; ``component_id`` is its smallest
-    ``doc_id``. There is one row per input row: rows that repeat a ``doc_id``
+    ``doc_id``. That is null for a group without ids, and groups can share it
+    where rows with different texts share an id; ``component`` is never null
+    and belongs to one group. There is one row per input row: rows that repeat a ``doc_id``
     share its number, null and blank texts have fingerprint 0, and an empty
     table gives an empty result. Other columns of ``docs`` are ignored.
     """
@@ -98,4 +105,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     members = scratch.write(distinct.join(groups.withColumnRenamed("vertex", "fp"), "fp"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("_n"))
     named = scratch.write(join_counted(members.withColumnRenamed("_n", "copies"), smallest, "component", members.count()))
-    return join_counted(rows, named.select("fp", "component_id", F.col("copies").alias("_n")), "fp", rows.count())
+    return join_counted(rows, named.select("fp", "component", "component_id", F.col("copies").alias("_n")), "fp", rows.count())
