@@ -31,9 +31,11 @@ from qavault.llm.columns import map_slices
 
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*_~|/\\-#%&"
-# A part of a word is toxic evidence when this many and this share of toxic documents have it,
-# beside as many different neighbours, and this many times as often as clean ones.
-MIN_PLACES, MIN_SHARE, MIN_RATIO = 4, 0.03, 15.0
+# A part of a word is toxic evidence when this many toxic documents have it, beside as many
+# different neighbours, and this many times as often as clean ones.
+MIN_PLACES, MIN_RATIO = 4, 15.0
+# Clean documents learnt from for each toxic one at most: the more there are, the fewer rare words look toxic by chance.
+CLEAN_PER_TOXIC = 4
 PASSES, STEP, SHRINK = 3, 0.5, 1e-3
 REMEMBERED = 150_000
 SCHEMA = "doc_id bigint, score double, spans array<struct<start:int,end:int,chance:double>>"
@@ -99,8 +101,7 @@ class ToxicSpans:
                 for p in {p for here in row for p in here}:
                     clean[p] += 1
         ratio = (sum(toxic) + 1) / (len(toxic) - sum(toxic) + 1)
-        least = max(MIN_PLACES, MIN_SHARE * sum(toxic))
-        bad = {p for p, n in found.items() if min(n, len(places[p])) >= max(least, MIN_RATIO * ratio * (clean[p] + 0.5))}
+        bad = {p for p, n in found.items() if min(n, len(places[p])) >= max(MIN_PLACES, MIN_RATIO * ratio * (clean[p] + 0.5))}
         return [[int(label and any(p in bad for p in here)) for here in row] for row, label in zip(words, toxic)]
 
     def _learn(self, words, labels) -> None:
@@ -177,18 +178,19 @@ class ToxicSpans:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 800, max_chars: int = 8_000) -> ToxicSpans:
-    """Learn from ``labels`` (``doc_id``, ``toxic``) on at most ``max_documents`` toxic and as many clean documents.
+    """Learn from ``labels`` (``doc_id``, ``toxic``) on at most ``max_documents`` toxic and four times as many clean documents.
 
     The sample is chosen by a hash of the id; texts of over ``max_chars`` are
     not learnt from. Null labels are ignored. Without labels of both kinds every document gets the
     score of the kind there is, or one half.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
-    chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents) for t in (0, 1)]
-    # at most 2 * max_documents ids
+    chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents * (1 if t else CLEAN_PER_TOXIC))
+              for t in (0, 1)]
+    # at most (1 + CLEAN_PER_TOXIC) * max_documents ids
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= max_chars)
             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
-            .distinct().limit(2 * max_documents).toPandas())
+            .distinct().limit((1 + CLEAN_PER_TOXIC) * max_documents).toPandas())
     rows = rows.sort_values(["text", "toxic"])
     rows = rows.iloc[unlike(rows["text"].tolist())]
     counts = {int(t): n for t, n in known.groupBy("toxic").count().collect()}

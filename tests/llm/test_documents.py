@@ -134,3 +134,13 @@ def test_toxic_words_are_found_and_clean_texts_left(spark):
     for r in toxicity.score(table, toxicity.fit(table, labels)).collect():
         assert (r.score >= 0.7) == (r.doc_id % 4 == 0 and r.doc_id >= 100)
         assert len(r.spans) == (2 if r.score >= 0.7 else 0)
+
+
+def test_rare_toxic_words_are_learnt():
+    # made-up documents; "zorgle" stands for a common insult and "quimble" for one in 7 of 300 toxic documents
+    texts = [t for _, t in prose(1000, 8)]
+    toxic = [int(i < 300) for i in range(1000)]
+    model = toxicity.ToxicSpans([t + (" quimble" if i < 7 else " zorgle" if i < 300 else "") for i, t in enumerate(texts)], toxic)
+    score = lambda t: model.score(model.chances([model.odds(w) for w in t.split()]))
+    for _, t in prose(20, 9):
+        assert score(t + " quimble") >= 0.7 > score(t)
