@@ -144,3 +144,38 @@ def test_rare_toxic_words_are_learnt():
     score = lambda t: model.score(model.chances([model.odds(w) for w in t.split()]))
     for _, t in prose(20, 9):
         assert score(t + " quimble") >= 0.7 > score(t)
+
+
+def test_packing_brings_documents_of_a_subject_together(spark, tokenizers_dir, monkeypatch):
+    # made-up documents of 16 subjects, each with words of its own, in about as many shards
+    rng = random.Random(6)
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        known = sorted(w for w in Tokenizer.from_str(f.read()).get_vocab() if w.isascii() and w.isalpha() and len(w) > 5)
+    subjects = [rng.sample(known, 60) for _ in range(16)]
+    rows = [(i, " ".join(rng.choices(subjects[i % 16], k=30) + rng.choices(known[:50], k=10))) for i in range(960)]
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 3000)
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS), os.path.join(tokenizers_dir, "word_bpe_49k.json"), window=256).collect()
+    held = collections.defaultdict(list)
+    for r in pieces:
+        held[r.sequence_id].append(r.doc_id % 16)
+    same = sum(max(collections.Counter(x).values()) for x in held.values())
+    assert len({n >> 32 for n in held}) > 8 and same > 0.8 * len(pieces)
+    assert sum(r.length for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
+
+
+def test_packing_splits_a_large_group_of_copies(spark, tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
+    rows = [(1000 + i, "the same words in every text") for i in range(600)] + prose(20)
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS), os.path.join(tokenizers_dir, "word_bpe_49k.json"), window=64).collect()
+    held = collections.Counter()
+    for r in pieces:
+        held[r.sequence_id >> 32] += r.length
+    assert max(held.values()) < 1500 and len({r.doc_id for r in pieces}) == 620
+
+
+def test_packing_scores_all_terms_of_a_document():
+    # document 0 shares one rare term with each of 1 to 12, and twenty less rare ones with 13
+    common = list(range(100, 120))
+    docs = [[*range(12), *common], *([i, *range(200 + 20 * i, 220 + 20 * i)] for i in range(12)), common + [50], *([c, 900 + c] for c in common)]
+    placed = [d for d, *_ in packing.pack_shard([np.array(d, np.uint32) for d in docs], 50)]
+    assert placed[:2] == [0, 13]
