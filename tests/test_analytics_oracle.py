@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_equal
+from duck_oracle import duck, rows_equal
 from qavault import jobs
 from qavault.plans import analytics_sql as Q
 from qavault.plans import trends_sql as TR

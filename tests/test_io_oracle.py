@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from conftest import duck, rows_equal
+from duck_oracle import duck, rows_equal
 from qavault import jobs
 from qavault.sources import reference_sql as S
 from qavault.streaming import reference_sql as ST

@@ -11,7 +11,7 @@ from qavault import jobs
 from qavault.plans import analytics_sql as Q
 from qavault.sources.raw import read_sources
 from qavault.streaming import loads as ST
-from conftest import duck, rows_equal
+from duck_oracle import duck, rows_equal
 
 
 def _split(df, folder, parts, seed):
