@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, idfile, linededup, lm, neardup_vectors, packing, simhash, tokens, toxicity, vafile, warc
+from qavault.llm import bpe, hostrules, idfile, linededup, lm, neardup_vectors, packing, simhash, tokens, toxicity, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -113,3 +113,8 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")
     return (found.withColumn("within", within).join(before, "file")
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))
+
+
+def documents_by_host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts and whether it is kept, judged with the other documents of its source."""
+    return hostrules.judge(_table(spark, folder, "documents"), "source")
