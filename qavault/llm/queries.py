@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qavault.llm import bpe, hostrules, idfile, linededup, lm, neardup_vectors, packing, simhash, tokens, toxicity, vafile, warc
+from qavault.llm import bpe, hostrules, idfile, kmeans, linededup, lm, neardup_vectors, packing, simhash, tokens, toxicity, turntrie, vafile, warc
 from qavault.operators.joins import join_counted
 from qavault.sources.store import Scratch, new_run_dir
 
@@ -57,11 +57,14 @@ def converted_pages(archives: DataFrame) -> DataFrame:
             .unionByName(found.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("bigint")).select(*columns)))
 
 
+def _in_steps(vector: Column) -> Column:
+    """The components times 256 as whole numbers; null where one is null or not finite."""
+    return F.transform(vector.cast("array<double>"), lambda x: F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(x * 256)))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, over components times 256."""
-    v = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(
-        x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(x * 256)))
-    vectors = _table(spark, folder, "embeddings").select("vec_id", v.alias("v"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", _in_steps(F.col("embedding")).alias("v"))
     return vafile.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -118,3 +121,20 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None
 def documents_by_host_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule counts and whether it is kept, judged with the other documents of its source."""
     return hostrules.judge(_table(spark, folder, "documents"), "source")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters after five rounds, over components times 256."""
+    vectors = _table(spark, folder, "embeddings").where(F.size("embedding") == 64).select("vec_id", _in_steps(F.col("embedding")).alias("v"))
+    whole = vectors.where(~F.exists("v", lambda x: x.isNull()))
+    return kmeans.cluster(whole, F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256), k=40, rounds=5, dimensions=64)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, each branched off the first one of its hundred after up to five turns."""
+    scratch = Scratch(spark, "conversations")
+    turns = scratch.write(turntrie.numbered_turns(_table(spark, folder, "conversations")))
+    everyone = scratch.write(turns.select("conv_id").distinct())
+    conv = F.col("conv_id")
+    branched = turntrie.branched(turns, everyone, conv - conv % 100, (F.crc32(conv.cast("string")) % 6).cast("int"), most=5)
+    return turntrie.trie(scratch.write(branched), everyone)
