@@ -21,6 +21,7 @@ from qavault.operators import staging as S
 from qavault.operators.quality import (
     constraint_violations,
     link_load_report,
+    profile,
     require_no_violations,
     require_values,
     staging_violations,
@@ -30,7 +31,7 @@ from qavault.plans import community
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
 from qavault.plans import trends
-from qavault.plans.model import BUCKET_COLUMNS, build_vault, lazy_vault_tables
+from qavault.plans.model import BUCKET_COLUMNS, MODEL_TABLES, build_vault, lazy_vault_tables
 from qavault.plans.refresh import (
     HOT_SHARE,
     full_refresh,
@@ -44,7 +45,7 @@ from qavault.plans.refresh import (
 )
 from qavault.sources import jdbc as JD
 from qavault.sources.jdbc import DERBY_DRIVER, derby_memory_url, write_table
-from qavault.sources.raw import read_csv, read_sources, read_table, write_csv
+from qavault.sources.raw import read_csv, read_csv_exports, read_sources, read_table, write_csv
 from qavault.sources.sql import register_sha256, run_sql
 from qavault.sources.store import Scratch, VaultStore, new_run_dir, new_vault_store
 from qavault.streaming import loads as ST
@@ -295,10 +296,9 @@ def link_user_comment(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole vault -----------------------------------------------------------
 
-def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended: bool = False,
-                    catalog: bool = False) -> VaultStore:
+def refreshed_store(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended: bool = False) -> VaultStore:
     """A new store holding a freshly published vault of ``folder``'s exports."""
-    store = new_vault_store(spark, catalog=catalog)
+    store = new_vault_store(spark)
     full_refresh(store, read_sources(spark, folder), load_date, extended=extended)
     return store
 
@@ -328,19 +328,18 @@ def row_count_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_check(spark: SparkSession, folder: str, load_date=LOAD_TIME) -> DataFrame:
     """Key, foreign-key and not-null violation counts of the vault built from ``folder``.
 
-    The tables are written to a fresh version and checked there, so the
-    expensive build runs once. Any violation fails the job and removes the
-    version; without one it is published.
+    The tables are written first and checked there, so the expensive build runs
+    once. Any violation fails the job and removes them; without one they are
+    published.
     """
     store = new_vault_store(spark)
-    tables = build_vault(read_sources(spark, folder), load_date, hot_share=HOT_SHARE)
-    version, paths = store.write_version(tables)
+    load, counts = store.write(build_vault(read_sources(spark, folder), load_date, hot_share=HOT_SHARE))
     try:
-        found = require_no_violations(constraint_violations(store.read_paths(paths)))
+        found = require_no_violations(constraint_violations(store.written(load, counts)))
     except Exception:
-        store.abandon(version)
+        store.abandon(load, counts)
         raise
-    store.publish(version, paths)
+    store.publish(load, counts)
     return found
 
 
@@ -361,17 +360,23 @@ def staging_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_verify_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which model tables exist after a full refresh (all of them)."""
-    return schema_verify(refreshed_store(spark, folder, catalog=True))
+    return schema_verify(refreshed_store(spark, folder))
 
 
-def materialize_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the twelve analytics and store them as reports.
+def materialize_reports_job(spark: SparkSession, folder: str, database: str = "community_reports") -> DataFrame:
+    """Compute the twelve analytics and store them as the tables of ``database``, in place of earlier ones.
 
     Posts and comments count as loaded when they were created: with one load
     time for all rows no comment would have a delay to report.
     """
-    reports = new_vault_store(spark, "reports", catalog=True)
-    return materialize_reports(lazy_vault(spark, folder, creation_times()), reports)
+    return materialize_reports(lazy_vault(spark, folder, creation_times()), VaultStore(spark, database))
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, database: str, load_date=LOAD_TIME) -> DataFrame:
+    """Replace the vault in ``database`` from a folder of CSV exports, then open it anew and profile its columns."""
+    full_refresh(VaultStore(spark, database), read_csv_exports(spark, folder), load_date)
+    vault = VaultStore(spark, database)
+    return profile({name: vault.read(name) for name in MODEL_TABLES})
 
 
 # ---- post-link graph -------------------------------------------------------
@@ -450,10 +455,13 @@ COMMENT_TYPES = {"Id": T.LongType(), "PostId": T.LongType(), "Score": T.LongType
 def csv_roundtrip(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
     """Write the comments export as headered CSV files and read it back by header name.
 
-    A task reads a whole file, so by default there are as many files as the export has partitions.
+    A task reads a whole file, so by default there are as many files as the export has partitions, but two at least.
     """
     path = new_run_dir(spark, "csv") + "/comments"
-    write_csv(read_table(spark, folder, "comments"), path, COMMENT_CSV_COLUMNS, files)
+    comments = read_table(spark, folder, "comments")
+    if files is None and comments.rdd.getNumPartitions() < 2:
+        files = 2
+    write_csv(comments, path, COMMENT_CSV_COLUMNS, files)
     back = read_csv(spark, path, COMMENT_TYPES)
     return back.select("Id", "PostId", "Score", "Text", "CreationDate", "UserDisplayName", "UserId")
 

@@ -1,7 +1,6 @@
 """Integrity checks and audits of raw exports and vault tables.
 
-Every check returns a small DataFrame of counts, built as one union of
-aggregations so Spark runs it as a single job. Parquet enforces neither keys
+Every check returns a small DataFrame of counts. Parquet enforces neither keys
 nor NOT NULL, so these checks run before a vault is published.
 """
 
@@ -11,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qavault.functions.columns import is_malformed_timestamp, strip_ws
 from qavault.operators import staging as S
@@ -39,6 +39,29 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                    for name, df in tables.items()])
 
 
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How well the text and number columns of ``tables`` are filled; one pass over each table.
+
+    ``(table_name, column_name, row_count, filled_count, lowest, highest)``:
+    ``filled_count`` leaves out null, '', '0' and 0; ``lowest`` and
+    ``highest`` are of a number's values or a text's lengths in code points.
+    """
+    parts = []
+    for name, df in tables.items():
+        values = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, (T.LongType, T.StringType))}
+        measures = [F.count(F.lit(1)).alias("_rows")]
+        for i, (c, kind) in enumerate(values.items()):
+            text = isinstance(kind, T.StringType)
+            size = F.length(c).cast("bigint") if text else F.col(c)
+            filled = ~F.col(c).isin("", "0") if text else F.col(c) != 0
+            measures += [F.count_if(filled).alias(f"_f{i}"), F.min(size).alias(f"_l{i}"), F.max(size).alias(f"_h{i}")]
+        if values:
+            stacked = ", ".join(f"'{c}', _rows, _f{i}, _l{i}, _h{i}" for i, c in enumerate(values))
+            parts.append(df.agg(*measures).selectExpr(
+                f"'{name}' AS table_name", f"stack({len(values)}, {stacked}) AS (column_name, row_count, filled_count, lowest, highest)"))
+    return _union(parts)
+
+
 def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Number of rows whose key is shared with another row (``violations``).
 
@@ -90,36 +113,83 @@ def _foreign_key_sql(name: str, foreign_keys, tables: Mapping[str, DataFrame]) -
             f"FROM {sums[0]} CROSS JOIN {sums[1]} CROSS JOIN {overlap}")
 
 
-def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
-                          with_counts: bool = False) -> DataFrame:
+def _suspects(tables: Mapping[str, DataFrame], rules) -> list[str]:
+    """The tables that break a rule, or might: in doubt a table is named.
+
+    Every row offers its own key and the keys it refers to. All of them meet in
+    one aggregation by key, combined before the shuffle, so a key that a tenth
+    of all votes refer to is one row per task.
+    """
+    names = list(tables)
+    offered = []
+    for i, name in enumerate(names):
+        r: TableRules = rules(name)
+        keys = [(names.index(hub), c, "reference") for c, hub in r.foreign_keys]
+        if r.primary_key and len(r.primary_key) > 1:  # versions of a key, which must differ in their time
+            keys = [(keys[0][0] if keys else -1 - i, r.primary_key[0], "version")]
+        elif r.primary_key:
+            keys.insert(0, (i, r.primary_key[0], "own"))
+        at = F.col(r.primary_key[1]) if r.primary_key and len(r.primary_key) > 1 else F.lit(None).cast("timestamp_ntz")
+        nulls = any_null(tables[name], r.nullable)
+        rows = [F.struct(F.lit(of).alias("of"), F.col(c).alias("key"), F.lit(role).alias("role"), at.alias("at"),
+                         F.lit(1 << i).cast("bigint").alias("bit"), (nulls if j == 0 else F.lit(False)).alias("nulls")) for j, (of, c, role) in enumerate(keys)]
+        df = tables[name]
+        offered.append(df.select(rows[0].alias("r")).select("r.*") if len(rows) == 1 else df.select(F.inline(F.array(*rows))))
+
+    def bits(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+
+    role = F.col("role")
+    per_key = _union(offered).groupBy("of", "key").agg(
+        F.count_if(role == "own").alias("own"), bits(role == "own").alias("owner"),
+        F.count_if(role == "version").alias("versions"), bits(role == "version").alias("versioned"),
+        F.min("at").alias("first"), F.max("at").alias("last"), bits(role != "own").alias("users"), bits(F.col("nulls")).alias("nulls"))
+    clash = (F.col("versions") > 2) | ((F.col("versions") == 2) & F.col("first").eqNullSafe(F.col("last")))
+    found = per_key.select(
+        F.when(F.col("own") > 1, F.col("owner")).otherwise(0)
+        .bitwiseOR(F.when(clash, F.col("versioned")).otherwise(0))
+        .bitwiseOR(F.when((F.col("own") == 0) & (F.col("of") >= 0), F.col("users")).otherwise(0))
+        .bitwiseOR(F.col("nulls")).alias("bits")).agg(F.bit_or("bits")).first()[0] or 0
+    return [n for i, n in enumerate(names) if found >> i & 1]
+
+
+def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules) -> DataFrame:
     """``(table_name, rule, violations)`` for primary keys, foreign keys and NOT NULL.
 
     ``primary_key`` counts rows sharing their key with another row (absent for
     a table without a key), ``foreign_key`` counts rows whose hub key has no
-    hub row, ``not_null`` counts rows with a null in any column. The key and
-    null counts of a table come from one aggregation by key (partial, so a
-    hot key costs one row per task before the shuffle). All checks form one
-    SQL statement, analysed and run as a single job. ``with_counts`` adds a
-    ``row_count`` row per table from the same aggregation.
+    hub row, ``not_null`` counts rows with a null in any column. One
+    aggregation by key finds the tables that can hold violations; only these
+    are counted in detail.
     """
     spark = next(iter(tables.values())).sparkSession
+    counts = {}
+    for name in tables:
+        r = rules(name)
+        counts |= {(name, rule): 0 for rule, applies in
+                   (("primary_key", r.primary_key), ("foreign_key", r.foreign_keys), ("not_null", True)) if applies}
+    suspects = _suspects(tables, rules)
+    if suspects:
+        counts |= {(v.table_name, v.rule): v.violations for v in _counted_violations(tables, suspects, rules).collect()}
+    return spark.createDataFrame([(*k, n) for k, n in counts.items()], "table_name string, rule string, violations bigint")
+
+
+def _counted_violations(tables: Mapping[str, DataFrame], names: Sequence[str], rules) -> DataFrame:
+    """The violations of the named tables, row by row."""
+    spark = next(iter(tables.values())).sparkSession
     parts = []
-    for name, df in tables.items():
+    for name in names:
         r: TableRules = rules(name)
-        nulls = _null_sql(df, r.nullable)
+        nulls = _null_sql(tables[name], r.nullable)
         if r.primary_key:
             keys = ", ".join(f"`{k}`" for k in r.primary_key)
-            rows = ", 'row_count', nr" if with_counts else ""
             parts.append(
-                f"SELECT '{name}' AS table_name, stack({3 if with_counts else 2}, 'primary_key', pk, "
-                f"'not_null', nn{rows}) AS (rule, violations) "
+                f"SELECT '{name}' AS table_name, stack(2, 'primary_key', pk, 'not_null', nn) AS (rule, violations) "
                 f"FROM (SELECT CAST(coalesce(sum(CASE WHEN _n > 1 THEN _n END), 0) AS BIGINT) AS pk, "
-                f"CAST(coalesce(sum(_nulls), 0) AS BIGINT) AS nn, CAST(coalesce(sum(_n), 0) AS BIGINT) AS nr "
+                f"CAST(coalesce(sum(_nulls), 0) AS BIGINT) AS nn "
                 f"FROM (SELECT count(*) AS _n, count_if({nulls}) AS _nulls FROM {{{name}}} GROUP BY {keys}))")
         else:
-            rows = ", 'row_count', CAST(count(*) AS BIGINT)" if with_counts else ""
-            parts.append(f"SELECT '{name}' AS table_name, stack({2 if with_counts else 1}, 'not_null', "
-                         f"CAST(count_if({nulls}) AS BIGINT){rows}) AS (rule, violations) FROM {{{name}}}")
+            parts.append(f"SELECT '{name}' AS table_name, 'not_null' AS rule, CAST(count_if({nulls}) AS BIGINT) AS violations FROM {{{name}}}")
         if r.foreign_keys:
             parts.append(_foreign_key_sql(name, r.foreign_keys, tables))
     return spark.sql("\nUNION ALL\n".join(parts), **dict(tables))
@@ -128,7 +198,7 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules=table_rules,
 def require_no_violations(violations: DataFrame) -> DataFrame:
     """Raise ``IntegrityError`` when any count is non-zero; return the rows otherwise."""
     rows = violations.collect()
-    bad = [r for r in rows if r.violations and r.rule != "row_count"]
+    bad = [r for r in rows if r.violations]
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in bad)
         raise IntegrityError(f"integrity violations: {detail}")

@@ -203,14 +203,16 @@ def build_link(df: DataFrame, spec: LinkSpec, parents: Mapping[str, DataFrame],
             rows = rows.groupBy("_a", "_b").agg(F.min("_lt").alias("_lt"))
         else:
             rows = rows.select("_a", "_b").distinct()
-    lt = F.col("_lt") if callable(load_date) else load_time_column(load_date, rows)
+    return link_rows(rows, spec, load_date)
+
+
+def link_rows(pairs: DataFrame, spec: LinkSpec, load_date: LoadTime) -> DataFrame:
+    """Link rows for pairs of existing ids ``_a`` and ``_b``; a per-row load time comes as ``_lt``."""
+    lt = F.col("_lt") if callable(load_date) else load_time_column(load_date, pairs)
     a, b = spec.ends
-    cols = []
-    if spec.own_key:
-        cols.append(composite_hash_key("_a", "_b").alias(spec.key_column))
-    cols += [hash_key("_a").alias(a.column), hash_key("_b").alias(b.column),
-             lt.alias("load_date"), F.lit(spec.source_name).alias("source")]
-    return rows.select(*cols)
+    own = [composite_hash_key("_a", "_b").alias(spec.key_column)] if spec.own_key else []
+    return pairs.select(*own, hash_key("_a").alias(a.column), hash_key("_b").alias(b.column),
+                        lt.alias("load_date"), F.lit(spec.source_name).alias("source"))
 
 
 def empty_link(df: DataFrame, spec: LinkSpec) -> DataFrame:

@@ -1,24 +1,29 @@
-"""Incremental loads into a published vault and point-in-time satellite reads.
-
-A later export of an entity is merged into the vault instead of replacing
-it: hub keys are inserted once, with the load time of their first export,
-and a satellite gains a new version ``(hash key, load time)`` only where the
-cleaned attributes differ from the key's latest version. Only the new rows
-are written, as new parts of the two tables, and published in one commit
-after the whole tables pass their key checks; replaying an export therefore
-adds nothing, and a run stopped before its commit leaves the vault as it was.
+"""Loads that bring a published vault up to date, and point-in-time satellite reads.
+
+A later export is merged into the vault instead of replacing it. Hub and link
+keys are inserted once, with the time of the load that first brought them, and a
+satellite gains a version ``(hash key, load time)`` only where the cleaned
+attributes differ from the key's latest. Only new rows are written; they are
+checked and then published together. Replaying an export therefore adds nothing, and a
+run stopped before it publishes leaves the vault as it was.
+
+A row can name a parent that no export has brought yet, such as a comment whose
+post is still to come. Its two ids wait in a table beside the link, and the load
+that brings the parent makes the link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from qavault.operators.quality import constraint_violations, require_no_violations
-from qavault.operators.vault import LoadTime, build_hub, build_satellite, load_time_column
-from qavault.plans.model import HUBS, SATELLITES, table_rules
+from qavault.operators import staging as S
+from qavault.operators.vault import LoadTime, build_hub, build_satellite, link_candidates, link_rows, load_time_column
+from qavault.plans.model import ENTITY_SOURCE, HUBS, LINKS, MODEL_TABLES, SATELLITES, stage_sources, table_columns
+from qavault.plans.refresh import check_written
 from qavault.sources.store import VaultStore
 
 
@@ -31,34 +36,102 @@ def latest_versions(sat: DataFrame, key: str) -> DataFrame:
     return sat.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("load_date")).alias("_latest"))
 
 
-def incremental_load(store: VaultStore, export: DataFrame, load_date: LoadTime, entity: str = "user") -> dict:
-    """Merge one export of ``entity`` into the published vault; return the new row counts."""
+def _entity_news(store: VaultStore, export: DataFrame, load_date: LoadTime, entity: str) -> dict[str, DataFrame]:
+    """The hub keys and satellite versions that ``export`` adds to the vault."""
     hub_spec, sat_spec = HUBS[entity], SATELLITES[entity]
-    hub_t, sat_t = hub_spec.table, sat_spec.table
     hk = hub_spec.hash_column
-    staged_hub = build_hub(export, hub_spec, load_date)
-    staged_sat = build_satellite(export, sat_spec, load_date)
-    current = store.read_all()
-    new_hub = (staged_hub.join(current[hub_t].select(hk), hk, "left_anti")
-               if hub_t in current else staged_hub)
-    if sat_t in current:
-        attrs = [a.name for a in sat_spec.attributes]
-        latest = latest_versions(current[sat_t], hk)
-        changed = (staged_sat.join(latest, hk, "left")
-                   .where(F.col("_latest").isNull() | ~F.struct(*attrs).eqNullSafe(F.col("_latest")))
-                   .select(*staged_sat.columns))
-    else:
-        changed = staged_sat
-    version, paths = store.write_version({hub_t: new_hub, sat_t: changed})
-    written = store.read_paths(paths)
+    hub = build_hub(export, hub_spec, load_date).join(store.read(hub_spec.table).select(hk), hk, "left_anti")
+    sat = build_satellite(export, sat_spec, load_date)
+    latest = latest_versions(store.read(sat_spec.table), hk)
+    changed = (sat.join(latest, hk, "left")
+               .where(F.col("_latest").isNull() | ~F.struct(*[a.name for a in sat_spec.attributes]).eqNullSafe(F.col("_latest")))
+               .select(*sat.columns))
+    return {hub_spec.table: hub, sat_spec.table: changed}
+
+
+def _merge(store: VaultStore, load: str, counts: Mapping[str, int], waiting: Iterable[str] = ()) -> dict[str, int]:
+    """Check a load's rows and publish them beside the present ones; the lists of ``waiting`` replace theirs."""
+    names = [n for n in counts if n not in waiting]
+    check_written(store, load, names, beside=True)
+    store.publish(load, waiting, beside=[n for n in names if counts[n]])
+    return {n: counts[n] for n in names}
+
+
+def _create_missing(store: VaultStore, names: Iterable[str]) -> None:
+    for name in names:
+        store.create(name, T.StructType([T.StructField(c.name, c.data_type) for c in table_columns(name)]))
+
+
+def incremental_load(store: VaultStore, export: DataFrame, load_date: LoadTime, entity: str = "user") -> dict[str, int]:
+    """Merge one export of ``entity`` into the vault, without its links; return the rows added per table."""
+    _create_missing(store, (HUBS[entity].table, SATELLITES[entity].table))
+    return _merge(store, *store.write(_entity_news(store, export, load_date, entity)))
+
+
+def delta_load(store: VaultStore, exports: Mapping[str, DataFrame], load_date: LoadTime) -> dict[str, int]:
+    """Merge exports of any of the seven tables into the vault; return the rows added per table.
+
+    An export may hold all rows or only new and changed ones. A vault without
+    tables is filled from nothing. A null or repeated id, except in
+    ``post_links``, fails the load and leaves the vault as it was.
+    """
+    _create_missing(store, MODEL_TABLES)
+    src = stage_sources(exports)
+    entities = [e for e, source in ENTITY_SOURCE.items() if source in exports]
+    news: dict[str, DataFrame] = {}
+    for e in entities:
+        news |= _entity_news(store, src[ENTITY_SOURCE[e]], load_date, e)
+    load, counts = store.write(news)
+    written = store.written(load, news)
+
+    def known(entity: str) -> DataFrame:
+        hub = HUBS[entity]
+        ids = store.read(hub.table).select(hub.business_key)
+        return ids.unionByName(written[hub.table].select(hub.business_key)) if hub.table in written else ids
+
+    links: dict[str, DataFrame] = {}
+    lists = store.table_names()
+    for source, spec in LINKS.values():
+        if spec.name == "post_tag":
+            continue
+        pairs = link_candidates(src[source], spec).select("_a", "_b") if source in exports else None
+        wait = f"waiting_{spec.name}"
+        if wait in lists:
+            earlier = store.read(wait)
+            pairs = earlier if pairs is None else pairs.unionByName(earlier)
+        if pairs is None:
+            continue
+        for name, end in zip(("_a", "_b"), spec.ends):
+            pairs = S.drop_missing_keys(pairs, name, end.zero_is_missing)
+        pairs = pairs.distinct().withColumn("_known", F.lit(True))
+        for name, end in zip(("_a", "_b"), spec.ends):
+            if end.check:  # the other end is the row's own id
+                found = known(end.hub).toDF(name).withColumn("_found", F.lit(True))
+                pairs = (pairs.join(found, name, "left")
+                         .withColumn("_known", F.col("_known") & F.col("_found").isNotNull()).drop("_found"))
+        made = link_rows(pairs.where("_known").select("_a", "_b"), spec, load_date)
+        keys = [spec.key_column] if spec.own_key else [end.column for end in spec.ends]
+        links[spec.table] = made.join(store.read(spec.table).select(*keys), keys, "left_anti").select(*made.columns)
+        links[wait] = pairs.where("NOT _known").select("_a", "_b")
     try:
-        whole = {t: (written[t].unionByName(current[t]) if t in current else written[t]) for t in (hub_t, sat_t)}
-        require_no_violations(constraint_violations(whole, table_rules))
+        counts |= store.write(links, load)[1]
     except Exception:
-        store.abandon(version)
+        store.abandon(load, news)
         raise
-    store.publish(version, paths, append=True)
-    return {t: written[t].count() for t in (hub_t, sat_t)}
+    return _merge(store, load, counts, waiting=[n for n in links if n.startswith("waiting_")])
+
+
+def rows_per_load(store: VaultStore, times: Mapping[str, LoadTime], names: Iterable[str] = MODEL_TABLES) -> DataFrame:
+    """One row per table with the number of its rows loaded at each of ``times``, in columns of their names."""
+    parts = []
+    for name in names:
+        df = store.read(name)
+        parts.append(df.agg(*[F.count_if(F.col("load_date") == load_time_column(at, df)).cast("bigint").alias(c) for c, at in times.items()])
+                     .select(F.lit(name).alias("table_name"), *times))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def as_of(store: VaultStore, times: Sequence, entity: str = "user",

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qavault.functions.columns import composite_hash_key, hash_key, strip_and_cap
 from qavault.operators import staging as S
@@ -206,6 +207,39 @@ def table_rules(name: str) -> TableRules:
     return TableRules((link.key_column,) if link.own_key else None, fks)
 
 
+@dataclass(frozen=True)
+class Column:
+    """A column of a vault table, with its type in Spark and in PostgreSQL."""
+
+    name: str
+    data_type: T.DataType
+    postgres_type: str
+    primary_key: bool = False
+    nullable: bool = False
+
+
+def table_columns(name: str, extended: bool = False) -> list[Column]:
+    """The columns of a model table, in order."""
+    keys = table_rules(name).primary_key or ()
+
+    def column(column_name: str, data_type: T.DataType, cap: int | None = None, nullable: bool = False) -> Column:
+        kind = {"binary": "bytea", "bigint": "bigint", "timestamp_ntz": "timestamp"}.get(
+            data_type.simpleString(), f"varchar({cap})" if cap else "text")
+        return Column(column_name, data_type, kind, column_name in keys, nullable)
+
+    loaded = [column("load_date", T.TimestampNTZType()), column("source", T.StringType(), 255)]
+    if name.startswith("hub_"):
+        hub = HUBS[name[4:]]
+        return [column(hub.hash_column, T.BinaryType()), column(hub.business_key, T.LongType()), *loaded]
+    if name.startswith("sat_"):
+        spec = SATELLITES[name[4:]]
+        attributes = spec.attributes + ((EVENT_TIME[spec.entity],) if extended and spec.entity in EVENT_TIME else ())
+        return [column(spec.hash_column, T.BinaryType()), loaded[0], *[column(a.name, a.dtype, a.cap, True) for a in attributes]]
+    link = all_links()[name[5:]][1]
+    hashes = ([link.key_column] if link.own_key else []) + [end.column for end in link.ends]
+    return [*[column(c, T.BinaryType()) for c in hashes], *loaded]
+
+
 def all_links() -> dict[str, tuple[str, LinkSpec]]:
     return {**LINKS, "user_comment": USER_COMMENT}
 

@@ -1,9 +1,9 @@
 """Loading the vault: full refresh, single-entity loads, truncation and reports.
 
-A load builds its tables lazily (``qavault.plans.model``), writes them into a
-new version of a ``VaultStore``, checks keys, foreign keys and NOT NULL on the
-written files, and only then publishes the version. A failed check raises and
-removes the unpublished version, so the previous vault stays readable and
+A load builds its tables lazily (``qavault.plans.model``), writes them to a
+``VaultStore``, checks keys, foreign keys and NOT NULL on the
+written files, and only then publishes them. A failed check raises and
+removes the unpublished rows, so the previous vault stays readable and
 unchanged. Because every table is a pure function of the input and the load
 time, rerunning a load, or restarting one that was stopped, yields the same
 vault.
@@ -19,6 +19,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qavault.operators.quality import (
     IntegrityError,
@@ -30,9 +31,11 @@ from qavault.plans import analytics as A
 from qavault.plans.model import (
     EXTENDED_TABLES,
     MODEL_TABLES,
+    TableRules,
     WithEmptyDefaults,
     build_vault,
     dependants,
+    table_columns,
     table_rules,
 )
 from qavault.sources.store import VaultStore
@@ -42,48 +45,54 @@ from qavault.sources.store import VaultStore
 HOT_SHARE = 0.01
 
 
-def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], drop: Iterable[str] = (),
-                  counts: dict | None = None) -> dict[str, DataFrame]:
-    """Write ``tables`` as a new version, check them, publish; return them as read back.
+def check_written(store: VaultStore, load: str, names: Iterable[str], beside: bool = False) -> None:
+    """Fail, and remove the load, if its rows break a key, foreign key or NOT NULL rule.
 
-    Foreign keys are checked against the written hubs of this version or,
-    for hubs it does not contain, against the currently published ones.
-    When ``counts`` is given it receives the row count of every written
-    table, taken from the same job as the checks.
+    Hubs that the load doesn't bring are those published now. With ``beside``
+    the load adds to the published tables: its hubs are then checked together
+    with their present rows, and other tables by their new rows alone.
     """
-    version, paths = store.write_version(tables)
+    written = store.written(load, names)
     try:
-        written = store.read_paths(paths)
-        everything = {n: df for n, df in store.read_all().items() if n not in written}
-        everything.update(written)
+        present = set(store.table_names())
+        needed = {hub for n in written for _, hub in table_rules(n).foreign_keys if hub in present}
+        checked = dict(written)
+        for hub in needed | {n for n in written if n.startswith("hub_")}:
+            if hub not in written:
+                checked[hub] = store.read(hub)
+            elif beside:
+                checked[hub] = written[hub].unionByName(store.read(hub))
 
         def rules(name):
             r = table_rules(name)
-            return type(r)(r.primary_key, tuple((c, h) for c, h in r.foreign_keys if h in everything), r.nullable)
-
-        checked = {n: everything[n] for n in written}
-        for n in written:
-            for _, hub in rules(n).foreign_keys:
-                checked.setdefault(hub, everything[hub])
-        violations = (constraint_violations(checked, rules, with_counts=True)
-                      .where(F.col("table_name").isin(list(written))))
-        rows = require_no_violations(violations).collect()
-        if counts is not None:
-            counts.update({r.table_name: r.violations for r in rows if r.rule == "row_count"})
+            return TableRules(r.primary_key, tuple((c, h) for c, h in r.foreign_keys if h in checked), r.nullable)
+
+        require_no_violations(constraint_violations(checked, rules))
     except Exception:
-        store.abandon(version)
+        store.abandon(load, written)
         raise
-    store.publish(version, paths, drop=drop)
-    return written
+
+
+def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], counts: dict | None = None) -> dict[str, DataFrame]:
+    """Write ``tables``, check them, publish them in place of the present ones; return them as read back.
+
+    When ``counts`` is given it receives the row count of every table, taken while it was written.
+    """
+    load, written = store.write(tables)
+    check_written(store, load, tables)
+    store.publish(load, tables)
+    if counts is not None:
+        counts.update(written)
+    return store.written(load, tables)
 
 
 def full_refresh(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
                  extended: bool = False, hot_share: float | None = HOT_SHARE) -> DataFrame:
     """Replace the whole vault from the seven raw exports; return row counts.
 
-    Hubs, satellites and links are written together as one version, checked,
-    and published in one commit; the returned ``(table_name, row_count)``
-    rows are counted from the published tables.
+    Hubs, satellites and links are written as one load, checked, and
+    published together; the returned ``(table_name, row_count)`` rows were
+    counted as the tables were written.
     """
     tables = build_vault(sources, load_date, extended=extended, hot_share=hot_share)
     counts: dict[str, int] = {}
@@ -92,22 +101,46 @@ def full_refresh(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
     return store.spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
 
 
-def create_schema(store: VaultStore, extended: bool = False, load_date="1970-01-01 00:00:00") -> DataFrame:
-    """Publish every model table empty, with its schema; returns the row counts (all 0)."""
-    spark = store.spark
-    tables = build_vault(WithEmptyDefaults({}, spark), load_date, extended=extended)
-    version, paths = store.write_version({n: df.where(F.lit(False)) for n, df in tables.items()})
-    store.publish(version, paths)
-    return row_count_audit(store, EXTENDED_TABLES if extended else MODEL_TABLES)
+def create_schema(store: VaultStore, extended: bool = False) -> DataFrame:
+    """Drop and recreate every model table, empty; describe their columns.
+
+    Tables outside the model stay as they are. One row per column:
+    ``(table_name, column_name, data_type, postgres_type, primary_key,
+    nullable, row_count)``, where ``postgres_type`` is the column's type in a
+    PostgreSQL copy of the vault.
+    """
+    names = EXTENDED_TABLES if extended else MODEL_TABLES
+    store.drop(names)
+    rows = []
+    for name in names:
+        columns = table_columns(name, extended)
+        store.create(name, T.StructType([T.StructField(c.name, c.data_type) for c in columns]))
+        rows += [(name, c.name, c.data_type.simpleString(), c.postgres_type, c.primary_key, c.nullable) for c in columns]
+    described = store.spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, postgres_type string, primary_key boolean, nullable boolean")
+    return described.join(F.broadcast(row_count_audit(store, names)), "table_name")  # one row per table
+
+
+def postgres_schema(extended: bool = False) -> list[str]:
+    """The statements that create the vault's tables, with their keys, in PostgreSQL; hubs come first."""
+    statements = []
+    for name in EXTENDED_TABLES if extended else MODEL_TABLES:
+        columns, rules = table_columns(name, extended), table_rules(name)
+        lines = [f"{c.name} {c.postgres_type}" + ("" if c.nullable else " NOT NULL") for c in columns]
+        if rules.primary_key:
+            lines.append(f"PRIMARY KEY ({', '.join(rules.primary_key)})")
+        lines += [f"FOREIGN KEY ({c}) REFERENCES {hub}" for c, hub in rules.foreign_keys]
+        statements.append(f"CREATE TABLE {name} (\n    " + ",\n    ".join(lines) + "\n)")
+    return statements
 
 
 def row_count_audit(store: VaultStore, names: Iterable[str] = MODEL_TABLES) -> DataFrame:
     """``(table_name, row_count)`` of every named table; a missing one fails."""
-    current = store.read_all()
-    missing = [n for n in names if n not in current]
+    names, present = list(names), store.table_names()
+    missing = [n for n in names if n not in present]
     if missing:
         raise IntegrityError(f"missing vault tables: {', '.join(missing)}")
-    return row_counts({n: current[n] for n in names})
+    return row_counts({n: store.read(n) for n in names})
 
 
 def load_entity(store: VaultStore, sources: Mapping[str, DataFrame], load_date, entity: str,
@@ -135,21 +168,16 @@ def hub_with_satellite(tables: Mapping[str, DataFrame], entity: str) -> DataFram
 def truncate(store: VaultStore, names: Iterable[str] | None = None) -> DataFrame:
     """Empty the named tables (default: every model table) and their dependants.
 
-    Tables that are not published are skipped. Each truncated table keeps its
-    schema; the empty versions are published in one commit. Returns
-    ``(table_name, row_count)`` for every model table that exists afterwards.
+    Tables that don't exist are skipped. All are emptied at once and keep
+    their schemas. Returns ``(table_name, row_count)`` for every model table
+    that exists afterwards.
     """
-    current = store.read_all()
     targets = set(names if names is not None else EXTENDED_TABLES)
-    closure = set(targets)
     for t in list(targets):
-        closure |= dependants(t)
-    empties = {t: df.where(F.lit(False)) for t, df in current.items() if t in closure}
-    if empties:
-        version, paths = store.write_version(empties)
-        store.publish(version, paths)
-    present = [t for t in EXTENDED_TABLES if t in store.read_all()]
-    return row_count_audit(store, present)
+        targets |= dependants(t)
+    present = store.table_names()
+    store.empty([t for t in present if t in targets])
+    return row_count_audit(store, [t for t in EXTENDED_TABLES if t in present])
 
 
 def schema_verify(store: VaultStore, expected: Iterable[str] = MODEL_TABLES) -> DataFrame:
@@ -183,14 +211,14 @@ REPORTS = {
 def materialize_reports(vault: Mapping[str, DataFrame], reports: VaultStore) -> DataFrame:
     """Compute the twelve named analytics and store each as a report table.
 
-    All reports are written as one new version of ``reports`` and published
-    together, replacing earlier reports. A failing report fails the job.
-    Returns ``(report, row_count)`` counted from the written tables.
+    All reports are published together, in place of earlier ones in the same
+    database. A failing report fails the job and leaves the earlier reports.
+    Returns ``(report, row_count)``.
     """
     tables = {name: fn(vault) for name, fn in REPORTS.items()}
-    version, paths = reports.write_version(tables)
-    reports.publish(version, paths)
-    return row_counts({n: reports.read(n) for n in REPORTS}).withColumnRenamed("table_name", "report")
+    load, counts = reports.write(tables)
+    reports.publish(load, tables)
+    return reports.spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
 
 
 def _report_counts_sql() -> str:

@@ -9,8 +9,9 @@ two columns.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,28 +101,50 @@ def write_csv(df: DataFrame, path: str, columns: Iterable[str] | None = None,
      .csv(path))
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by their header. Only the start of each file is read."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+              .where("length > 0").select("path"))  # a list of names, not of contents
+    files = sorted(r.path for r in listed.collect())
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = pool.map(lambda f: tuple(_csv_reader(spark).csv(f).columns), files)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        found.setdefault(header, []).append(file)
+    return found
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (spark.read
+            .option("header", True)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("inferSchema", False)
+            .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST"))
+
+
 def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None = None,
              na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
     """Read headered CSV with quoted multi-line fields, binding columns by name.
 
-    Every field is read as text first; a whole field equal to one of
-    ``na_tokens`` becomes null, then the columns named in ``types`` are cast
-    (by header name, whatever the column order). ``multiLine`` makes each file
-    one split, so parallelism comes from the number of files. All files of
-    ``path`` need the same header; one with other columns or another order
-    fails the read.
+    ``path`` is a file or a folder. Every file is read by its own header, so
+    columns may stand in another order in each; one that a file lacks is null
+    there. Every field is read as text first; a whole field equal to one of
+    ``na_tokens`` becomes null, then the columns named in ``types`` are cast.
+    ``multiLine`` makes each file one split, so parallelism comes from the
+    number of files.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("multiLine", True)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("inferSchema", False)
-           .option("enforceSchema", False)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "FAILFAST")
-           .csv(path))
+    groups = csv_headers(spark, path)
+    if not groups:
+        raise ValueError(f"no CSV file with a header in {path}")
+    raw = None
+    for files in groups.values():
+        part = _csv_reader(spark).csv(files)
+        raw = part if raw is None else raw.unionByName(part, allowMissingColumns=True)
     tokens = list(na_tokens)
     types = types or {}
     lowered = {k.lower(): v for k, v in types.items()}
@@ -135,3 +158,8 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None
             value = value.cast(dtype)
         cols.append(value.alias(c))
     return raw.select(*cols)
+
+
+def read_csv_exports(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """The named exports of ``folder``, each ``{table}.csv``, a file or a folder of files."""
+    return {n: read_csv(spark, table_path(folder, n, "csv")) for n in names}

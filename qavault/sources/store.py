@@ -1,21 +1,14 @@
-"""Versioned, all-or-nothing storage for vault tables.
-
-Parquet has no transactions and a failed ``overwrite`` destroys the old data,
-so the store never overwrites. Every load writes its tables into a new
-version directory; only after the tables are written and checked is a commit
-record added that maps table names to their directories. Readers always
-follow the latest commit record, so they see either the previous vault or the
-new one, never a mix. A failed or interrupted load leaves only an
-unreferenced directory behind, which the failing run removes itself.
-
-Commit records are small JSON files written through Spark's output committer,
-so they appear atomically on any Hadoop-compatible file system. Version ids
-sort by time. A table may consist of several directories (parts): an append
-or an incremental load writes only its new rows as a new part and publishes
-a commit that lists the old parts plus the new one, so no data is rewritten.
-
-Published tables are also registered as external tables in a Spark catalog
-database, so SQL users can query them by name.
+"""Vault tables in a database of Spark's catalog, published together.
+
+The rows of a table lie in a Parquet table named after it with ``_rows`` at the
+end, partitioned by the load that brought them. Readers use the view with the
+table's own name, which shows the loads that the view ``published`` lists for it.
+A load inserts its partitions into as many tables as it likes; replacing
+``published`` then shows them all at once. A load that fails or is stopped stays
+unlisted, so readers go on seeing what they saw before.
+
+One job at a time may publish to a database. A vault is found again by the name of
+its database, in any session that shares the catalog.
 """
 
 from __future__ import annotations
@@ -25,17 +18,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-])
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder this cluster uses for job output: ``spark.checkpoint.dir``.
@@ -70,7 +58,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a directory this run created (an unpublished version)."""
+    """Delete a directory that this run created."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -106,218 +94,131 @@ class Scratch:
 
 
 class VaultStore:
-    """Tables of one vault under ``root``, with a catalog database mirroring them.
+    """The tables of one vault, found by the name of their catalog database.
 
-    With ``buckets`` (which needs ``database``) tables named in
-    ``bucket_by`` are written bucketed and sorted on that column, as catalog
-    tables of the database; joins and aggregations on the column between
-    tables with the same bucket count then need no shuffle.
+    With ``buckets`` new tables named in ``bucket_by`` are bucketed and sorted
+    on that column; joins and aggregations on the column between tables with
+    the same bucket count then need no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+    def __init__(self, spark: SparkSession, database: str,
                  buckets: int | None = None, bucket_by: Mapping[str, str] | None = None):
-        if buckets and not database:
-            raise ValueError("bucketed tables need a catalog database")
         self.spark = spark
-        self.root = root.rstrip("/")
         self.database = database
         self.buckets = buckets
         self.bucket_by = dict(bucket_by or {})
-        self._bucketed: dict[str, str] = {}
-        self._state: dict[str, list[str]] | None = None
-        self._registered: dict[str, list[str]] = {}
-        self._schemas: dict[str, T.StructType] = {}
-
-    # ---- versions --------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
-        fs, p = _fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(p):
-            return None
-        return (self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
-
-    def current(self, refresh: bool = False) -> dict[str, list[str]]:
-        """Table name to its part directories, as the latest commit record states.
-
-        The state is read once and then kept up to date by this store's own
-        publishes; ``refresh=True`` re-reads it (another writer may publish).
-        """
-        if self._state is not None and not refresh:
-            return {k: list(v) for k, v in self._state.items()}
-        commits = self._commits()
-        state: dict[str, list[str]] = {}
-        if commits is not None:
-            latest = commits.agg(F.max("version")).first()[0]
-            if latest is not None:
-                rows = (commits.where(F.col("version") == latest).where(F.col("path").isNotNull())
-                        .orderBy("table_name", "path").collect())
-                for r in rows:
-                    state.setdefault(r.table_name, []).append(r.path)
-        self._state = state
-        return {k: list(v) for k, v in state.items()}
-
-    def write_version(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> tuple[str, dict[str, str]]:
-        """Write ``tables`` into a new, unpublished version directory.
-
-        Up to ``parallel`` tables are written at once as concurrent Spark jobs,
-        so small tables do not leave the cluster idle while large ones run.
-        If one fails, nothing of the version is left.
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE {database} LOCATION '{work_root(spark)}/{database}'")
+        self.root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+    def loads(self) -> dict[str, list[str]]:
+        """The loads that each table shows."""
+        if not self.spark.catalog.tableExists(f"{self.database}.published"):
+            return {}
+        return dict(self.spark.table(f"{self.database}.published").first().loads)
+
+    def create(self, name: str, schema: T.StructType) -> None:
+        """Define a table, unless it exists; it shows no rows until a load is published."""
+        full, loads = f"{self.database}.{name}", f"(SELECT loads['{name}'] FROM {self.database}.published)"
+        if self.spark.catalog.tableExists(full + "_rows"):
+            have = [(f.name, f.dataType) for f in self.spark.table(full + "_rows").schema if f.name != "load"]
+            if have != [(f.name, f.dataType) for f in schema]:
+                raise ValueError(f"{name} exists with other columns: {', '.join(n for n, _ in have)}")
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            column = self.bucket_by.get(name) if self.buckets else None
+            bucketed = f"CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {self.buckets} BUCKETS" if column else ""
+            self.spark.sql(f"CREATE TABLE {full}_rows ({columns}, load string) USING parquet "
+                           # a load then replaces its own partition only, if a stopped attempt left one
+                           f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load) {bucketed} "
+                           f"LOCATION '{self.root}/{name}'")
+        if not self.spark.catalog.tableExists(full):
+            if not self.spark.catalog.tableExists(f"{self.database}.published"):
+                self._list({})
+            shown = ", ".join(f"`{f.name}`" for f in schema)
+            self.spark.sql(f"CREATE VIEW {full} AS SELECT {shown} FROM {full}_rows WHERE array_contains({loads}, load)")
+
+    def write(self, tables: Mapping[str, DataFrame], load: str | None = None, parallel: int = 4) -> tuple[str, dict[str, int]]:
+        """Write ``tables`` as a new load, or as further ones of ``load``; returns the load and the rows written per table.
+
+        Up to ``parallel`` tables are written at once, so that small tables do
+        not leave the cluster idle while large ones run. Rows are counted as
+        they are written. If one table fails, nothing of the load is left.
         """
-        from concurrent.futures import ThreadPoolExecutor
-
-        version = new_id()
-        paths = {name: f"{self.root}/versions/{version}/{name}" for name in tables}
+        load = load or new_id()
+        for name, df in tables.items():
+            self.create(name, df.schema)
 
-        if self.buckets:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
-
-        def write(name: str) -> None:
-            column = self.bucket_by.get(name) if self.buckets else None
-            if column is None:
-                tables[name].write.mode("errorifexists").parquet(paths[name])
-                return
-            table = f"{self.database}.{name}__v{version.replace('-', '_')}"
-            (tables[name].write.mode("errorifexists").format("parquet")
-             .bucketBy(self.buckets, column).sortBy(column)
-             .option("path", paths[name]).saveAsTable(table))
-            self._bucketed[paths[name]] = table
+        def insert(name: str) -> int:
+            seen = Observation()
+            rows = tables[name].observe(seen, F.count(F.lit(1)).alias("n")).withColumn("load", F.lit(load))
+            rows.write.insertInto(f"{self.database}.{name}_rows", overwrite=True)
+            return seen.get["n"]
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-                for f in [pool.submit(write, n) for n in tables]:
-                    f.result()
+                return load, dict(zip(tables, pool.map(insert, tables)))
         except Exception:
-            self.abandon(version)
+            self.abandon(load, tables)
             raise
-        self._schemas.update({paths[n]: tables[n].schema for n in tables})
-        return version, paths
-
-    def _read(self, path: str) -> DataFrame:
-        if path in self._bucketed:
-            return self.spark.table(self._bucketed[path])
-        schema = self._schemas.get(path)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
-
-    def read_paths(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-        """The tables written at ``paths`` (their schemas are known, so no footer is read)."""
-        return {n: self._read(p) for n, p in paths.items()}
-
-    def publish(self, version: str, paths: Mapping[str, str], drop: Iterable[str] = (),
-                append: bool = False) -> None:
-        """Make ``paths`` current, keeping the other current tables as they are.
-
-        With ``append`` each path becomes a further part of its table instead
-        of replacing it. What other stores on the same root have published
-        meanwhile stays; two publishes must not run at the same moment.
-        """
-        state = self.current(refresh=True)
-        commit = new_id()  # later than any commit made since the version was begun
-        for name, path in paths.items():
-            state[name] = (state.get(name, []) + [path]) if append else [path]
-        for name in drop:
-            state.pop(name, None)
-        rows = ([(commit, n, p) for n, ps in sorted(state.items()) for p in ps]
-                or [(commit, None, None)])
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/{commit}"))
-        self._state = dict(state)
-        self.register()
-
-    def abandon(self, version: str) -> None:
-        """Remove a version this run wrote but did not publish."""
-        prefix = f"{self.root}/versions/{version}/"
-        for path in [p for p in self._bucketed if p.startswith(prefix)]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._bucketed.pop(path)}")
-        remove_own_dir(self.spark, f"{self.root}/versions/{version}")
-
-    # ---- catalog ---------------------------------------------------------
-    def register(self) -> None:
-        """Mirror the current tables in the catalog database; only changed tables are touched."""
-        if not self.database:
-            return
-        db = self.database
-        if not self._registered:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog'")
-            # versioned bucketed tables (``name__v...``) belong to versions, not to the mirror
-            self._registered = {t.name: [] for t in self.spark.catalog.listTables(db)
-                                if "__v" not in t.name and not t.isTemporary}
-        current = self.current()
-        for name in [n for n in self._registered if n not in current]:
-            self._unregister(name)
-        for name, parts in current.items():
-            if self._registered.get(name) == parts:
-                continue
-            if name in self._registered:
-                self._unregister(name)
-            if len(parts) == 1 and parts[0] in self._bucketed:
-                self.spark.sql(f"CREATE VIEW {db}.{name} AS SELECT * FROM {self._bucketed[parts[0]]}")
-            elif len(parts) == 1:
-                self.spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{parts[0]}'")
-            else:
-                union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in parts)
-                self.spark.sql(f"CREATE VIEW {db}.{name} AS {union}")
-            self._registered[name] = list(parts)
-
-    def _unregister(self, name: str) -> None:
-        full = f"{self.database}.{name}"
-        if self.spark.catalog.tableExists(full):
-            kind = self.spark.catalog.getTable(full).tableType
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full}")
-        self._registered.pop(name, None)
+
+    def written(self, load: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The rows that ``load`` brought to each table, published or not."""
+        return {n: self.spark.table(f"{self.database}.{n}_rows").where(F.col("load") == load).drop("load") for n in names}
+
+    def publish(self, load: str, names: Iterable[str], beside: Iterable[str] = ()) -> None:
+        """Show ``load`` in the tables ``names`` in place of what they show now, and in those of ``beside`` together with it."""
+        loads = self.loads()
+        self._list(loads | {n: [load] for n in names} | {n: [*(loads.get(n) or []), load] for n in beside})
+
+    def empty(self, names: Iterable[str]) -> None:
+        """Let the named tables show no rows."""
+        self._list(self.loads() | {n: [] for n in names})
+
+    def _list(self, loads: Mapping[str, list[str]]) -> None:
+        pairs = "".join(f", '{n}', CAST(array({', '.join(map(repr, ls))}) AS array<string>)" for n, ls in sorted(loads.items()))
+        entries = f"map({pairs[2:]})" if pairs else "CAST(map() AS map<string, array<string>>)"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.published AS SELECT {entries} AS loads")
+
+    def abandon(self, load: str, names: Iterable[str]) -> None:
+        """Remove what this run wrote as ``load`` and didn't publish."""
+        for name in names:
+            remove_own_dir(self.spark, f"{self.root}/{name}/load={load}")
+            self.spark.catalog.refreshTable(f"{self.database}.{name}_rows")
+
+    def drop(self, names: Iterable[str]) -> None:
+        """Take tables out of the catalog; their files stay."""
+        for name in names:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}_rows")
+        self._list({n: ls for n, ls in self.loads().items() if n not in names})
 
     def table_names(self) -> list[str]:
-        """Tables present in the catalog database (or the latest commit without one)."""
-        if not self.database:
-            return sorted(self.current())
-        if not self.spark.catalog.databaseExists(self.database):
-            return []
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
+        """The tables of the vault that exist, with or without rows."""
+        found = {t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary}
+        return sorted(n for n in found if n + "_rows" in found)
 
     def read(self, name: str) -> DataFrame:
         """Every row of a published table; an unknown name fails."""
-        current = self.current()
-        if name not in current:
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             raise KeyError(f"no published table named {name!r}")
-        return self._read_parts(current[name])
-
-    def _read_parts(self, parts: list[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self._read(parts[0])
-        schema = self._schemas.get(parts[0])
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*parts)
+        return self.spark.table(f"{self.database}.{name}")
 
     def read_all(self) -> dict[str, DataFrame]:
-        return {n: self._read_parts(ps) for n, ps in self.current().items()}
+        return {n: self.read(n) for n in self.table_names()}
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append ``df`` to a published table, matching columns by name.
-
-        The new rows are written as a new part and published in one commit;
-        the table's earlier parts are untouched. Returns the whole table.
-        """
-        existing = self.read(name)
-        missing = [c for c in existing.columns if c not in df.columns]
+        """Append ``df`` to a published table, matching columns by name; returns the whole table."""
+        columns = self.read(name).columns
+        missing = [c for c in columns if c not in df.columns]
         if missing:
             raise ValueError(f"rows for {name} lack columns: {', '.join(missing)}")
-        version, paths = self.write_version({name: df.select(*existing.columns)})
-        self.publish(version, paths, append=True)
+        load, _ = self.write({name: df.select(*columns)})
+        self.publish(load, [], beside=[name])
         return self.read(name)
 
-    def drop_from_catalog(self, names: Iterable[str]) -> None:
-        """Unpublish tables: they leave the current commit and the catalog."""
-        version = new_id()
-        self.publish(version, {}, drop=names)
-
 
-def new_vault_store(spark: SparkSession, label: str = "vault", catalog: bool = False,
+def new_vault_store(spark: SparkSession, label: str = "vault",
                     buckets: int | None = None, bucket_by: Mapping[str, str] | None = None) -> VaultStore:
-    """A store in a fresh folder of the work root.
-
-    With ``catalog`` (implied by ``buckets``) the store also mirrors its
-    tables in a catalog database of its own, named after the folder.
-    """
-    root = new_run_dir(spark, label)
-    db = "vault_" + root.rsplit("-", 1)[-1] if (catalog or buckets) else None
-    return VaultStore(spark, root, db, buckets, bucket_by)
+    """A store in a new database of its own."""
+    return VaultStore(spark, f"{label}_{new_id().replace('-', '_').lower()}", buckets, bucket_by)

@@ -6,8 +6,7 @@ from pyspark.sql import types as T
 
 from qavault.plans import community
 from qavault.sources.jdbc import column_type
-from qavault.sources.raw import read_csv
-from qavault.sources.store import VaultStore
+from qavault.sources.store import VaultStore, new_vault_store
 
 
 def test_votes_per_post_type(spark):
@@ -27,28 +26,24 @@ def test_badge_holders_are_ranked(spark):
         (1, 2, "0", 2, 2, 1, 0, 1, 1, 0, 1), (1, 3, "Cy", 2, 2, 0, 0, 1, 0, 0, 1), (3, 1, "Ann", 2, 1, 2, 0, 0, 1, 0, 0)]
 
 
-def test_two_stores_on_one_root_keep_both_tables(spark, tmp_path):
-    first, second = VaultStore(spark, str(tmp_path)), VaultStore(spark, str(tmp_path))
-    assert first.current() == second.current() == {}
-    early = second.write_version({"b": spark.range(2)})
-    first.publish(*first.write_version({"a": spark.range(3)}))
-    second.publish(*early)
-    assert set(VaultStore(spark, str(tmp_path)).current()) == {"a", "b"}
+def test_two_stores_on_one_database_keep_both_tables(spark):
+    first = new_vault_store(spark)
+    second = VaultStore(spark, first.database)
+    early, _ = second.write({"b": spark.range(2)})
+    later, _ = first.write({"a": spark.range(3)})
+    first.publish(later, ["a"])
+    assert second.read("b").count() == 0  # written, not yet published
+    second.publish(early, ["b"])
+    found = VaultStore(spark, first.database).read_all()
+    assert {n: df.count() for n, df in found.items()} == {"a": 3, "b": 2}
 
 
-def test_a_failed_write_leaves_no_files(spark, tmp_path):
-    store = VaultStore(spark, str(tmp_path))
+def test_a_failed_write_leaves_no_files(spark):
+    store = new_vault_store(spark)
     bad = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("string").alias("x"))
     with pytest.raises(Exception, match="made to fail"):
-        store.write_version({"good": spark.range(3), "bad": bad})
-    assert list((tmp_path / "versions").iterdir()) == []
-
-
-def test_csv_files_with_another_column_order_fail(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Id,Text\n1,x\n")
-    (tmp_path / "b.csv").write_text("Text,Id\ny,2\n")
-    with pytest.raises(Exception):
-        read_csv(spark, str(tmp_path), {"Id": T.LongType()}).collect()
+        store.write({"good": spark.range(3), "bad": bad})
+    assert spark.table(f"{store.database}.good_rows").count() == 0
 
 
 def test_postgresql_types():

@@ -30,8 +30,8 @@ def test_repeated_id_keeps_previous_vault(spark, sf0001):
     bad["users"] = src["users"].unionByName(src["users"].limit(1))
     with pytest.raises(IntegrityError):
         full_refresh(store, bad, dt.datetime(2025, 2, 1))
-    # a fresh reader of the same folder sees the first vault, unchanged
-    assert _snapshot(VaultStore(spark, store.root)) == before
+    # a fresh reader of the same database sees the first vault, unchanged
+    assert _snapshot(VaultStore(spark, store.database)) == before
 
 
 def test_null_id_fails_before_publishing(spark, sf0001):
@@ -41,7 +41,7 @@ def test_null_id_fails_before_publishing(spark, sf0001):
     store = new_vault_store(spark)
     with pytest.raises(IntegrityError):
         full_refresh(store, src, T)
-    assert store.read_all() == {}
+    assert all(df.isEmpty() for df in store.read_all().values())
 
 
 def test_rerun_and_partitioning_give_the_same_vault(spark, sf0001):
@@ -81,15 +81,6 @@ def test_hot_key_path_gives_the_same_links(spark, sf001):
         assert sorted(map(tuple, plain[name].collect())) == sorted(map(tuple, split[name].collect())), name
 
 
-def test_create_schema_publishes_empty_tables(spark):
-    from qavault.plans.refresh import create_schema
-
-    store = new_vault_store(spark)
-    counts = {r.table_name: r.row_count for r in create_schema(store).collect()}
-    assert list(counts) == list(MODEL_TABLES) and set(counts.values()) == {0}
-    assert "user_hk" in store.read("sat_user").columns
-
-
 def test_constraint_check_counts_orphans_exactly(spark):
     from qavault.operators.quality import constraint_violations
     from qavault.plans.model import table_rules
