@@ -12,6 +12,7 @@ so that a rerun on the same input produces the same vault.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from qavault.plans import community
 from qavault.plans import post_graph as G
 from qavault.plans import reports as R
 from qavault.plans import trends
-from qavault.plans.model import BUCKET_COLUMNS, MODEL_TABLES, build_vault, lazy_vault_tables
+from qavault.plans.facts import ExportFacts
+from qavault.plans.model import BUCKET_COLUMNS, MODEL_TABLES, build_vault, lazy_vault_tables, stage_sources
 from qavault.plans.refresh import (
     HOT_SHARE,
     full_refresh,
@@ -59,7 +61,10 @@ def lazy_vault(spark: SparkSession, folder: str, load_date=LOAD_TIME, extended:
     Nothing is read until a result is computed, and then only the columns
     and tables that result needs.
     """
-    return lazy_vault_tables(read_sources(spark, folder), load_date, extended=extended)
+    sources = stage_sources(read_sources(spark, folder))
+    vault = lazy_vault_tables(sources, load_date, extended=extended)
+    vault.facts = ExportFacts(sources, load_date)
+    return vault
 
 
 def creation_times() -> dict:
@@ -214,7 +219,7 @@ def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- loads and links -------------------------------------------------------
 
 def _load(spark: SparkSession, folder: str, entity: str, links=(), load_date=LOAD_TIME,
-          store: VaultStore | None = None) -> dict[str, DataFrame]:
+          store: VaultStore | None = None) -> Mapping[str, DataFrame]:
     store = store or new_vault_store(spark)
     return load_entity(store, read_sources(spark, folder), load_date, entity, links)
 

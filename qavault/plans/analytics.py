@@ -12,7 +12,8 @@ are offered next to them (``by="author"``, event-time clocks).
 
 Three rewrites make them scale without changing any result:
 
-* pass-through hubs are skipped: links are joined to links on hash keys;
+* posts, comments and users come as facts (``qavault.plans.facts``), so a
+  planned vault reads each comment once and joins on integer ids;
 * comments are aggregated per post (count, sum, min, max) before any join
   that fans out, so a popular post or tag is one pre-aggregated row;
 * business keys and display names are attached after the final aggregation,
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qavault.functions.columns import epoch_micros, micros_between, round_mean_half_up
+from qavault.plans.facts import facts_of
+from qavault.sources.store import Scratch
 
 Vault = Mapping[str, DataFrame]
 
@@ -91,21 +94,14 @@ def most_edited_posts(vault: Vault, limit: int = 10) -> DataFrame:
             .limit(limit))
 
 
-def _user_names(vault: Vault) -> DataFrame:
-    return (vault["hub_user"].select("user_hk", "user_business_key")
-            .join(vault["sat_user"].select("user_hk", "displayname"), "user_hk"))
-
-
-def _length_stats(rows: DataFrame, group: str) -> DataFrame:
-    """Count, sum, max and min of ``_len`` per ``group``."""
-    return rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_len").alias("_sum"),
-        F.max("_len").alias("_max"), F.min("_len").alias("_min"))
+def _users(vault: Vault, key: str) -> DataFrame:
+    """Users with their key in the column ``key``."""
+    return facts_of(vault).users().withColumnRenamed("user", key)
 
 
 def _length_report(per_user: DataFrame, vault: Vault, limit: int, min_comments: int) -> DataFrame:
     return (per_user.where(F.col("_n") >= min_comments)
-            .join(_user_names(vault), "user_hk")
+            .join(_users(vault, per_user.columns[0]), per_user.columns[0])
             .select("displayname",
                     F.col("_n").alias("total_comments"),
                     round_mean_half_up(F.col("_sum"), F.col("_n")).alias("avg_comment_length"),
@@ -127,27 +123,20 @@ def users_with_longest_comments(vault: Vault, limit: int = 10, by: str = "owner"
     ``link_user_comment``, counting only comments on known posts.
     """
     limit = _check_limit(limit)
-    texts = (vault["sat_comment"].where(F.col("text") != "")
-             .select("comment_hk", F.length("text").alias("_len")))
-    if by == "owner":
-        per_post = (texts.join(vault["link_post_comment"].select("comment_hk", "post_hk"), "comment_hk")
-                    .groupBy("post_hk").agg(F.count(F.lit(1)).alias("_pn"), F.sum("_len").alias("_ps"),
-                                            F.max("_len").alias("_pmax"), F.min("_len").alias("_pmin")))
-        per_user = (per_post.join(vault["link_post_user"].select("post_hk", "user_hk"), "post_hk")
-                    .groupBy("user_hk").agg(F.sum("_pn").alias("_n"), F.sum("_ps").alias("_sum"),
-                                            F.max("_pmax").alias("_max"), F.min("_pmin").alias("_min")))
-    elif by == "author":
-        on_known_posts = texts.join(vault["link_post_comment"].select("comment_hk"), "comment_hk", "left_semi")
-        per_user = _length_stats(
-            on_known_posts.join(vault["link_user_comment"].select("comment_hk", "user_hk"), "comment_hk"),
-            "user_hk")
-    else:
+    facts, length = facts_of(vault), F.length("text")
+    if by not in ("owner", "author"):
         raise ValueError(f"by must be 'owner' or 'author', got {by!r}")
+    comments = (facts.comments() if by == "owner" else facts.written_comments()).where(F.col("text") != "")
+    # a popular post becomes one row before any join
+    per_post = comments.groupBy("post", *(["author"] if by == "author" else [])).agg(
+        F.count(F.lit(1)).alias("_pn"), F.sum(length).alias("_ps"), F.max(length).alias("_pmax"), F.min(length).alias("_pmin"))
+    per_user = per_post.join(facts.posts().select("post", "owner"), "post").groupBy(by).agg(
+        F.sum("_pn").alias("_n"), F.sum("_ps").alias("_sum"), F.max("_pmax").alias("_max"), F.min("_pmin").alias("_min"))
     return _length_report(per_user, vault, limit, min_comments)
 
 
 def _delay_report(per_user: DataFrame, vault: Vault, limit: int) -> DataFrame:
-    return (per_user.join(_user_names(vault), "user_hk")
+    return (per_user.join(_users(vault, per_user.columns[0]), per_user.columns[0])
             .select("displayname",
                     F.col("_n").alias("total_comments"),
                     round_mean_half_up(F.col("_sum"), F.col("_n"), MICROS).alias("avg_response_time_seconds"),
@@ -169,26 +158,17 @@ def fastest_commenters(vault: Vault, limit: int = 10, by: str = "owner",
     ``creationdate`` in the extended vault.
     """
     limit = _check_limit(limit)
-    comments = vault["sat_comment"].select("comment_hk", F.col(clock).alias("_ct"))
-    posts = vault["sat_post"].select("post_hk", F.col(clock).alias("_pt"))
-    timed = (comments.join(vault["link_post_comment"].select("comment_hk", "post_hk"), "comment_hk")
-             .join(posts, "post_hk")
-             .where(F.col("_ct") > F.col("_pt"))
-             .withColumn("_d", micros_between("_pt", "_ct")))
-    if by == "owner":
-        per_post = timed.groupBy("post_hk").agg(
-            F.count(F.lit(1)).alias("_pn"), F.sum(F.col("_d").cast("decimal(38,0)")).alias("_ps"),
-            F.min("_d").alias("_pmin"), F.max("_d").alias("_pmax"))
-        per_user = (per_post.join(vault["link_post_user"].select("post_hk", "user_hk"), "post_hk")
-                    .groupBy("user_hk").agg(F.sum("_pn").alias("_n"), F.sum("_ps").alias("_sum"),
-                                            F.min("_pmin").alias("_min"), F.max("_pmax").alias("_max")))
-    elif by == "author":
-        per_user = (timed.join(vault["link_user_comment"].select("comment_hk", "user_hk"), "comment_hk")
-                    .groupBy("user_hk").agg(
-                        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_d").cast("decimal(38,0)")).alias("_sum"),
-                        F.min("_d").alias("_min"), F.max("_d").alias("_max")))
-    else:
+    if by not in ("owner", "author"):
         raise ValueError(f"by must be 'owner' or 'author', got {by!r}")
+    facts = facts_of(vault)
+    comments = (facts.comments(clock) if by == "owner" else facts.written_comments(clock)).withColumnRenamed("at", "_ct")
+    posts = facts.posts(clock).select("post", "owner", F.col("at").alias("_pt"))
+    # delays depend on the post's time, so comments meet their posts one by one; adaptive execution splits a popular post
+    delays = (comments.join(posts, "post").where(F.col("_ct") > F.col("_pt"))
+              .select(by, micros_between("_pt", "_ct").alias("_d")).where(F.col(by).isNotNull()))
+    per_user = delays.groupBy(by).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_d").cast("decimal(38,0)")).alias("_sum"),
+        F.min("_d").alias("_min"), F.max("_d").alias("_max"))
     return _delay_report(per_user, vault, limit)
 
 
@@ -206,22 +186,23 @@ def active_vs_non_active_users(vault: Vault, by: str = "owner_key") -> DataFrame
     a linked comment has the same id as the user, else 0. ``by="author"``
     counts the comments the user wrote instead, orphans included.
     """
-    posts = vault["link_post_user"].groupBy("user_hk").agg(F.count(F.lit(1)).alias("post_count"))
+    facts = facts_of(vault)
+    posts = facts.posts().groupBy(F.col("owner").alias("user")).agg(F.count(F.lit(1)).alias("post_count"))
     if by == "owner_key":
-        # one link row per comment, so the key is unique and the join cannot fan out
-        comments = vault["link_post_comment"].select(F.col("comment_hk").alias("user_hk"),
-                                                     F.lit(1).cast("bigint").alias("comment_count"))
+        # one row per comment, so the key is unique and the join cannot fan out
+        comments = (facts.comments().select("post", F.col("comment").alias("user"), F.lit(1).cast("bigint").alias("comment_count"))
+                    .join(facts.users().select("user"), "user", "left_semi").join(facts.posts().select("post"), "post", "left_semi").drop("post"))
     elif by == "author":
-        comments = (vault["link_user_comment"].groupBy("user_hk")
-                    .agg(F.count(F.lit(1)).alias("comment_count")))
+        comments = facts.written_comments().groupBy(F.col("author").alias("user")).agg(F.count(F.lit(1)).alias("comment_count"))
     else:
         raise ValueError(f"by must be 'owner_key' or 'author', got {by!r}")
-    activity = (_user_names(vault)
-                .join(posts, "user_hk", "left")
-                .join(comments, "user_hk", "left")
-                .select("user_business_key", "displayname",
-                        F.coalesce("post_count", F.lit(0)).cast("bigint").alias("post_count"),
-                        F.coalesce("comment_count", F.lit(0)).cast("bigint").alias("comment_count")))
+    users = facts.users()
+    # written once: the means need every user's counts before the first user can be labelled
+    activity = Scratch(users.sparkSession, "activity").write(
+        users.join(posts, "user", "left").join(comments, "user", "left")
+        .select("user_business_key", "displayname",
+                F.coalesce("post_count", F.lit(0)).cast("bigint").alias("post_count"),
+                F.coalesce("comment_count", F.lit(0)).cast("bigint").alias("comment_count")))
     means = activity.agg(F.avg("post_count").alias("average_posts"),
                          F.avg("comment_count").alias("average_comments"))
     # ``means`` is one row by construction, so the cross join is a broadcast
@@ -285,25 +266,19 @@ def check_data_relationships(vault: Vault) -> DataFrame:
     ``users_with_comments`` and ``actual_comments_with_links`` keep the
     warehouse's names; both count linked comments.
     """
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
-
-    lpc = vault["link_post_comment"]
-    parts = [
-        count(vault["hub_user"], "user_count"),
-        count(vault["hub_comment"], "comment_count"),
-        count(vault["hub_post"], "post_count"),
-        count(lpc, "post_comment_links"),
-        vault["sat_comment"].agg(F.count_if(F.col("text") != "").alias("comments_with_text")),
-        lpc.agg(F.count_distinct("comment_hk").alias("users_with_comments")),
-        count(vault["link_post_user"], "post_user_links"),
-        count(vault["sat_comment"].select("comment_hk").join(lpc.select("comment_hk"), "comment_hk"),
-              "actual_comments_with_links"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    facts = facts_of(vault)
+    # rows are counted per key before they meet the table it refers to, so each comment is read once and a popular post is one row
+    per_post = facts.comments().groupBy("post").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("text") != "").alias("_texts"))
+    comments = per_post.join(facts.posts().select("post", F.lit(True).alias("_known")), "post", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("comment_count"), F.coalesce(F.sum(F.when(F.col("_known"), F.col("_n"))), F.lit(0)).alias("_linked"),
+        F.coalesce(F.sum("_texts"), F.lit(0)).alias("comments_with_text"))
+    per_owner = facts.posts().groupBy(F.col("owner").alias("user")).agg(F.count(F.lit(1)).alias("_n"))
+    posts = per_owner.join(facts.users().select("user", F.lit(True).alias("_known")), "user", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("post_count"), F.coalesce(F.sum(F.when(F.col("_known"), F.col("_n"))), F.lit(0)).alias("post_user_links"))
+    users = vault["hub_user"].agg(F.count(F.lit(1)).alias("user_count"))
+    return users.crossJoin(comments).crossJoin(posts).select(
+        "user_count", "comment_count", "post_count", F.col("_linked").alias("post_comment_links"), "comments_with_text",
+        F.col("_linked").alias("users_with_comments"), "post_user_links", F.col("_linked").alias("actual_comments_with_links"))
 
 
 def comments_per_post(vault: Vault, clock: str = "load_date") -> DataFrame:
@@ -312,12 +287,10 @@ def comments_per_post(vault: Vault, clock: str = "load_date") -> DataFrame:
     Times are microseconds since the epoch of the ``clock`` column, summed as
     decimals so that no total can overflow.
     """
-    return (vault["link_post_comment"].select("post_hk", "comment_hk")
-            .join(vault["sat_comment"].select("comment_hk", F.col(clock).alias("_ct")), "comment_hk")
-            .groupBy("post_hk")
+    return (facts_of(vault).comments(clock).groupBy("post")
             .agg(F.count(F.lit(1)).alias("_n"),
-                 F.count("_ct").alias("_nt"),
-                 F.sum(epoch_micros("_ct").cast("decimal(38,0)")).alias("_ts")))
+                 F.count("at").alias("_nt"),
+                 F.sum(epoch_micros("at").cast("decimal(38,0)")).alias("_ts")))
 
 
 def tag_engagement_analysis(vault: Vault, limit: int | None = 10, clock: str = "load_date") -> DataFrame:
@@ -328,9 +301,9 @@ def tag_engagement_analysis(vault: Vault, limit: int | None = 10, clock: str = "
     rounded to 2 decimals in seconds, then divided by 60. Tags with the most
     comments come first, ties by tag name. ``limit=None`` keeps every tag.
     """
-    post_tags = post_tag_counts(vault["sat_post"].withColumn("_pt", F.col(clock)), "_pt")
-    per_post = comments_per_post(vault, clock)
-    joined = (post_tags.join(per_post, "post_hk", "left")
+    posts = facts_of(vault).posts(clock).select(F.col("post").alias("post_hk"), "tags", F.col("at").alias("_pt"))
+    per_post = comments_per_post(vault, clock).withColumnRenamed("post", "post_hk")
+    joined = (post_tag_counts(posts, "_pt").join(per_post, "post_hk", "left")
               .select("tag_name", "pieces",
                       F.coalesce("_n", F.lit(0)).alias("_n"),
                       # pairs with a post time: every comment time is present

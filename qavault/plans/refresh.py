@@ -31,6 +31,7 @@ from qavault.plans import analytics as A
 from qavault.plans.model import (
     EXTENDED_TABLES,
     MODEL_TABLES,
+    LazyTables,
     TableRules,
     WithEmptyDefaults,
     build_vault,
@@ -73,7 +74,7 @@ def check_written(store: VaultStore, load: str, names: Iterable[str], beside: bo
         raise
 
 
-def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], counts: dict | None = None) -> dict[str, DataFrame]:
+def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], counts: dict | None = None) -> Mapping[str, DataFrame]:
     """Write ``tables``, check them, publish them in place of the present ones; return them as read back.
 
     When ``counts`` is given it receives the row count of every table, taken while it was written.
@@ -83,7 +84,7 @@ def write_checked(store: VaultStore, tables: Mapping[str, DataFrame], counts: di
     store.publish(load, tables)
     if counts is not None:
         counts.update(written)
-    return store.written(load, tables)
+    return LazyTables(tables, lambda name: store.written(load, [name])[name])
 
 
 def full_refresh(store: VaultStore, sources: Mapping[str, DataFrame], load_date,
@@ -144,7 +145,7 @@ def row_count_audit(store: VaultStore, names: Iterable[str] = MODEL_TABLES) -> D
 
 
 def load_entity(store: VaultStore, sources: Mapping[str, DataFrame], load_date, entity: str,
-                links: Iterable[str] = (), hot_share: float | None = HOT_SHARE) -> dict[str, DataFrame]:
+                links: Iterable[str] = (), hot_share: float | None = HOT_SHARE) -> Mapping[str, DataFrame]:
     """Load one entity's hub and satellite, plus the named links, as one version."""
     wanted = [f"hub_{entity}", f"sat_{entity}", *links] if entity else list(links)
     tables = build_vault(with_missing(sources), load_date, hot_share=hot_share, only=wanted)

@@ -138,7 +138,7 @@ class VaultStore:
             shown = ", ".join(f"`{f.name}`" for f in schema)
             self.spark.sql(f"CREATE VIEW {full} AS SELECT {shown} FROM {full}_rows WHERE array_contains({loads}, load)")
 
-    def write(self, tables: Mapping[str, DataFrame], load: str | None = None, parallel: int = 4) -> tuple[str, dict[str, int]]:
+    def write(self, tables: Mapping[str, DataFrame], load: str | None = None, parallel: int = 8) -> tuple[str, dict[str, int]]:
         """Write ``tables`` as a new load, or as further ones of ``load``; returns the load and the rows written per table.
 
         Up to ``parallel`` tables are written at once, so that small tables do

@@ -46,3 +46,11 @@ def test_filters_reach_the_scan(spark, sf0001):
     text = jobs.views_per_question_ratio(spark, sf0001)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<ViewCount:bigint,AnswerCount:bigint>" in text
+
+
+@pytest.mark.parametrize("name,most", [("users_with_longest_comments", 1), ("fastest_commenters", 1), ("tag_engagement_analysis", 1),
+                                       ("longest_comments_by_author", 1), ("fastest_commenters_event_time", 1), ("check_data_relationships", 1)])
+def test_comments_are_scanned_once(spark, sf0001, name, most):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*PostId", plan)) == most
+    assert "sha2" not in plan
