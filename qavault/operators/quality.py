@@ -129,9 +129,10 @@ def _suspects(tables: Mapping[str, DataFrame], rules) -> list[str]:
             keys = [(keys[0][0] if keys else -1 - i, r.primary_key[0], "version")]
         elif r.primary_key:
             keys.insert(0, (i, r.primary_key[0], "own"))
+        keys = keys or [(-1 - i, tables[name].columns[0], "none")]  # then only nulls are looked for
         at = F.col(r.primary_key[1]) if r.primary_key and len(r.primary_key) > 1 else F.lit(None).cast("timestamp_ntz")
         nulls = any_null(tables[name], r.nullable)
-        rows = [F.struct(F.lit(of).alias("of"), F.col(c).alias("key"), F.lit(role).alias("role"), at.alias("at"),
+        rows = [F.struct(F.lit(of).alias("of"), F.col(c).cast("binary").alias("key"), F.lit(role).alias("role"), at.alias("at"),
                          F.lit(1 << i).cast("bigint").alias("bit"), (nulls if j == 0 else F.lit(False)).alias("nulls")) for j, (of, c, role) in enumerate(keys)]
         df = tables[name]
         offered.append(df.select(rows[0].alias("r")).select("r.*") if len(rows) == 1 else df.select(F.inline(F.array(*rows))))
