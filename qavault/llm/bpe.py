@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space before a word always starts a piece, so texts can be cut there; one before white space need not.
 CUT, UNCUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 # Words and pieces a task remembers, about 200 bytes each; older ones are merged anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -192,7 +192,9 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches):
         bpe = tokenizer(definition.value)
         for batch in batches:
-            texts = [bpe.decode([] if x.values is None else x.values.to_numpy().tolist()) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                texts = [bpe.decode([] if x.values is None else x.values.to_numpy().tolist()) for x in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")

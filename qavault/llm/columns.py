@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A-Z to a-z; every other byte stays as it is.
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -17,6 +17,18 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER).split()
 
 
+BATCH_SETTING, BATCH_DEFAULT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send Python at most 8 MB of rows at a time, unless it has a limit of its own.
+
+    A task holds several copies of what it gets at once, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_SETTING, BATCH_DEFAULT) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_slices(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
                text: str = "text", slice_bytes: int = 8 << 20) -> DataFrame:
     """Apply ``fn`` to runs of rows that hold about ``slice_bytes`` of ``text`` each.
@@ -35,4 +47,5 @@ def map_slices(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], sc
             if start < len(sizes):
                 yield fn(batch.slice(start))
 
+    bound_batches(df.sparkSession)
     return df.mapInArrow(run, schema)

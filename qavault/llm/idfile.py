@@ -1,8 +1,9 @@
-"""Files of token ids, compressed by an adaptive context-mixing range coder.
+"""Files of token ids, compressed by an adaptive range coder.
 
-Three predictions are mixed for the next id: the id that last followed the two
+Three predictions are made for the next id: the id that last followed the two
 ids before it, the one that last followed the id before it, and the counts of
-the ids so far. Each gets a share of the coder's range by how often it has been
+the ids so far. The first of them that holds codes the id; their probabilities are not mixed,
+which would cost several times as much. Each gets a share of the coder's range by how often it has been
 right of late; the rest of the range serves ids not seen yet. Blocks hold a
 bounded number of ids, start with a fresh model and carry a checksum, so that
 each is read on its own. A task codes many blocks side by side, one id of each

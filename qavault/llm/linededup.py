@@ -121,7 +121,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ordered by ``doc_id`` and position. One is dropped if an earlier line has
     the same words, white space and the case of A-Z aside, or, from ten words
     on, differs from it by one word. Lines without words stay. A null text
-    stays null; rows that are equal in ``doc_id`` and ``text`` count as one.
+    stays null; rows that are equal in ``doc_id`` and ``text`` count as one. A
+    column ``dropped`` that ``docs`` has already is replaced.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     key = F.xxhash64("doc_id", "text")
@@ -134,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = (join_counted(lines.select("id", "doc_id", "doc", "line"), known, "id", lines.count())
                 .where(F.coalesce("near", F.lit(False)) | (F.col("first") != place))
                 .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line").alias("_dropped")))
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "dropped"]
     at = columns.index("text")
 
     def cut(batches):
@@ -145,6 +146,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                 out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone else text)
             yield batch.set_column(at, "text", pa.array(out, pa.string()))
 
-    marked = docs.withColumn("_doc", key).join(repeated, "_doc", "left").select(
-        *columns, F.array_sort(F.coalesce("_dropped", F.array().cast("array<int>"))).alias("dropped"))
+    marked = docs.select(key.alias("_doc"), F.struct(*columns).alias("_row")).join(repeated, "_doc", "left").select(
+        "_row.*", F.array_sort(F.coalesce("_dropped", F.array().cast("array<int>"))).alias("dropped"))
     return marked.mapInArrow(cut, marked.schema)

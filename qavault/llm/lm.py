@@ -53,7 +53,8 @@ def _gather(batch: pa.RecordBatch) -> pa.RecordBatch:
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
     sizes = np.array([len(t) + 1 for t in texts[::2]], np.int64)
     return pa.RecordBatch.from_pydict({
-        "chunk": [int.from_bytes(os.urandom(7))], "ids": [batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()],
+        "chunk": [int.from_bytes(os.urandom(7))], "ids": [batch.column("doc_id").fill_null(0).to_numpy().tobytes()],
+        "nameless": [batch.column("doc_id").is_null().to_numpy(zero_copy_only=False).tobytes()],
         "learn": [np.array(batch.column("learn").to_pylist(), bool).tobytes()], "sizes": [sizes.tobytes()],
         "tokens": [pack(np.concatenate(texts))], "words": [hashes.tobytes()]})
 
@@ -121,7 +122,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "lm")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    chunks = scratch.write(map_slices(rows, _gather, "chunk bigint, ids binary, learn binary, sizes binary, tokens binary, words binary",
+    chunks = scratch.write(map_slices(rows, _gather, "chunk bigint, ids binary, nameless binary, learn binary, sizes binary, tokens binary, words binary",
                                       slice_bytes=CHUNK_BYTES))
     tokens = chunks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     parts = max(1, round(tokens / 4 / PART_KEYS))
@@ -174,7 +175,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
         starts = np.cumsum(chunk.sizes) - chunk.sizes
         sums = [np.add.reduceat(x, starts) for x in ((word > 0).astype(np.int64), root, step)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(chunk.ids), pa.array(np.frombuffer(chunk.row["learn"], bool)), pa.array(chunk.sizes), pa.array(sums[0]),
+            [pa.array(chunk.ids, mask=np.frombuffer(chunk.row["nameless"], bool)), pa.array(np.frombuffer(chunk.row["learn"], bool)), pa.array(chunk.sizes), pa.array(sums[0]),
              pa.array(np.full(len(chunk.ids), total)), pa.array(sums[1]), pa.array(sums[2])],
             names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

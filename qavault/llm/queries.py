@@ -47,7 +47,7 @@ def converted_pages(archives: DataFrame) -> DataFrame:
     found = Scratch(spark, "warc-pages").write(
         warc.read_warc(spark, target).where(F.col("record_type").isin("response", "revisit"))
         .select("record_id", "refers_to_id", "record_type", "payload_digest",
-                warc.http_field("X-Page-Id").cast("bigint").alias("page_id"),
+                warc.http_field("X-Page-Id").try_cast("bigint").alias("page_id"),
                 warc.http_field("Content-Length").cast("bigint").alias("payload_bytes")))
     revisits = found.where("record_type = 'revisit'")
     responses = found.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"))
@@ -112,7 +112,8 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None
     found = Scratch(spark, "token-ids").write(idfile.read(spark, target).select(
         "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))  # one row per file
-    before = files.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    before = files.select("file", (F.sum("size").over(Window.orderBy(number)) - F.col("size")).alias("before"))
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")
     return (found.withColumn("within", within).join(before, "file")
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))

@@ -179,3 +179,16 @@ def test_packing_scores_all_terms_of_a_document():
     docs = [[*range(12), *common], *([i, *range(200 + 20 * i, 220 + 20 * i)] for i in range(12)), common + [50], *([c, 900 + c] for c in common)]
     placed = [d for d, *_ in packing.pack_shard([np.array(d, np.uint32) for d in docs], 50)]
     assert placed[:2] == [0, 13]
+
+
+def test_rows_without_an_id_keep_other_ids_whole(spark):
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(None, "a b"), (large, "a b c"), (3, None)], DOCS).coalesce(1)
+    assert {(r.doc_id, r.n_tokens) for r in lm.score(docs, F.lit(True)).collect()} == {(None, 3), (large, 4), (3, 1)}
+
+
+def test_line_removal_with_columns_of_its_own_names(spark):
+    docs = spark.createDataFrame([(1, "a line\nx", "p", "q", 5), (2, "a line\ny", "r", "s", 6)],
+                                 "doc_id bigint, text string, dropped string, _dropped string, _doc int")
+    found = sorted(linededup.remove_repeated_lines(docs).collect())
+    assert [(r.doc_id, r.text, r.dropped, r._dropped, r._doc) for r in found] == [(1, "a line\nx", [], "q", 5), (2, "y", [0], "s", 6)]
