@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from qavault.llm.columns import map_slices, words
 from qavault.sources.store import Scratch
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Keys that a task adds up at once, about.
 PART_KEYS = 2_000_000
 # Shares of the failure arc to choose from, for states by the size of their count.
@@ -72,10 +72,11 @@ class Chunk:
             pairs = (hashes[before] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[tokens] + np.uint64(0x165667B19E3779F9))
             pairs *= np.uint64(0xD6E8FEB86659FD93)
         order = np.argsort(hashes)
-        place = np.empty_like(order)
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         self.word, self.before = place[tokens], place[before]
-        pair_keys, self.pair = np.unique(pairs, return_inverse=True)
+        pair_keys, pair = np.unique(pairs, return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.keys = (hashes[order], pair_keys)
 
     def questions(self, parts: int):
@@ -157,7 +158,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
         low, high, at = (word + 0.5) / everything, pair / state, _bucket(state)
         gain = [np.bincount(at, np.log((1 - s) * high + s * low), SIZES) for s in SHARES]
         return pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(SIZES), len(SHARES))), pa.array(np.repeat(np.arange(len(SHARES)), SIZES)),
-                                           pa.array(np.concatenate(gain))], names=["bucket", "share", "gain"])
+                                           pa.array(np.concatenate(gain).astype(np.float64))], names=["bucket", "share", "gain"])
 
     gains = np.zeros((SIZES, len(SHARES)))
     for r in ready.mapInArrow(each(weigh), "bucket bigint, share bigint, gain double").groupBy("bucket", "share").agg(F.sum("gain").alias("g")).collect():
