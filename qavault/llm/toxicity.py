@@ -125,33 +125,41 @@ class ToxicSpans:
     def _slope(self, row, truth) -> dict:
         """The slope of a text's log-likelihood by word part, step (a pair) and bias (an empty pair)."""
         w, slope = self.weights, defaultdict(float)
-        chances = self.chances([math.exp(min(30.0, self.bias + sum(w[p] for p in here if p in w))) for here in row])
+        odds = [math.exp(min(30.0, self.bias + sum(w[p] for p in here if p in w))) for here in row]
+        ahead, after = self.passes(odds)
+        chances = [r * b / (1 + r * b) for r, b in zip(ahead, after)]
         for here, y, p in zip(row, truth, chances):
             if abs(g := y - p) > 1e-4:
                 slope[()] += g
                 for part in here:
                     slope[part] += g - SHRINK * w[part]
-        for y, p, z, q in zip(truth, chances, truth[1:], chances[1:]):
-            if y or z or p > 1e-4 or q > 1e-4:
+        (cc, ct), (tc, tt) = [[math.exp(x) for x in steps] for steps in self.steps]
+        for i, (y, z) in enumerate(zip(truth, truth[1:])):
+            if y or z or chances[i] > 1e-4 or chances[i + 1] > 1e-4:
                 slope[y, z] += 1
-                for a, one in ((0, 1 - p), (1, p)):  # neighbours taken as independent given the text
-                    for b, two in ((0, 1 - q), (1, q)):
-                        slope[a, b] -= one * two
+                r, o = ahead[i], odds[i + 1] * after[i + 1]
+                both = {(0, 0): cc, (0, 1): ct * o, (1, 0): tc * r, (1, 1): tt * r * o}  # how likely two neighbours are so, given the text
+                every = sum(both.values())
+                for step, much in both.items():
+                    slope[step] -= much / every
         return slope
 
-    def chances(self, odds: list[float]) -> list[float]:
-        """The chance of each token being toxic, given its own odds and all others of the text."""
+    def passes(self, odds: list[float]) -> tuple[list[float], list[float]]:
+        """For each token toxic against clean, from the tokens up to it and from those after it."""
         (cc, ct), (tc, tt) = [[math.exp(x) for x in row] for row in self.steps]
         ahead, r = [], None
-        for o in odds:  # forward: toxic against clean, given the tokens so far
+        for o in odds:
             r = o if r is None else o * (ct + tt * r) / (cc + tc * r)
             ahead.append(r)
-        out, b = [0.0] * len(odds), 1.0
-        for i in range(len(odds) - 1, -1, -1):  # backward: the same, given the tokens after
-            r = ahead[i] * b
-            out[i] = r / (1 + r)
-            b = (tc + tt * odds[i] * b) / (cc + ct * odds[i] * b)
-        return out
+        after, b = [], 1.0
+        for o in reversed(odds):
+            after.append(b)
+            b = (tc + tt * o * b) / (cc + ct * o * b)
+        return ahead, after[::-1]
+
+    def chances(self, odds: list[float]) -> list[float]:
+        """The chance of each token being toxic, given its own odds and all others of the text."""
+        return [r * b / (1 + r * b) for r, b in zip(*self.passes(odds))]
 
     def odds(self, word: str) -> float:
         w = self.weights

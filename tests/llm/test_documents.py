@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import os
 import random
@@ -146,6 +147,24 @@ def test_rare_toxic_words_are_learnt():
         assert score(t + " quimble") >= 0.7 > score(t)
 
 
+def test_chain_learns_from_the_chances_of_neighbours():
+    model = toxicity.ToxicSpans([], [])
+    model.bias, model.steps, model.weights["=a"] = -0.4, [[0.3, -0.9], [-0.2, 0.7]], 1.1
+    row, truth = [["=a"], [], ["=b"], ["=a"]], (0, 1, 1, 0)
+
+    def steps(labels):
+        return collections.Counter(zip(labels, labels[1:]))
+
+    every = list(itertools.product((0, 1), repeat=4))
+    weight = [math.exp(sum(y * (model.bias + 1.1 * (here == ["=a"])) for y, here in zip(labels, row))
+                       + sum(model.steps[a][b] * n for (a, b), n in steps(labels).items())) for labels in every]
+    slope = model._slope(row, truth)
+    for step in itertools.product((0, 1), repeat=2):
+        expected = sum(w * steps(labels)[step] for w, labels in zip(weight, every)) / sum(weight)
+        assert slope[step] == pytest.approx(steps(truth)[step] - expected)
+    assert slope[()] == pytest.approx(2 - sum(w * sum(labels) for w, labels in zip(weight, every)) / sum(weight))
+
+
 def test_packing_brings_documents_of_a_subject_together(spark, tokenizers_dir, monkeypatch):
     # made-up documents of 16 subjects, each with words of its own, in about as many shards
     rng = random.Random(6)
