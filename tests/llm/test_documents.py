@@ -149,7 +149,8 @@ def test_rare_toxic_words_are_learnt():
 
 def test_chain_learns_from_the_chances_of_neighbours():
     model = toxicity.ToxicSpans([], [])
-    model.bias, model.steps, model.weights["=a"] = -0.4, [[0.3, -0.9], [-0.2, 0.7]], 1.1
+    model.bias, model.steps = -0.4, [[0.3, -0.9], [-0.2, 0.7]]
+    model.weights = collections.defaultdict(float, {"=a": 1.1})
     row, truth = [["=a"], [], ["=b"], ["=a"]], (0, 1, 1, 0)
 
     def steps(labels):
