@@ -1,13 +1,14 @@
-"""Files of token ids, compressed by an adaptive range coder.
-
-Three predictions are made for the next id: the id that last followed the two
-ids before it, the one that last followed the id before it, and the counts of
-the ids so far. The first of them that holds codes the id; their probabilities are not mixed,
-which would cost several times as much. Each gets a share of the coder's range by how often it has been
-right of late; the rest of the range serves ids not seen yet. Blocks hold a
-bounded number of ids, start with a fresh model and carry a checksum, so that
-each is read on its own. A task codes many blocks side by side, one id of each
-at a time.
+"""Files of token ids, compressed by a range coder that mixes the predictions of three contexts.
+
+Two ids are likely to come next: the one that last followed the two ids before,
+and the one that last followed the id before. How likely each is, three models
+tell: what followed two ids (order 2), what followed one (order 1), and how
+often the id came in the block so far (order 0). Their estimates are mixed as
+log-odds, with weights that move towards the models that have been right. The
+rest of the coder's range serves the other ids, by their counts, and those not
+seen yet. Blocks hold a bounded number of ids, start with a fresh model and
+carry a checksum, so that each is read on its own. A task codes many blocks side
+by side, one id of each at a time.
 
 A record is a header line of JSON (documents, their sizes, ids, bytes, checksum)
 and the coded bytes; files sort by name in the order of their rows.
@@ -16,6 +17,7 @@ and the coded bytes; files sort by name in the order of their rows.
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -33,11 +35,23 @@ RECORD_IDS = 2 << 20
 MOST_IDS = 1 << 16
 SLOT_BITS = 12
 # The range is dealt out in this many parts.
-PARTS_BITS = 28
-# Shares are of 65,536; none leaves this for less, so that every id keeps a part of the range.
-LEAST, MOST = 4096, 61440
+PARTS_BITS = 30
+# Shares are of 65,536. Mixed ones and that of new ids stay within these bounds, so that every id keeps a part of the range.
+MIXED, NEW = (64, 63488), (4096, 61440)
+# Log-odds are in steps of 1/256, from -8 to 8.
+ODDS = 2047
+STRETCH = np.array([round(256 * math.log((i + 0.5) / (4095.5 - i))) for i in range(4096)]).clip(-ODDS, ODDS)
+SQUASH = np.array([round(65536 / (1 + math.exp(-i / 256))) for i in range(-ODDS, ODDS + 1)]).clip(*MIXED)
+# What the models start from: the chance that an id follows again, after it has done so this many times more.
+FOLLOWS = (0.25, 0.5, 0.7, 0.85)
+# How slowly weights and chances move: by this many bits less than the error.
+LEARN_BITS, RATE_BITS = 14, 5
+# An id is counted up to this many times.
+SEEN = 15
+# Contexts of a block: 32 of order 2, 8 of order 1 and 16 of order 0, for either of the two likely ids.
+CONTEXTS = 112
 # The counts of a block are brought up to date when it has this many ids.
-COUNTED_AT = (32, 128, 512, 2048)
+COUNTED_AT = (16, 32, 64, *range(128, BLOCK_IDS, 128))
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
@@ -47,10 +61,14 @@ class _Model:
 
     def __init__(self, blocks: int):
         self.base = np.arange(blocks) << SLOT_BITS
-        self.state_base = np.arange(blocks) * 32
+        self.context_base = np.arange(blocks) * CONTEXTS
         # the id that last followed, and above its 16 bits how often it did so in a row, up to 3 times
         self.one, self.two = np.zeros(blocks << SLOT_BITS, np.int32), np.zeros(blocks << SLOT_BITS, np.int32)
-        self.right_one, self.right_two = np.full(blocks * 32, 16384), np.full(blocks * 32, 16384)
+        self.seen = np.zeros(blocks << SLOT_BITS, np.int32)
+        follows = np.array(FOLLOWS) * 65536
+        rates = np.concatenate([np.tile(np.repeat(follows, 4), 2), np.tile(follows, 2), np.full(SEEN + 1, 16384)]).astype(np.int64)
+        self.rates = np.tile(rates, 2 * blocks)
+        self.weights = np.full((2, 3, blocks), 26000)
         self.new = np.full(blocks, 32768)
         self.before = self.before_that = np.zeros(blocks, np.int64)
         self.count(np.zeros((1, blocks), np.uint16))
@@ -73,15 +91,27 @@ class _Model:
         at = np.stack([np.searchsorted(s, x) for s, x in zip(self.sorted, np.ascontiguousarray(ids.T, np.uint16))], axis=1)
         return self.counted[np.minimum(at, self.total - 1) + self.row]
 
+    @staticmethod
+    def _slot(ids: np.ndarray) -> np.ndarray:
+        return (ids * 40503 & 0xFFFF) >> (16 - SLOT_BITS)
+
     def predict(self, n: int) -> None:
         """Deal out the range: two ids before, one id before, counts, new ids."""
         one, two = self.before[:n], self.before_that[:n]
-        self.at_one = self.base[:n] + ((one * 40503 & 0xFFFF) >> (16 - SLOT_BITS))
+        self.at_one = self.base[:n] + self._slot(one)
         self.at_two = self.base[:n] + (((one * 40503 + two) * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - SLOT_BITS))
         self.slot_one, self.slot_two = self.one[self.at_one], self.two[self.at_two]
         self.id_one, self.id_two = self.slot_one & 0xFFFF, self.slot_two & 0xFFFF
-        self.state = self.state_base[:n] + (self.slot_one >> 16) + (self.slot_two >> 16) * 4 + (self.id_one == self.id_two) * 16
-        self.share_one, self.share_two = self.right_one[self.state], self.right_two[self.state]
+        run_one, run_two, self.same = self.slot_one >> 16, self.slot_two >> 16, self.id_one == self.id_two
+        base, order_one = self.context_base[:n], run_one + 4 * self.same
+        order_two = run_two * 4 + run_one + 16 * self.same
+        self.context = np.stack([base + order_two, base + 32 + order_one, base + 40 + self.seen[self.base[:n] + self._slot(self.id_two)],
+                                 base + 56 + order_two, base + 88 + order_one, base + 96 + self.seen[self.base[:n] + self._slot(self.id_one)]]).reshape(2, 3, n)
+        self.rate = self.rates[self.context]
+        self.odds = STRETCH[self.rate >> 4]
+        mixed = (self.weights[:, :, :n] * self.odds).sum(axis=1) >> 16
+        self.mixed = SQUASH[np.minimum(np.maximum(mixed, -ODDS), ODDS) + ODDS]
+        self.share_two, self.share_one = self.mixed[0], np.where(self.same, 0, self.mixed[1])
         self.end_two = self.share_two << (PARTS_BITS - 16)
         left = (1 << PARTS_BITS) - self.end_two
         self.size_one = (left >> 16) * self.share_one
@@ -95,9 +125,14 @@ class _Model:
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray, counted: np.ndarray) -> None:
         """``by_two``, ``by_one``, ``counted``: which prediction gave the id; the first that holds counts."""
         n = len(ids)
-        self.right_two[self.state] = self.share_two + ((np.where(by_two, MOST, LEAST) - self.share_two) >> 5)
-        self.right_one[self.state] = self.share_one + np.where(by_two, 0, (np.where(by_one, MOST, LEAST) - self.share_one) >> 5)
-        self.new[:n] += np.where(by_two | by_one, 0, (np.where(counted, LEAST, MOST) - self.new[:n]) >> 5)
+        right = np.stack([by_two, by_one])
+        asked = np.stack([np.ones(n, bool), ~(by_two | self.same)])  # the second id is only asked about when the first is wrong
+        error = (right * 65535 - self.mixed) * asked
+        self.weights[:, :, :n] += (self.odds * error[:, None]) >> LEARN_BITS
+        self.rates[self.context] = self.rate + (((right * 65535)[:, None] - self.rate) * asked[:, None] >> RATE_BITS)
+        at = self.base[:n] + self._slot(ids)
+        self.seen[at] = np.minimum(self.seen[at] + 1, SEEN)
+        self.new[:n] += np.where(by_two | by_one, 0, (np.where(counted, *NEW) - self.new[:n]) >> 5)
         self.one[self.at_one] = np.where(self.id_one == ids, np.minimum(self.slot_one + 65536, self.id_one + 196608), ids)
         self.two[self.at_two] = np.where(self.id_two == ids, np.minimum(self.slot_two + 65536, self.id_two + 196608), ids)
         self.before_that, self.before = self.before, ids

@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -61,6 +62,15 @@ def test_coded_blocks_round_trip():
     assert len(coded[1]) < 2100 * 2 / 3 and idfile.encode_blocks([]) == idfile.decode_blocks([], []) == []
 
 
+def test_mixed_predictions_beat_general_compression():
+    # made-up ids as of a text: some common ones, many rare ones, and phrases that come again
+    rng = np.random.default_rng(5)
+    known, often = rng.integers(0, 50_000, 2000), 1 / np.arange(1, 2001)
+    phrases = rng.choice(known, (40, 4))
+    ids = np.concatenate([phrases[rng.integers(40)] if rng.random() < 0.2 else rng.choice(known, 4, p=often / often.sum()) for _ in range(1024)])
+    assert len(idfile.encode_blocks([ids])[0]) < 0.9 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def test_id_files_round_trip(spark, docs, tokenizers_dir, tmp_path):
     ids = tokens.with_ids(docs.limit(40).orderBy("doc_id", "text"), os.path.join(tokenizers_dir, "byte_bpe_50k.json"), 0)
     idfile.write(ids, str(tmp_path / "ids"))
