@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by randomly rotated binary codes.
 
-A unit vector is rotated at random and kept as the signs of its components,
-with one correction factor: how well the signs stand for the vector. From a
-code and another exact vector follows an unbiased estimate of their cosine and
-a bound on its error, and only pairs that the bound cannot rule out are computed
-exactly.
+A unit vector is rotated at random once and stored as the signs of its
+components, one bit each, with one correction factor: how well the signs stand
+for the vector. From a stored code and another vector follows an unbiased
+estimate of their cosine and a bound on its error, and only pairs that the bound
+cannot rule out are computed exactly.
 
 Pairs meet in buckets: vectors that agree in the signs along a few random
 directions. There are as many sets of directions as it takes for a pair at the
@@ -32,6 +32,8 @@ from qavault.sources.store import Scratch
 SEED = 20240229
 # Error bounds of the estimate, in standard deviations.
 CONFIDENCE = 4.0
+# Estimates are made in single precision, which is off by less than this.
+ROUNDING = 1e-4
 # Vectors of a bucket that one task compares with as many others.
 CHUNK_ROWS = 2048
 # Vectors of different directions that share a bucket, about.
@@ -47,15 +49,17 @@ def rotation(size: int) -> np.ndarray:
 
 
 def codes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signs of rotated unit vectors, scaled to length 1, and their correction factors."""
-    signs = np.where(rotated >= 0, 1.0, -1.0) / math.sqrt(rotated.shape[1])
-    return signs, (signs * rotated).sum(axis=1)
+    """The signs of rotated unit vectors, 8 to a byte, and their correction factors: the cosine of each with its signs."""
+    return np.packbits(rotated >= 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
 
 
-def may_reach(signs: np.ndarray, factor: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of coded and exact vectors may have a cosine of ``threshold``, by estimate and error bound."""
-    error = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor ** 2)) / factor / math.sqrt(max(1, signs.shape[1] - 1))
-    return (signs / factor[:, None]) @ others.T + error[:, None] >= threshold
+def may_reach(code: np.ndarray, factor: np.ndarray, rotated: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of a coded and a rotated vector may have a cosine of ``threshold``, by estimate and error bound."""
+    size = rotated.shape[1]
+    signs = np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1
+    error = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor ** 2)) / factor / math.sqrt(max(1, size - 1)) + ROUNDING
+    least = (threshold - error) * factor * math.sqrt(size)
+    return signs @ rotated.astype(np.float32).T >= least[:, None]
 
 
 def plan_buckets(rows: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -71,17 +75,15 @@ def _keys(units: np.ndarray, signs: int, tables: int) -> np.ndarray:
     return np.stack([(units @ rng.standard_normal((units.shape[1], signs)) >= 0) @ power for _ in range(tables)], axis=1)
 
 
-def compare(units: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int, side: np.ndarray, apart: bool,
+def compare(units: np.ndarray, code: np.ndarray, factor: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int, side: np.ndarray, apart: bool,
             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each vector of a task the first of its linked group, and how many others it is linked to.
 
     ``apart``: only pairs of two different sides count. Pairs that share a
     bucket of an earlier table than ``table`` are left to that one.
     """
-    rotated = units @ rotation(units.shape[1]).T
     left, right = (np.flatnonzero(side == s) for s in (0, 1)) if apart else (np.arange(len(units)),) * 2
-    signs, factor = codes(rotated[left])
-    a, b = np.nonzero(may_reach(signs, factor, rotated[right], threshold))
+    a, b = np.nonzero(may_reach(code[left], factor[left], units[right] @ rotation(units.shape[1]).T, threshold))
     a, b = left[a], right[b]
     if not apart:
         a, b = a[a < b], b[a < b]
@@ -131,26 +133,30 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, recall: float =
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 units = x / np.linalg.norm(x, axis=1, keepdims=True)
                 keys = _keys(units, signs, tables)
+                code, factor = codes(units @ rotation(units.shape[1]).T)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("copies"), pa.array([u.tobytes() for u in units], pa.binary()),
-                     pa.array(keys.tolist(), pa.list_(pa.int64()))], names=["id", "copies", "unit", "keys"])
+                     pa.array([c.tobytes() for c in code], pa.binary()), pa.array(factor), pa.array(keys.tolist(), pa.list_(pa.int64()))],
+                    names=["id", "copies", "unit", "code", "factor", "keys"])
 
     units = scratch.write(distinct.select("id", "copies", "v").mapInArrow(
-        keyed, "id bigint, copies bigint, unit binary, keys array<bigint>"))
+        keyed, "id bigint, copies bigint, unit binary, code binary, factor double, keys array<bigint>"))
     in_buckets = units.select("*", F.posexplode("keys").alias("tab", "bucket"))
     large = (in_buckets.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CHUNK_ROWS)
              .select("tab", "bucket", F.ceil(F.col("n") / CHUNK_ROWS).cast("int").alias("chunks")))
     chunks = F.coalesce("chunks", F.lit(1))
     tasks = (in_buckets.join(large, ["tab", "bucket"], "left").withColumn("own", F.pmod(F.xxhash64("id"), chunks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-             .select("id", "copies", "unit", "keys", "tab", "bucket", F.least("own", "other").alias("lo"),
+             .select("id", "copies", "unit", "code", "factor", "keys", "tab", "bucket", F.least("own", "other").alias("lo"),
                      F.greatest("own", "other").alias("hi"), (F.col("own") > F.col("other")).cast("int").alias("side")))
 
     def linked(table: pa.Table) -> pa.Table:
         ids, task = table.column("id").to_numpy(), table.slice(0, 1).select(["tab", "lo", "hi"]).to_pylist()[0]
-        first, links = compare(np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1),
-                               table.column("copies").to_numpy(), np.array(table.column("keys").to_pylist()), task["tab"],
-                               table.column("side").to_numpy(), task["lo"] != task["hi"], threshold)
+        units, code = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind).reshape(len(ids), -1)
+                       for c, kind in (("unit", np.float64), ("code", np.uint8)))
+        factor, copies, side = (table.column(c).to_numpy() for c in ("factor", "copies", "side"))
+        first, links = compare(units, code, factor, copies, np.array(table.column("keys").to_pylist()), task["tab"],
+                               side, task["lo"] != task["hi"], threshold)
         some = np.flatnonzero(links)
         return pa.table({"src": ids[some], "dst": ids[first[some]], "links": links[some]})
 

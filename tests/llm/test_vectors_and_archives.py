@@ -29,6 +29,19 @@ def test_near_duplicate_vectors_match_all_pairs(vectors):
     assert {r.vec_id: (r.n_links, r.component_id) for r in neardup_vectors.near_duplicates(table).collect()} == want
 
 
+@pytest.mark.parametrize("size", [1, 3, 16, 100])
+def test_codes_estimate_cosines_and_keep_all_near_pairs(size):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((400, size))
+    y = x + 0.3 * rng.standard_normal(x.shape) * rng.random((400, 1))
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) @ neardup_vectors.rotation(size).T for v in (x, y))
+    code, factor = neardup_vectors.codes(x)
+    assert code.shape == (400, -(-size // 8))
+    near, kept = x @ y.T >= 0.95, neardup_vectors.may_reach(code, factor, y, 0.95)
+    assert near.any() and not (near & ~kept).any()
+    assert size < 100 or kept.mean() < 0.05
+
+
 def test_top_k_matches_all_pairs(vectors):
     table, x = vectors
     whole = np.floor(256 * x).astype(int)
