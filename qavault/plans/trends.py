@@ -77,18 +77,22 @@ def median_by(values: DataFrame, group: str, value: str, width: int) -> DataFram
 
 def tag_answer_times(posts: DataFrame) -> DataFrame:
     """Per tag of a question: questions, answered and accepted ones, and the median minutes to the first answer."""
-    timed = posts.withColumn("_t", epoch_micros(S.timestamp_lenient(posts, CREATED)))
-    questions = timed.where("PostTypeId = 1").select("Id", "_t", "AcceptedAnswerId", tag_names(F.col("Tags")).alias("_tags")).where(F.size("_tags") > 0)
-    answers = timed.where("PostTypeId = 2 AND ParentId IS NOT NULL")
-    accepted = (questions.select(F.col("Id").alias("ParentId"), F.col("AcceptedAnswerId").alias("Id"))
-                .join(answers.select("ParentId", "Id"), ["ParentId", "Id"], "left_semi")
-                .select("ParentId", F.lit(None).cast("bigint").alias("_t"), F.lit(1).alias("_accepted")))
-    per_question = (answers.select("ParentId", "_t", F.lit(0).alias("_accepted")).unionByName(accepted)
-                    .groupBy(F.col("ParentId").alias("Id")).agg(F.min("_t").alias("_first"), F.max("_accepted").alias("_accepted")))
-    tagged = (questions.join(per_question, "Id", "left")
-              .select(F.explode("_tags").alias("tag_name"), "_accepted", (F.col("_first") - F.col("_t")).alias("_delay")))
+    asked, answer = F.col("PostTypeId") == 1, (F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull()
+    time = epoch_micros(S.timestamp_lenient(posts, CREATED))
+    # a question and its accepted answer meet under the same pair of ids, so that one scan serves both
+    pairs = (posts.where(asked | answer)
+             .select(F.when(asked, F.col("Id")).otherwise(F.col("ParentId")).alias("question"),
+                     F.when(asked, F.col("AcceptedAnswerId")).otherwise(F.col("Id")).alias("answer"),
+                     F.when(asked, tag_names(F.col("Tags"))).alias("_tags"), F.when(asked, time).alias("_asked"),
+                     F.when(answer, time).alias("_first"), asked.cast("int").alias("_question"), answer.cast("int").alias("_answered"))
+             .groupBy("question", "answer")
+             .agg(*[F.max(c).alias(c) for c in ("_tags", "_asked", "_question", "_answered")], F.min("_first").alias("_first")))
+    tagged = (pairs.groupBy("question")
+              .agg(F.max("_tags").alias("_tags"), F.max("_answered").alias("_answered"),
+                   F.max(F.col("_question") * F.col("_answered")).alias("_accepted"), (F.min("_first") - F.max("_asked")).alias("_delay"))
+              .select(F.explode("_tags").alias("tag_name"), "_answered", "_accepted", "_delay"))
     counts = tagged.groupBy("tag_name").agg(
-        F.count(F.lit(1)).alias("question_count"), F.count("_accepted").alias("answered_count"),
+        F.count(F.lit(1)).alias("question_count"), F.count_if(F.col("_answered") == 1).alias("answered_count"),
         F.count_if(F.col("_accepted") == 1).alias("accepted_count"))
     medians = median_by(tagged.where("_delay IS NOT NULL"), "tag_name", "_delay", MINUTE)
     return counts.join(medians, "tag_name", "left").select(
