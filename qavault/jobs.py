@@ -436,7 +436,7 @@ def stream_tag_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Running tag usage counts over the posts export read as a stream."""
     run = new_run_dir(spark, "stream-tags")
     posts = read_table(spark, folder, "posts")
-    stream = ST.read_stream(spark, ST.stream_path(folder, "posts"), posts.schema, 1)
+    stream = ST.read_stream(spark, ST.stream_path(folder, "posts"), posts.schema, ST.backlog_files_per_batch(posts))
     ST.run_until_done(ST.stream_tag_usage(stream, f"{run}/sink", f"{run}/checkpoint"))
     return ST.latest_values(spark, f"{run}/sink", "tag_name")
 

@@ -19,6 +19,7 @@ watermark is set: late rows still update their key, as the totals require.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ from qavault.plans.refresh import HOT_SHARE, hub_with_satellite
 
 BATCH_COLUMN = "batch"
 
+# Files already present are loaded in at most this many batches. A batch has costs
+# of its own: it reads the static tables and commits every partition of the state.
+BACKLOG_BATCHES = 4
+
 
 def batch_time() -> dt.datetime:
     """The load time of a batch: when it is processed (UTC, no zone)."""
@@ -55,6 +60,11 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def backlog_files_per_batch(export: DataFrame, batches: int = BACKLOG_BATCHES) -> int:
+    """Files per batch with which the files of ``export`` make at most ``batches`` batches, however many they are."""
+    return max(1, math.ceil(len(export.inputFiles()) / batches))
+
+
 def write_batch_tables(tables: Mapping[str, DataFrame], sink: str, batch_id: int) -> None:
     """Write each table's rows of one batch to ``{sink}/{table}/batch={id}``, replacing a replay."""
     for name, df in tables.items():

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from qavault import jobs
 from qavault.plans import analytics_sql as Q
 from qavault.sources.raw import read_sources
+from qavault.sources.store import work_root
 from qavault.streaming import loads as ST
 from duck_oracle import duck, rows_equal
 
@@ -122,3 +124,18 @@ def test_tag_usage_stream(spark, odd):
     want = duck(odd).execute(Q.MOST_POPULAR_TAGS.replace("LIMIT 10", "")).fetchall()
     ok, why = rows_equal(got, want)
     assert ok, why
+
+
+@pytest.mark.parametrize("job, source", [
+    (jobs.stream_tag_usage, "posts"),
+])
+def test_many_files_make_few_batches(spark, sf0001, tmp_path, job, source):
+    for name, df in read_sources(spark, sf0001, ("posts", "users", "comments", "votes")).items():
+        df.repartition(9 if name == source else 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = work_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    got = job(spark, str(tmp_path)).drop("load_date")
+    (run,) = set(os.listdir(root)) - before
+    batches = [b for b in os.listdir(os.path.join(root, run, "checkpoint", "commits")) if b.isdigit()]
+    assert 1 < len(batches) <= ST.BACKLOG_BATCHES
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, job(spark, sf0001).drop("load_date").collect()))
