@@ -445,7 +445,8 @@ def stream_post_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-post comment count and first and last comment time over a comment stream."""
     run = new_run_dir(spark, "stream-comment-counts")
     src = read_sources(spark, folder, ("comments", "posts"))
-    stream = ST.read_stream(spark, ST.stream_path(folder, "comments"), src["comments"].schema, 1)
+    stream = ST.read_stream(spark, ST.stream_path(folder, "comments"), src["comments"].schema,
+                            ST.backlog_files_per_batch(src["comments"]))
     ST.run_until_done(ST.stream_post_comment_counts(stream, src["posts"], f"{run}/sink", f"{run}/checkpoint"))
     return ST.latest_values(spark, f"{run}/sink", "post_id")
 
