@@ -407,10 +407,11 @@ def post_link_rank(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------
 
 def _stream_entity(spark: SparkSession, folder: str, entity: str, source: str, static: tuple[str, ...],
-                   links: tuple[str, ...], files_per_batch: int = 1) -> DataFrame:
+                   links: tuple[str, ...]) -> DataFrame:
     run = new_run_dir(spark, f"stream-{source}")
     src = read_sources(spark, folder, (source, *static))
-    stream = ST.read_stream(spark, ST.stream_path(folder, source), src[source].schema, files_per_batch)
+    stream = ST.read_stream(spark, ST.stream_path(folder, source), src[source].schema,
+                            ST.backlog_files_per_batch(src[source]))
     query = ST.stream_entity_load(stream, entity, {t: src[t] for t in static}, links,
                                   f"{run}/sink", f"{run}/checkpoint")
     ST.run_until_done(query)
