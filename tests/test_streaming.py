@@ -131,6 +131,7 @@ def test_tag_usage_stream(spark, odd):
     (jobs.stream_post_comment_counts, "comments"),
     (jobs.stream_vote_load, "votes"),
     (jobs.stream_post_load, "posts"),
+    (jobs.stream_comment_load, "comments"),
 ])
 def test_many_files_make_few_batches(spark, sf0001, tmp_path, job, source):
     for name, df in read_sources(spark, sf0001, ("posts", "users", "comments", "votes")).items():
