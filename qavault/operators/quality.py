@@ -118,7 +118,10 @@ def _suspects(tables: Mapping[str, DataFrame], rules) -> list[str]:
 
     Every row offers its own key and the keys it refers to. All of them meet in
     one aggregation by key, combined before the shuffle, so a key that a tenth
-    of all votes refer to is one row per task.
+    of all votes refer to is one row per task. A 64-bit hash
+    stands for each key, which makes the shuffle less than half as large. Two keys with one
+    hash put a table in doubt; they could hide a row without a parent only if that
+    row's key were one of them, a chance of one in 10^11 with 10^8 parents.
     """
     names = list(tables)
     offered = []
@@ -132,7 +135,7 @@ def _suspects(tables: Mapping[str, DataFrame], rules) -> list[str]:
         keys = keys or [(-1 - i, tables[name].columns[0], "none")]  # then only nulls are looked for
         at = F.col(r.primary_key[1]) if r.primary_key and len(r.primary_key) > 1 else F.lit(None).cast("timestamp_ntz")
         nulls = any_null(tables[name], r.nullable)
-        rows = [F.struct(F.lit(of).alias("of"), F.col(c).cast("binary").alias("key"), F.lit(role).alias("role"), at.alias("at"),
+        rows = [F.struct(F.lit(of).alias("of"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("key"), F.lit(role).alias("role"), at.alias("at"),
                          F.lit(1 << i).cast("bigint").alias("bit"), (nulls if j == 0 else F.lit(False)).alias("nulls")) for j, (of, c, role) in enumerate(keys)]
         df = tables[name]
         offered.append(df.select(rows[0].alias("r")).select("r.*") if len(rows) == 1 else df.select(F.inline(F.array(*rows))))

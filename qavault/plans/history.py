@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qavault.functions.columns import composite_hash_key, hash_key
 from qavault.operators import staging as S
 from qavault.operators.vault import LoadTime, build_hub, build_satellite, link_candidates, link_rows, load_time_column
 from qavault.plans.model import ENTITY_SOURCE, HUBS, LINKS, MODEL_TABLES, SATELLITES, stage_sources, table_columns
@@ -27,24 +28,39 @@ from qavault.plans.refresh import check_written
 from qavault.sources.store import VaultStore
 
 
+def _compared(df: DataFrame, attributes: Iterable[str]) -> Column:
+    """The attributes in a short form that differs where they do: a digest stands for the texts."""
+    texts = [c for c in attributes if isinstance(df.schema[c].dataType, T.StringType)]
+    digest = F.sha2(F.concat(*[F.coalesce(F.sha2(c, 256), F.lit("-")) for c in texts]), 256)
+    return F.struct(*[c for c in attributes if c not in texts], *([F.unhex(digest).alias("_texts")] if texts else []))
+
+
 def latest_versions(sat: DataFrame, key: str) -> DataFrame:
-    """The latest version of every key: ``key`` and its attributes as ``_latest``.
+    """The latest version of every key: ``key`` and its attributes, as ``_compared`` gives them, in ``_latest``.
 
-    One aggregation per key with ``max_by``, so no window sorts the table.
+    One aggregation per key with ``max_by``, so no window sorts the table and no long text is shuffled.
     """
     attrs = [c for c in sat.columns if c not in (key, "load_date")]
-    return sat.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("load_date")).alias("_latest"))
+    return (sat.select(key, "load_date", _compared(sat, attrs).alias("_version"))
+            .groupBy(key).agg(F.max_by("_version", "load_date").alias("_latest")))
+
+
+def _pair_key(a: Column, b: Column) -> Column:
+    """One digest for the two hash keys of a link without a key of its own."""
+    return F.unhex(F.sha2(F.concat(a, b), 256))
 
 
 def _entity_news(store: VaultStore, export: DataFrame, load_date: LoadTime, entity: str) -> dict[str, DataFrame]:
     """The hub keys and satellite versions that ``export`` adds to the vault."""
     hub_spec, sat_spec = HUBS[entity], SATELLITES[entity]
     hk = hub_spec.hash_column
-    hub = build_hub(export, hub_spec, load_date).join(store.read(hub_spec.table).select(hk), hk, "left_anti")
+    # compared by id, which is far shorter than its hash key
+    present = store.read(hub_spec.table).select(F.col(hub_spec.business_key).alias("_id"))
+    hub = build_hub(export.join(present, S.integer_value(export, hub_spec.key) == F.col("_id"), "left_anti"), hub_spec, load_date)
     sat = build_satellite(export, sat_spec, load_date)
     latest = latest_versions(store.read(sat_spec.table), hk)
     changed = (sat.join(latest, hk, "left")
-               .where(F.col("_latest").isNull() | ~F.struct(*[a.name for a in sat_spec.attributes]).eqNullSafe(F.col("_latest")))
+               .where(F.col("_latest").isNull() | ~_compared(sat, [a.name for a in sat_spec.attributes]).eqNullSafe(F.col("_latest")))
                .select(*sat.columns))
     return {hub_spec.table: hub, sat_spec.table: changed}
 
@@ -109,9 +125,15 @@ def delta_load(store: VaultStore, exports: Mapping[str, DataFrame], load_date: L
                 found = known(end.hub).toDF(name).withColumn("_found", F.lit(True))
                 pairs = (pairs.join(found, name, "left")
                          .withColumn("_known", F.col("_known") & F.col("_found").isNotNull()).drop("_found"))
-        made = link_rows(pairs.where("_known").select("_a", "_b"), spec, load_date)
-        keys = [spec.key_column] if spec.own_key else [end.column for end in spec.ends]
-        links[spec.table] = made.join(store.read(spec.table).select(*keys), keys, "left_anti").select(*made.columns)
+        present = store.read(spec.table)
+        if spec.own_key:
+            key, present = composite_hash_key("_a", "_b"), present.select(F.col(spec.key_column).alias("_key"))
+        else:
+            key = _pair_key(hash_key("_a"), hash_key("_b"))
+            present = present.select(_pair_key(*[F.col(end.column) for end in spec.ends]).alias("_key"))
+        # the other hash keys are made after the join, which then shuffles the ids in their place
+        made = pairs.where("_known").select("_a", "_b", key.alias("_key")).join(present, "_key", "left_anti")
+        links[spec.table] = link_rows(made, spec, load_date)
         links[wait] = pairs.where("NOT _known").select("_a", "_b")
     try:
         counts |= store.write(links, load)[1]

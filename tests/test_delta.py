@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qavault.operators.quality import IntegrityError
-from qavault.plans.history import delta_load
+from qavault.plans.history import delta_load, incremental_load, latest_versions
 from qavault.plans.model import HUB_TABLES, LINK_TABLES, MODEL_TABLES
 from qavault.plans.refresh import full_refresh
 from qavault.sources.raw import read_sources
@@ -64,3 +64,19 @@ def test_only_changed_attributes_make_a_version(spark, loaded):
     added = delta_load(store, {"posts": posts}, T3)
     assert added.pop("sat_post") == posts.where("Id % 10 = 0").count()
     assert set(added.values()) == {0}
+
+
+def test_versions_are_compared_without_their_texts(spark):
+    store = new_vault_store(spark, "texts")
+
+    def users(*rows):
+        return (spark.createDataFrame(rows, "Id bigint, DisplayName string, Location string")
+                .withColumn("LastAccessDate", F.lit("2024-01-01").cast("timestamp_ntz")))
+
+    incremental_load(store, users((1, "ab", "c"), (2, "d", "e"), (3, "f", None)), T1)
+    latest = latest_versions(store.read("sat_user"), "user_hk")
+    assert "string" not in latest.schema["_latest"].dataType.simpleString()
+    # the texts of user 1 are the same when put together
+    export = users((1, "a", "bc"), (2, "d", "e"), (3, "f", None), (4, "g", "h"))
+    assert incremental_load(store, export, T2) == {"hub_user": 1, "sat_user": 2}
+    assert incremental_load(store, export, T3) == {"hub_user": 0, "sat_user": 0}
