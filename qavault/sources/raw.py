@@ -26,6 +26,10 @@ NA_TOKENS = (
 )
 
 
+# A task reads a whole CSV file, as quoted fields may span lines; so a file holds this many rows at most.
+ROWS_PER_FILE = 250_000
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
@@ -82,14 +86,15 @@ def write_csv(df: DataFrame, path: str, columns: Iterable[str] | None = None,
     """Write ``df`` as headered CSV: quotes doubled, null as an empty field.
 
     Fields with commas, quotes or newlines are quoted. ``files`` sets the
-    number of output files (one per task); by default the partitioning of
-    ``df`` is kept.
+    number of tasks that write; by default the partitioning of ``df`` is kept.
+    Each writes one file, or several when it has over ``ROWS_PER_FILE`` rows.
     """
     out = df.select(*columns) if columns is not None else df
     if files is not None:
         out = out.repartition(files)
     (out.write.mode("errorifexists")
      .option("header", True)
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .option("quote", '"')
      .option("escape", '"')
      .option("escapeQuotes", True)

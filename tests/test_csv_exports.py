@@ -11,7 +11,7 @@ from qavault import jobs
 from qavault.operators.quality import IntegrityError
 from qavault.plans.model import MODEL_TABLES, build_vault
 from qavault.plans.refresh import create_schema, full_refresh, postgres_schema
-from qavault.sources.raw import RAW_TABLES, read_csv, read_csv_exports, read_sources, write_csv
+from qavault.sources.raw import RAW_TABLES, ROWS_PER_FILE, read_csv, read_csv_exports, read_sources, write_csv
 from qavault.sources.store import VaultStore, new_vault_store
 
 T = dt.datetime(2025, 1, 1)
@@ -29,6 +29,14 @@ def test_files_are_read_by_their_own_header(spark, tmp_path):
         read_csv(spark, str(tmp_path / "empty"))
 
 
+def test_a_large_partition_is_written_in_several_files(spark, tmp_path):
+    rows = spark.range(2 * ROWS_PER_FILE + 1, numPartitions=1)
+    write_csv(rows, str(tmp_path / "t.csv"))
+    assert len(list((tmp_path / "t.csv").glob("*.csv"))) == 3
+    back = read_csv(spark, str(tmp_path / "t.csv")).agg(F.count("id"), F.sum("id")).first()
+    assert tuple(back) == tuple(rows.agg(F.count("id"), F.sum("id")).first())
+
+
 def test_a_folder_of_exports_gives_the_vault_of_its_tables(spark, sf0001, tmp_path):
     src = read_sources(spark, sf0001)
     for name in RAW_TABLES:
