@@ -20,6 +20,7 @@ import json
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,8 @@ SEEN = 15
 CONTEXTS = 112
 # The counts of a block are brought up to date when it has this many ids.
 COUNTED_AT = (16, 32, 64, *range(128, BLOCK_IDS, 128))
+# Blocks are counted so many at a time, as that takes several times the memory of their ids.
+COUNTED_TOGETHER = 16
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
@@ -75,15 +78,20 @@ class _Model:
 
     def count(self, ids: np.ndarray) -> None:
         """Count the ids so far, ``ids[time, block]``; a new block counts as having seen id 0."""
-        self.sorted = np.sort(np.ascontiguousarray(ids.T, np.uint16), axis=1, kind="stable")
-        blocks, self.total = self.sorted.shape
-        fresh = np.ones((blocks, self.total + 1), bool)
-        fresh[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
-        places = np.arange(self.total + 1)
-        first = np.maximum.accumulate(np.where(fresh[:, :-1], places[:-1], 0), axis=1)
-        following = np.minimum.accumulate(np.where(fresh[:, 1:], places[1:], self.total)[:, ::-1], axis=1)[:, ::-1]
+        self.total, blocks = ids.shape
+        self.sorted = np.empty((blocks, self.total), np.uint16)
         # at every place of the sorted ids: the id, the place of its first copy and its count, 16 bits each
-        self.counted = (self.sorted.astype(np.int64) << 32 | first << 16 | following - first).ravel()
+        counted = np.empty((blocks, self.total), np.int64)
+        places = np.arange(self.total + 1)
+        for at in range(0, blocks, COUNTED_TOGETHER):
+            part = slice(at, at + COUNTED_TOGETHER)
+            self.sorted[part] = found = np.sort(np.ascontiguousarray(ids[:, part].T, np.uint16), axis=1, kind="stable")
+            fresh = np.ones((len(found), self.total + 1), bool)
+            fresh[:, 1:-1] = found[:, 1:] != found[:, :-1]
+            first = np.maximum.accumulate(np.where(fresh[:, :-1], places[:-1], 0), axis=1)
+            following = np.minimum.accumulate(np.where(fresh[:, 1:], places[1:], self.total)[:, ::-1], axis=1)[:, ::-1]
+            counted[part] = found.astype(np.int64) << 32 | first << 16 | following - first
+        self.counted = counted.ravel()
         self.row = np.arange(blocks) * self.total
 
     def find(self, ids: np.ndarray) -> np.ndarray:
@@ -286,12 +294,12 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                rows = list(_records(content.as_py()))
-                for i in range(0, len(rows), 1024):
-                    part = rows[i:i + 1024]
+                place = 0
+                for part in batched(_records(content.as_py()), 1024):  # a file's ids take many times its size
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([path] * len(part)), pa.array(range(i, i + len(part)), pa.int64()), pa.array([r[0] for r in part], pa.int64()),
+                        [pa.array([path] * len(part)), pa.array(range(place, place + len(part)), pa.int64()), pa.array([r[0] for r in part], pa.int64()),
                          pa.array([r[1].tobytes() for r in part], pa.binary())], names=["file", "place", "doc_id", "ids"])
+                    place += len(part)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("path", "content").mapInArrow(run, "file string, place bigint, doc_id bigint, ids binary")

@@ -108,7 +108,8 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_path: str | None
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     target = new_run_dir(spark, "token-ids")
     docs = _table(spark, folder, "documents").orderBy("doc_id", "text")  # before the texts become ids: a sort reads its input twice
-    idfile.write(tokens.with_ids(docs, path, end_id=0), target)
+    # small slices, as a task that writes ids holds a tokenizer and a coder
+    idfile.write(tokens.with_ids(docs, path, end_id=0, slice_bytes=2 << 20), target)
     found = Scratch(spark, "token-ids").write(idfile.read(spark, target).select(
         "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))  # one row per file

@@ -89,8 +89,11 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)``: the ids of every text and then ``end_id``, as little-endian unsigned 32-bit integers."""
+def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int, slice_bytes: int = 8 << 20) -> DataFrame:
+    """``(doc_id, ids)``: the ids of every text and then ``end_id``, as little-endian unsigned 32-bit integers.
+
+    About ``slice_bytes`` of text are tokenized at a time; less takes less memory and a little more time.
+    """
     with open(tokenizer_path, encoding="utf-8") as f:  # a few megabytes
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -99,4 +102,5 @@ def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         ids = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in tool.encode(batch.column("text").to_pylist())]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "doc_id bigint, ids binary")
+    return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), run, "doc_id bigint, ids binary",
+                      slice_bytes=slice_bytes)

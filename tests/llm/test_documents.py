@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -62,6 +63,16 @@ def test_coded_blocks_round_trip():
     assert len(coded[1]) < 2100 * 2 / 3 and idfile.encode_blocks([]) == idfile.decode_blocks([], []) == []
 
 
+def test_counting_ids_takes_little_more_memory_than_the_counts():
+    ids = np.random.default_rng(5).integers(0, 5000, (2000, 256))
+    model = idfile._Model(256)
+    tracemalloc.start()
+    model.count(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * model.counted.nbytes
+
+
 def test_mixed_predictions_beat_general_compression():
     # made-up ids as of a text: some common ones, many rare ones, and phrases that come again
     rng = np.random.default_rng(5)
