@@ -26,7 +26,6 @@ from qavault.sources.store import Scratch
 
 # Lines with fewer words are compared as they are: one edit would change too much of them.
 MIN_NEAR_WORDS = 10
-ORDER = "struct<doc_id:bigint,doc:bigint,line:int>"
 
 
 def halves(found: list[bytes]) -> list[int]:
@@ -80,12 +79,14 @@ def _near(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     cut = scratch.write(distinct.select("id", F.explode("halves").alias("half")))
     shared = cut.groupBy("half").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").withColumn("many", F.lit(True))
     ids = join_counted(cut, shared, "half", cut.count()).select("id").distinct()
+    # lines are numbered in their order: numbers are aggregated by hashing, records of three columns by sorting
     wanted = (distinct.join(ids, "id", "left_semi").select("first.*", "id")
-              .groupBy("doc").agg(F.collect_list(F.struct("line", "id", "doc_id")).alias("wanted")))
+              .orderBy("doc_id", "doc", "line").withColumn("place", F.monotonically_increasing_id())
+              .groupBy("doc").agg(F.collect_list(F.struct("line", "id", "place")).alias("wanted")))
     texts = scratch.write(
         docs.select("doc", F.split("text", "\n").alias("lines")).join(wanted, "doc").dropDuplicates(["doc"])
         .select("doc", "lines", F.explode("wanted").alias("w"))
-        .select("w.id", F.struct("w.doc_id", "doc", "w.line").cast(ORDER).alias("place"), F.col("lines")[F.col("w.line")].alias("text")))
+        .select("w.id", "w.place", F.col("lines")[F.col("w.line")].alias("text")))
 
     def emit(batches):
         for batch in batches:
@@ -97,7 +98,7 @@ def _near(scratch: Scratch, docs: DataFrame, distinct: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1].astype(np.int32)), part.column("place").take(at)],
                                                  names=["key", "role", "place"])
 
-    emitted = scratch.write(texts.select("place", "text").mapInArrow(emit, f"key bigint, role int, place {ORDER}"))
+    emitted = scratch.write(texts.select("place", "text").mapInArrow(emit, "key bigint, role int, place bigint"))
     met = (emitted.groupBy("key").agg(F.min(F.when(F.col("role") != 2, F.col("place"))).alias("longer"),
                                       F.min(F.when(F.col("role") != 1, F.col("place"))).alias("shorter"), F.count(F.lit(1)).alias("_n"))
            .where("_n > 1"))

@@ -124,6 +124,15 @@ def test_repeated_lines_match_brute_force(spark):
     assert {(r.doc_id, i) for r in out for i in r.dropped} == want and len(out) == len(rows)
 
 
+def test_lines_that_differ_by_a_word_meet_by_numbers(spark, monkeypatch):
+    written, write = [], linededup.Scratch.write
+    monkeypatch.setattr(linededup.Scratch, "write", lambda self, df: written.append(df.schema) or write(self, df))
+    rows = [(1, "a b c d e f g h i j k"), (2, "a b c d e f g h i j x")]
+    assert {r.doc_id: r.dropped for r in linededup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()} == {1: [], 2: [0]}
+    [keys] = [s for s in written if "key" in s.names]
+    assert {f.dataType.simpleString() for f in keys} == {"bigint", "int"}  # what Spark aggregates without sorting
+
+
 def test_language_model_counts_and_sums(docs):
     rows, counts = docs.select("doc_id", "text").collect(), collections.Counter()
     for r in rows:
