@@ -5,7 +5,7 @@ into tokens by its merge rules: a priority queue holds the rank of every
 adjacent pair, the lowest rank is merged first, and a doubly linked list of
 symbols keeps the neighbours at hand. Entries whose symbols have changed since
 they were queued are stale and skipped. Decoding joins the byte strings of the
-vocabulary. Words and pieces repeat, so each task remembers those it has merged.
+vocabulary. Pieces repeat, so each task remembers those it has merged.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,13 @@ from qavault.llm.columns import map_slices
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space before a word always starts a piece, so texts can be cut there; one before white space need not.
 CUT, UNCUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
-# Words and pieces a task remembers, about 200 bytes each; older ones are merged anew.
-REMEMBERED = 200_000
+# Pieces a task remembers, about 150 bytes each; when it has more, it forgets them all.
+REMEMBERED = 300_000
+
+
+def cut(word: str, before: str) -> list[str]:
+    """The pieces of a word and of what stands before it, a space or nothing."""
+    return [before + word] if word.isalpha() else SPLIT.findall(before + word)
 
 
 def byte_characters() -> dict[str, int]:
@@ -58,18 +65,23 @@ class Remembered(dict):
         return value
 
 
-class WordIds(dict):
-    """The ids of texts, put together from those of their words.
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` that begin at ``starts``, one after the other."""
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])] if len(ends) else ids[:0]
+
 
-    ``make`` gives the ids of each of a list of strings, as 32-bit integers. A key is a word
-    without the space before it, or two spaces and the start of a text; its
-    value is the word's number in ``starts`` and ``sizes``, which say where in
-    ``ids`` its ids lie.
+class PieceIds(dict):
+    """The ids of texts, put together from those of their pieces, which are remembered.
+
+    ``cut(word, before)`` gives the pieces of a word that follows ``before``, a space or at the start of a text nothing.
+    ``make`` gives the ids of a list of pieces, where in them each piece's start and how many it has. A key is a piece; its
+    value is its number in ``starts`` and ``sizes``, which say where in ``ids`` its ids lie.
     """
 
-    def __init__(self, make: Callable[[list[str]], list[bytes]]):
+    def __init__(self, cut: Callable[[str, str], list[str]], make: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]):
         super().__init__()
-        self.make, self.new = make, []
+        self.cut, self.make, self.new = cut, make, []
         self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def __missing__(self, key: str) -> int:
@@ -77,31 +89,39 @@ class WordIds(dict):
         self.new.append(key)
         return number
 
-    def _learn(self) -> None:
-        found = self.make([k[2:] if k.startswith("  ") else " " + k for k in self.new])
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
-        self.new = []
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text."""
+    def _of_words(self, words: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, given by their pieces, where in them each word's start and how many it has."""
         if len(self) > REMEMBERED:
             self.clear()
             self.ids, self.starts, self.sizes = self.ids[:0], self.starts[:0], self.sizes[:0]
-        numbers = []
-        for text in texts:
-            words = CUT.split(text) if UNCUT.search(text) else text.split(" ")
-            words[0] = "  " + words[0]
-            numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        numbers, counts = array("q"), array("q", [0])
+        for pieces in words:  # one at a time: all of them take much memory
+            numbers.extend(map(self.__getitem__, pieces))
+            counts.append(len(pieces))
         if self.new:
-            self._learn()
-        out = []
-        for n in numbers:
-            sizes = self.sizes[n]
-            ends = np.cumsum(sizes)
-            out.append(self.ids[np.repeat(self.starts[n] - ends + sizes, sizes) + np.arange(ends[-1])])
+            ids, starts, sizes = self.make(self.new)
+            self.starts = np.concatenate([self.starts, len(self.ids) + starts])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, ids])
+            self.new = []
+        numbers = np.frombuffer(numbers, np.int64)
+        sizes = self.sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+        return _gather(self.ids, self.starts[numbers], sizes), ends[:-1], np.diff(ends)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text; each different word of them is cut once."""
+        uncut = [UNCUT.search(t) is not None for t in texts]
+        words = pa.concat_arrays([pa.compute.split_pattern(pa.array([t for t, u in zip(texts, uncut) if not u], pa.string()), " "),
+                                  pa.array([CUT.split(t) for t, u in zip(texts, uncut) if u], pa.list_(pa.string()))])
+        bounds, found = words.offsets.to_numpy(), words.values.dictionary_encode()
+        first, different = words.values.take(words.offsets[:-1]).to_pylist(), found.dictionary.to_numpy(zero_copy_only=False)
+        ids, starts, sizes = self._of_words(chain((self.cut(w, " ") for w in different), (self.cut(w, "") for w in first)))
+        at = found.indices.to_numpy().copy()
+        at[bounds[:-1]] = len(different) + np.arange(len(first))
+        out = [np.empty(0, np.uint32)] * len(texts)
+        for i, a, b in zip(np.argsort(uncut, kind="stable").tolist(), bounds, bounds[1:]):
+            out[i] = _gather(ids, starts[at[a:b]], sizes[at[a:b]])
         return out
 
 
@@ -119,8 +139,14 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: bytes(of[c] for c in t) for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known = Remembered(self.merge, REMEMBERED)
-        self.words = WordIds(lambda found: [b"".join(map(self.known.__getitem__, SPLIT.findall(w))) for w in found])
+        self.pieces = PieceIds(cut, self._merge_all)
+
+    def _merge_all(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, ends = bytearray(), [0]
+        for piece in pieces:
+            ids += self.merge(piece)
+            ends.append(len(ids) // 4)
+        return np.frombuffer(ids, np.uint32), np.array(ends[:-1]), np.diff(ends)
 
     def merge(self, piece: str) -> bytes:
         """The tokens of one piece, as 32-bit integers."""
@@ -148,7 +174,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of every text; the strings of special tokens in it become those tokens."""
         parts = [self.parts.split(t) if self.parts and t and any(s in t for s in self.special) else [t or ""] for t in texts]
-        plain = iter(self.words.encode([p for of in parts for p in of if p not in self.special]))
+        plain = iter(self.pieces.encode([p for of in parts for p in of if p not in self.special]))
         return [np.concatenate([[self.special[p]] if p in self.special else next(plain) for p in of]).astype(np.int32) for of in parts]
 
     def decode(self, ids: list[int]) -> str:

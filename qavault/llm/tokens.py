@@ -2,8 +2,9 @@
 
 The tokenizer cuts a text into words before anything else, so a word's ids do
 not depend on its neighbours. Each task therefore asks the tokenizers library
-once per word and remembers the answer. A text for which that could differ, by
-rare characters or by a special token's string in it, goes to the library whole.
+once per piece of a word and remembers the answer. A text for which that could
+differ, by rare characters or by a special token's string in it, goes to the
+library whole.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from qavault.llm.bpe import REMEMBERED, SPLIT, WordIds
+from qavault.llm.bpe import PieceIds, cut
 from qavault.llm.columns import map_slices
 
 # Spark runs a task per core; the library's own threads would compete with them.
@@ -31,6 +32,11 @@ LOWER_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N
 PLAIN = regex.compile(r"[\t\n\r -~\xa0-įĲ-ɏ‐-‧]*")
 
 
+def cut_lower(word: str, before: str) -> list[str]:
+    """The pieces of a word in lower case; a space before it makes no difference."""
+    return [word.lower()] if word.isalpha() else LOWER_SPLIT.findall(word.lower())
+
+
 class Encoder:
     """``encode(texts)`` gives the ids that the library gives each text without adding special tokens."""
 
@@ -41,47 +47,47 @@ class Encoder:
         data = json.loads(definition)
         self.special = [t["content"] for t in data["added_tokens"]]
         kinds = [n["type"] for n in (data["normalizer"] or {}).get("normalizers", [])]
-        cut = [p.get("pattern") for p in data["pre_tokenizer"].get("pretokenizers", [])]
-        self.lower = kinds == ["NFC", "Replace", "Lowercase"] and len(cut) == 2
-        self.split = LOWER_SPLIT if self.lower else SPLIT if data["pre_tokenizer"].get("use_regex") and not kinds else None
+        patterns = [p.get("pattern") for p in data["pre_tokenizer"].get("pretokenizers", [])]
+        self.lower = kinds == ["NFC", "Replace", "Lowercase"] and len(patterns) == 2
+        self.cut = cut_lower if self.lower else cut if data["pre_tokenizer"].get("use_regex") and not kinds else None
         # a call costs more than a piece, so new pieces go to the library in one text, with this between them
         self.mark = " ~ " if self.lower else "\n"
         [self.mark_id] = self._ids([self.mark])[0]
-        self.known: dict[str, bytes] = {}
-        self.words = WordIds(self._by_pieces)
+        self.pieces = PieceIds(self.cut, self._new_pieces)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _by_pieces(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [self.split.findall(w.lower() if self.lower else w) for w in words]
-        new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.known]
-        joined, alone = [], []
-        for p in new:
-            (alone if p.isspace() or "~" in p else joined).append(p)
-        for i in range(0, len(joined), 20_000):
-            part = joined[i:i + 20_000]
-            ids = np.array(self._ids([self.mark.join(part)])[0], np.uint32)
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            if len(ends) == len(part):
-                held = ids.tobytes()
-                self.known.update((p, held[4 * a:4 * b]) for p, a, b in zip(part, [0, *(e + 1 for e in ends)], ends))
+    def _new_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, where in them each piece's start and how many it has."""
+        joined, alone, order, ids, sizes = [], [], [], [], []
+        for i, p in enumerate(pieces):
+            (alone if p.isspace() or "~" in p else joined).append(i)
+        for at in range(0, len(joined), 20_000):
+            part = joined[at:at + 20_000]
+            found = np.array(self._ids([self.mark.join([pieces[i] for i in part])])[0], np.uint32)
+            marks = np.flatnonzero(found == self.mark_id)
+            if len(marks) == len(part) - 1:
+                order += part
+                ids.append(np.delete(found, marks))
+                sizes.append(np.diff(np.concatenate([[-1], marks, [len(found)]])) - 1)
             else:  # a piece holds the mark's token
                 alone += part
-        self.known.update((p, np.array(ids, np.uint32).tobytes()) for p, ids in zip(alone, self._ids(alone)))
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        rest = self._ids([pieces[i] for i in alone])
+        ids.append(np.fromiter(chain.from_iterable(rest), np.uint32))
+        sizes = np.concatenate([*sizes, np.fromiter(map(len, rest), np.int64, len(rest))])
+        back = np.argsort(order + alone)
+        return np.concatenate(ids), (np.cumsum(sizes) - sizes)[back], sizes[back]
 
     def _whole(self, text: str) -> bool:
-        return (self.split is None or PLAIN.fullmatch(text) is None or any(s[0] in text and s in text.lower() for s in self.special)
+        return (self.cut is None or PLAIN.fullmatch(text) is None or any(s[0] in text and s in text.lower() for s in self.special)
                 or self.lower and not unicodedata.is_normalized("NFC", text))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         texts = [t or "" for t in texts]
         whole = [self._whole(t) for t in texts]
-        by_words = iter(self.words.encode([t for t, w in zip(texts, whole) if not w]))
-        return [np.array(self._ids([t])[0], np.uint32) if w else next(by_words) for t, w in zip(texts, whole)]
+        by_pieces = iter(self.pieces.encode([t for t, w in zip(texts, whole) if not w]))
+        return [np.array(self._ids([t])[0], np.uint32) if w else next(by_pieces) for t, w in zip(texts, whole)]
 
 
 @lru_cache(maxsize=2)

@@ -55,6 +55,16 @@ def test_remembered_words_give_the_library_ids(tokenizers_dir, name):
         assert [x.tolist() for x in bpe.tokenizer(tool.library.to_str()).encode(texts)] == want
 
 
+def test_pieces_of_many_texts_go_to_the_library_once(tokenizers_dir, monkeypatch):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        tool = tokens.Encoder(f.read())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(map("".join, itertools.islice(itertools.product(letters, repeat=4), 250_000)))
+    first = tool.encode([text])
+    monkeypatch.setattr(tool, "_new_pieces", lambda pieces: pytest.fail(f"asked again for {len(pieces)} pieces"))
+    assert np.array_equal(tool.encode([text.upper()])[0], first[0])
+
+
 def test_coded_blocks_round_trip():
     rng = np.random.default_rng(4)
     blocks = [rng.integers(0, 65536, 4096), rng.integers(0, 9, 2100), np.zeros(600, int), np.full(513, 65535), np.arange(40) % 3, np.array([65535])]
