@@ -65,7 +65,7 @@ class Remembered(dict):
         return value
 
 
-def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs of ``ids`` that begin at ``starts``, one after the other."""
     ends = np.cumsum(sizes)
     return ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])] if len(ends) else ids[:0]
@@ -107,7 +107,7 @@ class PieceIds(dict):
         numbers = np.frombuffer(numbers, np.int64)
         sizes = self.sizes[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        return _gather(self.ids, self.starts[numbers], sizes), ends[:-1], np.diff(ends)
+        return gather(self.ids, self.starts[numbers], sizes), ends[:-1], np.diff(ends)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text; each different word of them is cut once."""
@@ -121,7 +121,7 @@ class PieceIds(dict):
         at[bounds[:-1]] = len(different) + np.arange(len(first))
         out = [np.empty(0, np.uint32)] * len(texts)
         for i, a, b in zip(np.argsort(uncut, kind="stable").tolist(), bounds, bounds[1:]):
-            out[i] = _gather(ids, starts[at[a:b]], sizes[at[a:b]])
+            out[i] = gather(ids, starts[at[a:b]], sizes[at[a:b]])
         return out
 
 

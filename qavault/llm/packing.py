@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qavault.llm.bpe import gather
 from qavault.llm.tokens import with_ids
 from qavault.sources.store import Scratch
 
@@ -34,6 +35,17 @@ DIMENSIONS = 64
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 1 << 18
 # A leaf with over this many times SHARD_TOKENS is cut again, at some of so many quantiles.
 OVERSIZE, QUANTILES = 1.5, 1000
+# Terms that over one in so many documents of a shard hold have a row of weights for all its documents; others have lists.
+OFTEN = 8
+
+
+def _terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different token ids of each document in ascending order, how often it holds them, and the document."""
+    keys = np.concatenate([*docs, np.empty(0, np.uint32)]).astype(np.int64)
+    keys += np.repeat(np.arange(len(docs)) << 32, list(map(len, docs)))
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys)), keys[first] >> 32
 
 
 class Terms:
@@ -46,36 +58,39 @@ class Terms:
 
     @classmethod
     def of(cls, docs: list[np.ndarray]) -> Terms:
-        held = np.concatenate([np.unique(d) for d in docs]).astype(np.int64)
-        return cls(np.bincount(held), len(docs), sum(map(len, docs)))
+        return cls(np.bincount(_terms(docs)[0]), len(docs), sum(map(len, docs)))
 
 
 class Bm25:
     """An inverted index over the token ids of a shard's documents."""
 
     def __init__(self, docs: list[np.ndarray], corpus: Terms):
-        found = [np.unique(d, return_counts=True) for d in docs]
-        self.terms = [t for t, _ in found]
-        terms = np.concatenate([t for t, _ in found]).astype(np.int64)
-        counts = np.concatenate([c for _, c in found]).astype(np.float64)
-        owner = np.repeat(np.arange(len(docs)), [len(t) for t, _ in found])
+        terms, counts, owner = _terms(docs)
+        self.terms = np.split(terms, np.searchsorted(owner, np.arange(1, len(docs))))
         size = np.array([len(d) for d in docs], np.float64)
         order = np.argsort(terms, kind="stable")
-        self.owner, terms, counts = owner[order], terms[order], counts[order]
+        self.owner, terms, counts = owner[order], terms[order], counts[order].astype(np.float64)
         self.at = np.searchsorted(terms, np.arange(int(terms[-1]) + 2))
         length = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * size / corpus.mean_size)
         self.weight = corpus.idf[terms] * counts * (SATURATION + 1) / (counts + length[self.owner])
+        held = np.diff(self.at)
+        often = np.flatnonzero(held * OFTEN > len(docs))
+        self.row = np.full(len(held), -1)
+        self.row[often] = np.arange(len(often))
+        self.table, row = np.zeros((len(often), len(docs))), self.row[terms]
+        self.table[row[row >= 0], self.owner[row >= 0]] = self.weight[row >= 0]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents by falling score for all terms of ``seed``, then the others by position."""
-        terms = self.terms[seed].astype(np.int64)
-        scores = np.zeros(len(unused))
-        for a, b in zip(self.at[terms].tolist(), self.at[terms + 1].tolist()):
-            if b - a > 1:
-                scores[self.owner[a:b]] += self.weight[a:b]
+        terms = self.terms[seed]
+        row = self.row[terms]
+        scores, seldom = self.table[row[row >= 0]].sum(axis=0), terms[row < 0]
+        start, size = self.at[seldom], self.at[seldom + 1] - self.at[seldom]
+        scores += np.bincount(gather(self.owner, start, size), gather(self.weight, start, size), len(unused))
         scores[~unused] = -1
-        hits = np.flatnonzero(scores > 0)
-        yield from hits[np.argsort(-scores[hits], kind="stable")].tolist()
+        while scores[best := int(scores.argmax())] > 0:  # few are asked for
+            scores[best] = -1
+            yield best
         yield from np.flatnonzero(scores == 0).tolist()
 
 
@@ -124,9 +139,10 @@ def _signs(terms: int) -> np.ndarray:
 def vectors(docs: list[np.ndarray], corpus: Terms) -> np.ndarray:
     """A vector of length 1 for each document; its angles are about those between the weighted terms."""
     signs, out = _signs(len(corpus.idf)), np.zeros((len(docs), DIMENSIONS), np.float32)
-    for row, ids in zip(out, docs):
-        terms, counts = np.unique(ids, return_counts=True)
-        row[:] = (corpus.idf[terms] * (1 + np.log(counts))).astype(np.float32) @ signs[terms]
+    terms, counts, owner = _terms(docs)
+    weights, at = (corpus.idf[terms] * (1 + np.log(counts))).astype(np.float32), np.searchsorted(owner, np.arange(len(docs) + 1)).tolist()
+    for row, a, b in zip(out, at, at[1:]):
+        row[:] = weights[a:b] @ signs[terms[a:b]]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
@@ -138,12 +154,10 @@ def _count_terms(coded: DataFrame) -> Terms:
     def count(batches):
         held, documents, tokens = np.zeros(1, np.int64), 0, 0
         for batch in batches:
-            for ids in _ids(batch):
-                found = np.unique(ids)
-                if found[-1] >= len(held):
-                    held = np.pad(held, (0, int(found[-1]) + 1 - len(held)))
-                held[found] += 1
-                documents, tokens = documents + 1, tokens + len(ids)
+            docs = _ids(batch)
+            found = np.bincount(_terms(docs)[0], minlength=len(held))
+            found[:len(held)] += held
+            held, documents, tokens = found, documents + len(docs), tokens + sum(map(len, docs))
         terms = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-1, -2])), pa.array(np.append(held[terms], [documents, tokens]))],
                                          names=["term", "n"])

@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import sys
 import tracemalloc
 import zlib
 
@@ -65,6 +66,20 @@ def test_pieces_of_many_texts_go_to_the_library_once(tokenizers_dir, monkeypatch
     assert np.array_equal(tool.encode([text.upper()])[0], first[0])
 
 
+def test_known_texts_take_no_call_for_each_word(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        tool = tokens.Encoder(f.read())
+    text = " ".join(map("".join, itertools.product("abcdefghijkl", repeat=4)))
+    tool.encode([text])
+    calls = collections.Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        tool.encode([text, text])
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] < 1000
+
+
 def test_coded_blocks_round_trip():
     rng = np.random.default_rng(4)
     blocks = [rng.integers(0, 65536, 4096), rng.integers(0, 9, 2100), np.zeros(600, int), np.full(513, 65535), np.arange(40) % 3, np.array([65535])]
