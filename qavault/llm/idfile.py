@@ -3,14 +3,13 @@
 Two ids are likely to come next: the one that last followed the two ids before,
 and the one that last followed the id before. How likely each is, three models
 tell: what followed two ids (order 2), what followed one (order 1), and how
-often the id came in the block so far (order 0). Their estimates are mixed as
-log-odds, with weights that move towards the models that have been right. The
-rest of the coder's range serves the other ids, by their counts, and those not
-seen yet. Blocks hold a bounded number of ids, start with a fresh model and
-carry a checksum, so that each is read on its own. A task codes many blocks side
-by side, one id of each at a time.
-
-A record is a header line of JSON (documents, their sizes, ids, bytes, checksum)
+often the id came so far (order 0). Their estimates are mixed as log-odds, with
+weights that are fitted to what came true. The rest of the coder's range serves
+all ids, by their counts. A record's blocks are coded side by side, one id of
+each at a time, and learn from one another: they share the models, so a record
+is read as a whole.
+
+A record is a header line of JSON (documents, their sizes, the blocks' bytes, a checksum)
 and the coded bytes; files sort by name in the order of their rows.
 """
 
@@ -29,32 +28,25 @@ from pyspark.sql import functions as F
 
 from qavault.llm.columns import map_slices
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 512
 # Ids that a record holds, about: its blocks are coded side by side.
 RECORD_IDS = 2 << 20
 # Ids are below this.
 MOST_IDS = 1 << 16
-SLOT_BITS = 12
-# The range is dealt out in this many parts.
-PARTS_BITS = 30
-# Shares are of 65,536. Mixed ones and that of new ids stay within these bounds, so that every id keeps a part of the range.
-MIXED, NEW = (64, 63488), (4096, 61440)
+# Pairs of ids are told apart by so many bits.
+PAIR_BITS = 18
+# The range is dealt out in this many parts, and what the likely ids leave of it in so many shares.
+PARTS_BITS, SHARES_BITS = 30, 20
+# Mixed chances are of 65,536 and stay within these bounds, so that every id keeps a part of the range.
+MIXED = (64, 63488)
 # Log-odds are in steps of 1/256, from -8 to 8.
 ODDS = 2047
 STRETCH = np.array([round(256 * math.log((i + 0.5) / (4095.5 - i))) for i in range(4096)]).clip(-ODDS, ODDS)
 SQUASH = np.array([round(65536 / (1 + math.exp(-i / 256))) for i in range(-ODDS, ODDS + 1)]).clip(*MIXED)
-# What the models start from: the chance that an id follows again, after it has done so this many times more.
-FOLLOWS = (0.25, 0.5, 0.7, 0.85)
-# How slowly weights and chances move: by this many bits less than the error.
-LEARN_BITS, RATE_BITS = 14, 5
-# An id is counted up to this many times.
-SEEN = 15
-# Contexts of a block: 32 of order 2, 8 of order 1 and 16 of order 0, for either of the two likely ids.
-CONTEXTS = 112
-# The counts of a block are brought up to date when it has this many ids.
-COUNTED_AT = (16, 32, 64, *range(128, BLOCK_IDS, 128))
-# Blocks are counted so many at a time, as that takes several times the memory of their ids.
-COUNTED_TOGETHER = 16
+# A context: how often in a row the likely ids of order 1 and 2 have followed (up to 3 times), whether they are the same, and how common the id is.
+RUN_ONE, RUN_TWO, SAME, COMMON = (x.ravel() for x in np.indices((16, 2, 4, 4))[[3, 2, 1, 0]])
+# What each model looks at.
+MODELS = np.stack([RUN_ONE + 4 * RUN_TWO + 16 * SAME, RUN_ONE + 4 * SAME, COMMON])
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
@@ -63,89 +55,78 @@ class _Model:
     """The predictions for the next id of many blocks side by side; ``n`` is how many of them still run."""
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks) << SLOT_BITS
-        self.context_base = np.arange(blocks) * CONTEXTS
         # the id that last followed, and above its 16 bits how often it did so in a row, up to 3 times
-        self.one, self.two = np.zeros(blocks << SLOT_BITS, np.int32), np.zeros(blocks << SLOT_BITS, np.int32)
-        self.seen = np.zeros(blocks << SLOT_BITS, np.int32)
-        follows = np.array(FOLLOWS) * 65536
-        rates = np.concatenate([np.tile(np.repeat(follows, 4), 2), np.tile(follows, 2), np.full(SEEN + 1, 16384)]).astype(np.int64)
-        self.rates = np.tile(rates, 2 * blocks)
-        self.weights = np.full((2, 3, blocks), 26000)
-        self.new = np.full(blocks, 32768)
+        self.one, self.two = np.zeros(MOST_IDS, np.int64), np.zeros(1 << PAIR_BITS, np.int64)
         self.before = self.before_that = np.zeros(blocks, np.int64)
-        self.count(np.zeros((1, blocks), np.uint16))
+        # how often the likely id of order 2 was wrong and right in each context; the same for order 1, and then when it was not asked
+        self.met_two, self.met_one = np.zeros((2, len(COMMON)), np.int64), np.zeros((4, len(COMMON)), np.int64)
+        self.weights = np.full((2, 3), 26000)
+        self.seen, self.total = np.zeros(MOST_IDS, np.int64), 0
+        self.count(np.zeros((0, blocks), np.int64))
 
     def count(self, ids: np.ndarray) -> None:
-        """Count the ids so far, ``ids[time, block]``; a new block counts as having seen id 0."""
-        self.total, blocks = ids.shape
-        self.sorted = np.empty((blocks, self.total), np.uint16)
-        # at every place of the sorted ids: the id, the place of its first copy and its count, 16 bits each
-        counted = np.empty((blocks, self.total), np.int64)
-        places = np.arange(self.total + 1)
-        for at in range(0, blocks, COUNTED_TOGETHER):
-            part = slice(at, at + COUNTED_TOGETHER)
-            self.sorted[part] = found = np.sort(np.ascontiguousarray(ids[:, part].T, np.uint16), axis=1, kind="stable")
-            fresh = np.ones((len(found), self.total + 1), bool)
-            fresh[:, 1:-1] = found[:, 1:] != found[:, :-1]
-            first = np.maximum.accumulate(np.where(fresh[:, :-1], places[:-1], 0), axis=1)
-            following = np.minimum.accumulate(np.where(fresh[:, 1:], places[1:], self.total)[:, ::-1], axis=1)[:, ::-1]
-            counted[part] = found.astype(np.int64) << 32 | first << 16 | following - first
-        self.counted = counted.ravel()
-        self.row = np.arange(blocks) * self.total
-
-    def find(self, ids: np.ndarray) -> np.ndarray:
-        """What is counted at the first place of an id not below each of ``ids[time, block]``."""
-        at = np.stack([np.searchsorted(s, x) for s, x in zip(self.sorted, np.ascontiguousarray(ids.T, np.uint16))], axis=1)
-        return self.counted[np.minimum(at, self.total - 1) + self.row]
-
-    @staticmethod
-    def _slot(ids: np.ndarray) -> np.ndarray:
-        return (ids * 40503 & 0xFFFF) >> (16 - SLOT_BITS)
+        """Learn from the ids that came since the last time, ``ids[time, block]``."""
+        self.total += ids.size
+        self.seen += np.bincount(ids.ravel(), minlength=MOST_IDS)
+        # every id has one share; the others go by counts, where as many as there are different ids go to all ids alike
+        new = int(np.count_nonzero(self.seen)) + 1
+        self.width = (((1 << SHARES_BITS) - MOST_IDS) * (self.seen * MOST_IDS + new) // ((self.total + new) * MOST_IDS)).astype(np.int32) + 1
+        self.begin = np.cumsum(self.width, dtype=np.int32) - self.width
+        self.counted = np.repeat(np.arange(MOST_IDS, dtype=np.uint16), self.width)  # the id at every share
+        self.common = np.frexp(self.width)[1].clip(0, 15).astype(np.int64)
+        self._mix()
+
+    def _mix(self) -> None:
+        """The mixed chance of every context, in whole numbers, so that all machines agree."""
+        self.mixed = np.empty((2, len(COMMON)), np.int64)
+        for i, (wrong, right) in enumerate((self.met_two, self.met_one[:2])):
+            asked, odds = wrong + right, []
+            for of in MODELS:
+                all_, hits = np.zeros(32, np.int64), np.zeros(32, np.int64)
+                np.add.at(all_, of, asked)
+                np.add.at(hits, of, right)
+                odds.append(STRETCH[((hits * 4 + 1) * 4095 // (all_ * 4 + 4))[of]])
+            odds = np.stack(odds)
+            for step in range(9):
+                mixed = SQUASH[((self.weights[i][:, None] * odds).sum(axis=0) >> 16).clip(-ODDS, ODDS) + ODDS]
+                if step < 8:
+                    self.weights[i] += (odds * ((right << 16) - asked * mixed)).sum(axis=1) // (1024 * (int(asked.sum()) + 64))
+            self.mixed[i] = mixed
 
     def predict(self, n: int) -> None:
-        """Deal out the range: two ids before, one id before, counts, new ids."""
-        one, two = self.before[:n], self.before_that[:n]
-        self.at_one = self.base[:n] + self._slot(one)
-        self.at_two = self.base[:n] + (((one * 40503 + two) * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - SLOT_BITS))
-        self.slot_one, self.slot_two = self.one[self.at_one], self.two[self.at_two]
-        self.id_one, self.id_two = self.slot_one & 0xFFFF, self.slot_two & 0xFFFF
-        run_one, run_two, self.same = self.slot_one >> 16, self.slot_two >> 16, self.id_one == self.id_two
-        base, order_one = self.context_base[:n], run_one + 4 * self.same
-        order_two = run_two * 4 + run_one + 16 * self.same
-        self.context = np.stack([base + order_two, base + 32 + order_one, base + 40 + self.seen[self.base[:n] + self._slot(self.id_two)],
-                                 base + 56 + order_two, base + 88 + order_one, base + 96 + self.seen[self.base[:n] + self._slot(self.id_one)]]).reshape(2, 3, n)
-        self.rate = self.rates[self.context]
-        self.odds = STRETCH[self.rate >> 4]
-        mixed = (self.weights[:, :, :n] * self.odds).sum(axis=1) >> 16
-        self.mixed = SQUASH[np.minimum(np.maximum(mixed, -ODDS), ODDS) + ODDS]
-        self.share_two, self.share_one = self.mixed[0], np.where(self.same, 0, self.mixed[1])
-        self.end_two = self.share_two << (PARTS_BITS - 16)
+        """Deal out the range: two ids before, one id before, counts."""
+        self.at_one, two = self.before[:n], self.before_that[:n]
+        self.at_two = ((self.at_one * 40503 + two) * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - PAIR_BITS)
+        self.last_one, self.last_two = self.one[self.at_one], self.two[self.at_two]
+        self.id_one, self.id_two = self.last_one & 0xFFFF, self.last_two & 0xFFFF
+        self.same = self.id_one == self.id_two
+        runs = (self.last_one >> 16) + (self.last_two >> 16) * 4 + self.same * 16
+        self.context_two, self.context_one = runs + self.common[self.id_two] * 32, runs + self.common[self.id_one] * 32
+        self.end_two = self.mixed[0][self.context_two] << (PARTS_BITS - 16)
         left = (1 << PARTS_BITS) - self.end_two
-        self.size_one = (left >> 16) * self.share_one
+        self.size_one = (left >> 16) * self.mixed[1][self.context_one] * ~self.same
         self.end_one = self.end_two + self.size_one
-        left -= self.size_one
-        self.unit_new = (left * self.new[:n]) >> 32
-        left -= self.unit_new << 16
-        self.unit = left // self.total
-        self.end_counted = self.end_one + left
-
-    def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray, counted: np.ndarray) -> None:
-        """``by_two``, ``by_one``, ``counted``: which prediction gave the id; the first that holds counts."""
-        n = len(ids)
-        right = np.stack([by_two, by_one])
-        asked = np.stack([np.ones(n, bool), ~(by_two | self.same)])  # the second id is only asked about when the first is wrong
-        error = (right * 65535 - self.mixed) * asked
-        self.weights[:, :, :n] += (self.odds * error[:, None]) >> LEARN_BITS
-        self.rates[self.context] = self.rate + (((right * 65535)[:, None] - self.rate) * asked[:, None] >> RATE_BITS)
-        at = self.base[:n] + self._slot(ids)
-        self.seen[at] = np.minimum(self.seen[at] + 1, SEEN)
-        self.new[:n] += np.where(by_two | by_one, 0, (np.where(counted, *NEW) - self.new[:n]) >> 5)
-        self.one[self.at_one] = np.where(self.id_one == ids, np.minimum(self.slot_one + 65536, self.id_one + 196608), ids)
-        self.two[self.at_two] = np.where(self.id_two == ids, np.minimum(self.slot_two + 65536, self.id_two + 196608), ids)
+        self.unit = (left - self.size_one) >> SHARES_BITS
+
+    def part(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids' parts of the range begin and how wide they are; the first prediction that holds counts."""
+        begin = np.where(by_two, 0, np.where(by_one, self.end_two, self.end_one + self.unit * self.begin[ids]))
+        return begin.astype(np.uint64), np.where(by_two, self.end_two, np.where(by_one, self.size_one, self.unit * self.width[ids])).astype(np.uint64)
+
+    def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
+        size, idle = len(COMMON), by_two | self.same  # the second id is only asked about when the first is wrong
+        self.met_two += np.bincount(self.context_two + by_two * size, minlength=2 * size).reshape(2, size)
+        self.met_one += np.bincount(self.context_one + by_one * size + idle * (2 * size), minlength=4 * size).reshape(4, size)
+        self.one[self.at_one] = np.where(self.id_one == ids, np.minimum(self.last_one + 65536, self.id_one + 196608), ids)
+        self.two[self.at_two] = np.where(by_two, np.minimum(self.last_two + 65536, self.id_two + 196608), ids)
         self.before_that, self.before = self.before, ids
 
 
+def _count_at(t: int) -> bool:
+    """Whether the models are brought up to date when each block has ``t`` ids."""
+    return t > 0 and (t % 128 == 0 or t & (t - 1) == 0)
+
+
 def _shift(low: np.ndarray, size: np.ndarray, move) -> None:
     """Move settled words of 16 bits out of the ranges; ``move(blocks, words)`` gets each."""
     at = np.flatnonzero(((low ^ (low + size)) < TOP) | (size < BOTTOM))
@@ -172,27 +153,21 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         out[at, filled[at]] = words
         filled[at] += 1
 
-    starts = [0, *(c for c in COUNTED_AT if c < len(ids)), len(ids)]
-    for start, end in zip(starts, starts[1:]):
-        running = int((sizes > start).sum()) if start else len(blocks)
-        if start:
-            model.count(ids[:start, :running])
-        found = model.find(ids[start:end, :running])
-        for t in range(start, end):
-            n = int(np.searchsorted(-sizes, -t))
-            now, counted = ids[t, :n], found[t - start, :n]
-            known = counted >> 32 == now
-            model.predict(n)
-            by_two, by_one = now == model.id_two, now == model.id_one
-            begin = np.where(known, model.end_one + model.unit * (counted >> 16 & 0xFFFF), model.end_counted + model.unit_new * now)
-            width = np.where(known, model.unit * (counted & 0xFFFF), model.unit_new)
-            begin = np.where(by_two, 0, np.where(by_one, model.end_two, begin))
-            width = np.where(by_two, model.end_two, np.where(by_one, model.size_one, width))
-            part = size[:n] >> np.uint64(PARTS_BITS)
-            low[:n] += part * begin.astype(np.uint64)
-            size[:n] = part * width.astype(np.uint64)
-            _shift(low[:n], size[:n], move)
-            model.learn(now, by_two, by_one, known)
+    counted = 0
+    for t in range(len(ids)):
+        n = int(np.searchsorted(-sizes, -t))
+        if _count_at(t):
+            model.count(ids[counted:t, :n])
+            counted = t
+        now = ids[t, :n]
+        model.predict(n)
+        by_two, by_one = now == model.id_two, now == model.id_one
+        begin, width = model.part(now, by_two, by_one)
+        part = size[:n] >> np.uint64(PARTS_BITS)
+        low[:n] += part * begin
+        size[:n] = part * width
+        _shift(low[:n], size[:n], move)
+        model.learn(now, by_two, by_one)
     for shift in (48, 32, 16, 0):
         move(np.arange(len(blocks)), (low >> np.uint64(shift)) & np.uint64(0xFFFF))
     return [o[:f].tobytes() for o, f in zip(out, filled)]
@@ -216,41 +191,29 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     for _ in range(4):
         move(np.arange(len(coded)), None)
     ids = np.zeros((int(count.max(initial=0)), len(coded)), np.int64)
+    counted = 0
     for t in range(len(ids)):
         n = int(np.searchsorted(-count, -t))
-        if t in COUNTED_AT:
-            model.count(ids[:t, :n])
+        if _count_at(t):
+            model.count(ids[counted:t, :n])
+            counted = t
         model.predict(n)
         part = size[:n] >> np.uint64(PARTS_BITS)
         at = np.minimum((value[:n] - low[:n]) // part, np.uint64((1 << PARTS_BITS) - 1)).astype(np.int64)
-        by_two, by_one, known = at < model.end_two, at < model.end_one, at < model.end_counted
-        # quotients of such numbers are exact in floating point; those of shares that don't apply are not used
-        place = np.minimum(np.maximum((at - model.end_one) / model.unit, 0).astype(np.int64), model.total - 1)
-        new = np.minimum(np.maximum((at - model.end_counted) / model.unit_new, 0).astype(np.int64), MOST_IDS - 1)
-        counted = model.counted[model.row[:n] + place]
-        now = np.where(known, counted >> 32, new)
-        begin = np.where(known, model.end_one + model.unit * (counted >> 16 & 0xFFFF), model.end_counted + model.unit_new * new)
-        width = np.where(known, model.unit * (counted & 0xFFFF), model.unit_new)
-        now = np.where(by_two, model.id_two, np.where(by_one, model.id_one, now))
-        begin = np.where(by_two, 0, np.where(by_one, model.end_two, begin))
-        width = np.where(by_two, model.end_two, np.where(by_one, model.size_one, width))
-        low[:n] += part * begin.astype(np.uint64)
-        size[:n] = part * width.astype(np.uint64)
+        by_two = at < model.end_two
+        # quotients of such numbers are exact in floating point; those of ids that a prediction gave are not used
+        share = np.minimum(np.maximum((at - model.end_one) / model.unit, 0).astype(np.int64), len(model.counted) - 1)
+        now = np.where(by_two, model.id_two, np.where(at < model.end_one, model.id_one, model.counted[share]))
+        by_one = now == model.id_one
+        begin, width = model.part(now, by_two, by_one)
+        low[:n] += part * begin
+        size[:n] = part * width
         _shift(low[:n], size[:n], move)
         ids[t, :n] = now
-        # the coder takes the first prediction that holds, and learns from all that do
-        model.learn(now, by_two, now == model.id_one, known)
+        model.learn(now, by_two, by_one)
     return [ids[:s, i].astype("<u4") for i, s in enumerate(sizes)]
 
 
-def _long_first(blocks: list, size, code) -> list:
-    """Apply ``code`` to ``blocks`` ordered from long to short; results in the given order."""
-    order, out = sorted(range(len(blocks)), key=lambda i: -size(blocks[i])), [None] * len(blocks)
-    for j, result in zip(order, code([blocks[j] for j in order])):
-        out[j] = result
-    return out
-
-
 def write(tokens: DataFrame, target: str) -> None:
     """Write ``tokens`` to the new folder ``target``, in the order of its rows.
 
@@ -262,10 +225,9 @@ def write(tokens: DataFrame, target: str) -> None:
         ids = np.concatenate(docs)
         if ids.max(initial=0) >= MOST_IDS:
             raise ValueError(f"token ids must be below {MOST_IDS}")
-        blocks = [ids[a:a + BLOCK_IDS] for a in range(0, len(ids), BLOCK_IDS)]
-        coded = _long_first(blocks, len, encode_blocks)
+        coded = encode_blocks([ids[a:a + BLOCK_IDS] for a in range(0, len(ids), BLOCK_IDS)])
         head = {"docs": part.column("doc_id").to_pylist(), "sizes": [len(d) for d in docs],
-                "blocks": [[len(b), len(c), zlib.crc32(b.tobytes())] for b, c in zip(blocks, coded)]}
+                "block_ids": BLOCK_IDS, "coded": [len(c) for c in coded], "crc32": zlib.crc32(ids)}
         return pa.RecordBatch.from_pydict({"value": pa.array([json.dumps(head).encode() + b"\n" + b"".join(coded)], pa.binary())})
 
     coded = map_slices(tokens.select("doc_id", "ids"), record, "value binary", text="ids", slice_bytes=4 * RECORD_IDS)
@@ -277,16 +239,15 @@ def _records(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
     while at < len(content):
         line = content.index(b"\n", at)
         head, at, coded = json.loads(content[at:line]), line + 1, []
-        for _, length, _ in head["blocks"]:
+        for length in head["coded"]:
             coded.append(content[at:at + length])
             at += length
         at += 1  # the writer ends every record with a line feed
-        blocks = [(c, n) for c, (n, _, _) in zip(coded, head["blocks"])]
-        found = _long_first(blocks, lambda b: b[1], lambda group: decode_blocks([c for c, _ in group], [n for _, n in group]))
-        for ids, (_, _, crc) in zip(found, head["blocks"]):
-            if zlib.crc32(ids.tobytes()) != crc:
-                raise ValueError("a block of token ids differs from its checksum")
-        yield from zip(head["docs"], np.split(np.concatenate([*found, np.empty(0, "<u4")]), np.cumsum(head["sizes"])[:-1]))
+        size, block = sum(head["sizes"]), head["block_ids"]
+        ids = np.concatenate([*decode_blocks(coded, [min(block, size - a) for a in range(0, size, block)]), np.empty(0, "<u4")])
+        if zlib.crc32(ids) != head["crc32"]:
+            raise ValueError("the token ids of a record differ from its checksum")
+        yield from zip(head["docs"], np.split(ids, np.cumsum(head["sizes"])[:-1]))
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

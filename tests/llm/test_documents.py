@@ -88,6 +88,13 @@ def test_coded_blocks_round_trip():
     assert len(coded[1]) < 2100 * 2 / 3 and idfile.encode_blocks([]) == idfile.decode_blocks([], []) == []
 
 
+def test_blocks_learn_from_one_another():
+    rng = np.random.default_rng(6)
+    known = rng.integers(0, 50_000, 500)
+    blocks = [rng.choice(known, 512) for _ in range(64)]
+    assert sum(map(len, idfile.encode_blocks(blocks))) < 0.8 * sum(len(idfile.encode_blocks([b])[0]) for b in blocks)
+
+
 def test_counting_ids_takes_little_more_memory_than_the_counts():
     ids = np.random.default_rng(5).integers(0, 5000, (2000, 256))
     model = idfile._Model(256)
